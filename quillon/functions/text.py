@@ -82,3 +82,8 @@ def python_labeller(rules: Sequence[Rule], default: str, lower: bool = True):
 
 
 python_gender_label = python_labeller(GENDER_RULES, GENDER_DEFAULT)
+
+
+def strip_space(text: Column) -> Column:
+    """Text with white space (spaces, tabs, line breaks) removed from both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -102,9 +102,10 @@ def drop_table(spark: SparkSession, full_name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {full_name}")
 
 
-def write_mode_steps(df: DataFrame, path: str, modes: Sequence[str], fmt: str = "parquet") -> list[tuple[int, str, bool]]:
-    """Write ``df`` to ``path`` once per mode in order; returns (step, mode, failed) per write.
-    An error-if-exists write onto existing data fails and changes nothing."""
+def write_mode_steps(df: DataFrame, path: str, modes: Sequence[str], fmt: str = "parquet") -> list[tuple[int, str, int, bool]]:
+    """Write ``df`` to ``path`` once per mode in order; returns (step, mode, rows at the path
+    afterwards, failed) per write. An error-if-exists write onto existing data fails and
+    changes nothing; ignore skips the write when data is there."""
     out = []
     for step, mode in enumerate(modes, start=1):
         if mode not in SAVE_MODES:
@@ -114,5 +115,6 @@ def write_mode_steps(df: DataFrame, path: str, modes: Sequence[str], fmt: str =
             df.write.mode(mode).format(fmt).save(path)
         except AnalysisException:
             failed = True
-        out.append((step, mode, failed))
+        rows = df.sparkSession.read.format(fmt).load(path).count()
+        out.append((step, mode, rows, failed))
     return out
