@@ -1,4 +1,4 @@
-"""Text labelling rules.
+"""Text labelling rules and cleaning.
 
 An ordered rule list maps free text to a small set of labels: the first rule that matches wins,
 and text that matches none gets the default. Each rule matches when the text equals one of its

@@ -85,6 +85,16 @@ FROM d SEMI JOIN ok USING (prefix, month, suffix)
 WHERE NOT is_tag
 """
 
+# A password printed into a job log: the words "password is" in any case, then the secret.
+PRINTED_PASSWORD = r"(?i)(password is\s+)(\S+)"
+MASK = "********"
+
+REDACTED_LOGS_SQL = r"""
+SELECT run_id, job_name, regexp_matches(log_text, '(?i)(password is\s+)(\S+)') AS held,
+       regexp_replace(log_text, '(?i)(password is\s+)(\S+)', '\1********', 'g') AS log_text
+FROM job_runs
+"""
+
 
 def load_files(spark: SparkSession, root: str) -> DataFrame:
     return tables.load(spark, root, "feed_files")
@@ -123,6 +133,21 @@ def run_status(runs: DataFrame, marker: str = LOGON_ERROR_MARKER) -> DataFrame:
     return runs.select("run_id", status.alias("status"), final.cast("int").alias("final_code"))
 
 
+def redact_logs(runs: DataFrame) -> DataFrame:
+    """Every run with its log's printed passwords masked, and ``held`` set on runs whose log
+    printed one, so they can be kept back from wider access. No run is dropped."""
+    return runs.select(
+        "run_id",
+        "job_name",
+        F.col("log_text").rlike(PRINTED_PASSWORD).alias("held"),
+        F.regexp_replace("log_text", PRINTED_PASSWORD, "$1" + MASK).alias("log_text"),
+    )
+
+
+def job_log_redaction(spark: SparkSession, root: str) -> DataFrame:
+    return redact_logs(load_runs(spark, root))
+
+
 def run_reporting_month(spark: SparkSession, root: str) -> DataFrame:
     return reporting_month(load_runs(spark, root))
 

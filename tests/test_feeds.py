@@ -17,6 +17,7 @@ CASES = [
     ("feed_checksums", feeds.FILE_DIGESTS_SQL),
     ("feed_reconcile", feeds.RECONCILE_SQL),
     ("feed_load_once", feeds.LOADED_LEDGER_SQL),
+    ("job_log_redaction", feeds.REDACTED_LOGS_SQL),
 ]
 
 
@@ -173,3 +174,15 @@ def test_monthly_transfer_restarts_by_step(spark, tmp_path):
     third = feeds.MonthlyTransfer(spark, files, runs, run_dir)
     third.run()
     assert third.ran == []
+
+
+def test_redaction_masks_every_printed_password(spark):
+    # Made-up log lines with made-up secrets.
+    runs = spark.createDataFrame(
+        [(1, "j", "start\nPassword is  s3cret!\nPASSWORD IS other\nend"), (2, "j", "no secret here"),
+         (3, "j", "password is")],
+        "run_id bigint, job_name string, log_text string",
+    )
+    got = {r.run_id: (r.held, r.log_text) for r in feeds.redact_logs(runs).collect()}
+    assert got == {1: (True, "start\nPassword is  ********\nPASSWORD IS ********\nend"),
+                   2: (False, "no secret here"), 3: (False, "password is")}
