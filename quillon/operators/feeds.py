@@ -128,6 +128,42 @@ def delivery_checks(files: DataFrame) -> DataFrame:
     )
 
 
+def tag_agreement(files: DataFrame) -> DataFrame:
+    """Per delivery at the source: the TAG file's ``FILE=``, ``RECORDS=`` and ``MONTH=`` entries
+    against the data file's name (any case), newline count and the month in the delivery name.
+    Contents are parsed where they are read; one aggregate per delivery gathers the two files."""
+    parts = delivery_files(source_files(files))
+    text = F.col("content").cast("string")
+
+    def entry(key: str):
+        return F.when(F.col("is_tag") & text.rlike(f"(?m)^{key}="), F.regexp_extract(text, f"(?m)^{key}=(.*)$", 1))
+
+    parsed = parts.select(
+        "prefix", "month", "suffix", "is_tag", "name",
+        newline_count(F.col("content")).alias("lines"),
+        entry("FILE").alias("tag_file_entry"),
+        entry("RECORDS").alias("tag_records_text"),
+        entry("MONTH").alias("tag_month"),
+    )
+    data = ~F.col("is_tag")
+    per = parsed.groupBy("prefix", "month", "suffix").agg(
+        F.min(F.when(data, F.col("name"))).alias("data_file"),
+        F.min(F.when(data, F.col("lines"))).alias("data_lines"),
+        F.min(F.when(F.col("is_tag"), F.col("name"))).alias("tag_file"),
+        F.min("tag_file_entry").alias("tag_file_entry"),
+        F.min("tag_records_text").alias("tag_records_text"),
+        F.min("tag_month").alias("tag_month"),
+    )
+    records = F.col("tag_records_text").try_cast("long")
+    return per.select(
+        "prefix", "month", "suffix", "data_file", "tag_file", "data_lines",
+        records.alias("tag_records"), "tag_month",
+        F.coalesce(F.upper("tag_file_entry") == F.upper("data_file"), F.lit(False)).alias("file_agrees"),
+        F.coalesce(records == F.col("data_lines"), F.lit(False)).alias("records_agree"),
+        F.coalesce(F.col("tag_month") == F.col("month"), F.lit(False)).alias("month_agrees"),
+    )
+
+
 def _read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     # An empty ledger is written once, so later reads never meet a missing folder; ``ignore``
     # leaves an existing ledger untouched.

@@ -85,6 +85,27 @@ FROM d SEMI JOIN ok USING (prefix, month, suffix)
 WHERE NOT is_tag
 """
 
+TAG_AGREEMENT_SQL = f"""
+WITH d AS ({_SOURCE_DELIVERY_FILES_SQL}),
+p AS (
+  SELECT prefix, month, suffix, is_tag, name,
+         CAST(length(decode(content)) - length(replace(decode(content), chr(10), '')) AS BIGINT) AS lines,
+         CASE WHEN is_tag AND regexp_matches(decode(content), '(?m)^FILE=') THEN regexp_extract(decode(content), '(?m)^FILE=(.*)$', 1) END AS f,
+         CASE WHEN is_tag AND regexp_matches(decode(content), '(?m)^RECORDS=') THEN regexp_extract(decode(content), '(?m)^RECORDS=(.*)$', 1) END AS r,
+         CASE WHEN is_tag AND regexp_matches(decode(content), '(?m)^MONTH=') THEN regexp_extract(decode(content), '(?m)^MONTH=(.*)$', 1) END AS m
+  FROM d),
+g AS (
+  SELECT prefix, month, suffix,
+         min(CASE WHEN NOT is_tag THEN name END) AS data_file, min(CASE WHEN NOT is_tag THEN lines END) AS data_lines,
+         min(CASE WHEN is_tag THEN name END) AS tag_file, min(f) AS f, min(r) AS r, min(m) AS tag_month
+  FROM p GROUP BY prefix, month, suffix)
+SELECT prefix, month, suffix, data_file, tag_file, data_lines, TRY_CAST(r AS BIGINT) AS tag_records, tag_month,
+       coalesce(upper(f) = upper(data_file), false) AS file_agrees,
+       coalesce(TRY_CAST(r AS BIGINT) = data_lines, false) AS records_agree,
+       coalesce(tag_month = month, false) AS month_agrees
+FROM g
+"""
+
 # A password printed into a job log: the words "password is" in any case, then the secret.
 PRINTED_PASSWORD = r"(?i)(password is\s+)(\S+)"
 MASK = "********"
@@ -172,6 +193,10 @@ def feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return feeds.reconcile(load_files(spark, root))
 
 
+def feed_tag_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.tag_agreement(load_files(spark, root))
+
+
 def feed_load_once(spark: SparkSession, root: str) -> DataFrame:
     """Load the drop into a new month-partitioned table with a new ledger; returns the ledger."""
     base = workspace.new_folder(spark, "feed-load")

@@ -18,6 +18,7 @@ CASES = [
     ("feed_reconcile", feeds.RECONCILE_SQL),
     ("feed_load_once", feeds.LOADED_LEDGER_SQL),
     ("job_log_redaction", feeds.REDACTED_LOGS_SQL),
+    ("feed_tag_agreement", feeds.TAG_AGREEMENT_SQL),
 ]
 
 
@@ -186,3 +187,16 @@ def test_redaction_masks_every_printed_password(spark):
     got = {r.run_id: (r.held, r.log_text) for r in feeds.redact_logs(runs).collect()}
     assert got == {1: (True, "start\nPassword is  ********\nPASSWORD IS ********\nend"),
                    2: (False, "no secret here"), 3: (False, "password is")}
+
+
+def test_tag_agreement(spark):
+    files = drop(spark, [
+        ("source", "ABC_202401_0.txt", b"a\nb\n"),
+        ("source", "ABC_202401_TAG_0.txt", b"FILE=abc_202401_0.txt\nRECORDS=2\nMONTH=202401\n"),
+        ("source", "ABC_202401_1.txt", b"a\n"),
+        ("source", "ABC_202401_TAG_1.txt", b"FILE=ABC_202401_1.txt\nRECORDS=5\nMONTH=202312\n"),
+        ("source", "ABC_202401_TAG_2.txt", b""),
+    ])
+    got = {r.suffix: (r.data_lines, r.tag_records, r.file_agrees, r.records_agree, r.month_agrees)
+           for r in ops.tag_agreement(files).collect()}
+    assert got == {0: (2, 2, True, True, True), 1: (1, 5, True, False, False), 2: (None, None, False, False, False)}
