@@ -37,17 +37,21 @@ FROM orders o LEFT JOIN nested n ON o.o_orderkey = n.l_orderkey
 
 
 def order_dimensions(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
-    """One row per order with its customer, nation and region columns. The chain of joins runs
-    at order grain, before any line item is touched."""
-    cust = customer.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
+    """One row per order with its customer, nation and region columns. Nation and region are
+    joined to the customers first, so the orders meet a single customer-level table; nothing
+    touches the line items yet."""
     geo = nation.join(region, nation["n_regionkey"] == region["r_regionkey"], "left").select(
         "n_nationkey", "n_name", "r_name"
     )
+    cust = (
+        customer.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
+        .join(geo, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+        .drop("c_nationkey", "n_nationkey")
+    )
     return (
         orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_orderdate", "o_orderpriority")
         .join(cust, F.col("o_custkey") == F.col("c_custkey"), "left")
-        .join(geo, F.col("c_nationkey") == F.col("n_nationkey"), "left")
-        .drop("c_custkey", "c_nationkey", "n_nationkey")
+        .drop("c_custkey")
     )
 
 
