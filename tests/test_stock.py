@@ -60,7 +60,7 @@ def test_save_modes_row_counts(spark, sf0001):
 
 
 def test_external_table_drop_keeps_files(spark, sf0001):
-    before = set(spark.catalog.listTables("default"))
+    before = {t.name for t in spark.catalog.listTables("default")}
     counts = {r.kind: r.rows for r in stock.ledger_external_table(spark, sf0001).collect()}
     assert sum(counts.values()) == stock.load_ledger(spark, sf0001).count()
-    assert {t.name for t in spark.catalog.listTables("default")} == {t.name for t in before}
+    assert {t.name for t in spark.catalog.listTables("default")} == before
