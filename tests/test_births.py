@@ -1,9 +1,10 @@
 import datetime as dt
+import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from quillon.plans import births
-from tests.oracle import duck, rows_of_sql
+from tests.oracle import assert_same, duck
 
 
 def test_golden_rows(spark):
@@ -22,15 +23,21 @@ def test_golden_rows(spark):
     non_null = [d for d in dobs if d is not None]
     assert non_null == sorted(non_null, reverse=True)
     assert dobs[len(non_null):] == [None] * (len(dobs) - len(non_null))
-    assert len({r.id for r in got}) == len(got)
+    assert [r.id for r in got] == list(range(1, len(got) + 1))
     sql = {(r.name, r.dob) for r in births.clean_birth_records_sql(spark, df).collect()}
     assert ("g", dt.date(2020, 1, 1)) in sql
 
 
 def test_match_sql(spark, sf001):
     con = duck(sf001)
-    for fn, sql in [(births.birth_records_clean, births.BIRTH_NAME_DOB_SQL), (births.birth_years_sql_pivot, births.BIRTH_NAME_DOB_PIVOT21_SQL)]:
-        df = fn(spark, sf001)
-        got = sorted(((r.name, r.dob) for r in df.collect()), key=repr)
-        assert got == sorted(rows_of_sql(con, sql), key=repr)
-        assert df.select(F.countDistinct("id")).first()[0] == len(got)
+    for fn, sql in [(births.birth_records_clean, births.CLEAN_BIRTH_RECORDS_SQL), (births.birth_years_sql_pivot, births.CLEAN_BIRTH_RECORDS_PIVOT21_SQL)]:
+        assert_same(fn(spark, sf001), con, sql, columns=["name", "id", "dob"])
+
+
+def test_match_sql_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.exists(os.path.join(odd, "birth_records.parquet")):
+        pytest.skip("no odd tables")
+    con = duck(odd)
+    for fn, sql in [(births.birth_records_clean, births.CLEAN_BIRTH_RECORDS_SQL), (births.birth_years_sql_pivot, births.CLEAN_BIRTH_RECORDS_PIVOT21_SQL)]:
+        assert_same(fn(spark, odd), con, sql)
