@@ -42,7 +42,7 @@ def save_partitioned_table(
     table: str,
     partition_by: Sequence[str],
     mode: str = "overwrite",
-    spread: int = 1,
+    spread: int | None = None,
 ) -> str:
     """Save ``df`` as a managed table partitioned by ``partition_by``; returns the full name.
     ``spread`` > 1 writes each partition value from that many tasks (see ``spread_by_keys``)."""
