@@ -72,9 +72,17 @@ def gender_labels_udf(spark: SparkSession, root: str) -> DataFrame:
     return survey.select("Timestamp", "Gender", label(F.col("Gender")).alias("gender_label"))
 
 
+def registered_functions(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the session's user-registered (temporary) functions matching ``pattern``."""
+    return sorted(f.name for f in spark.catalog.listFunctions(pattern=pattern) if f.isTemporary)
+
+
 def register_gender_function(spark: SparkSession, name: str = "gender_label") -> str:
-    """Register the gender rule under ``name`` so SQL text can call it; returns the name."""
+    """Register the gender rule under ``name`` so SQL text can call it; returns the name after
+    finding it in the session's function catalog."""
     spark.udf.register(name, python_gender_label, "string")
+    if name not in registered_functions(spark, name):
+        raise RuntimeError(f"function {name} missing from the catalog listing")
     return name
 
 

@@ -59,3 +59,10 @@ def test_country_counts_odd_rows(spark):
     write_csv(df, path)
     got = {r.Country: r["count"] for r in plans.country_counts_from_csv(spark, path).collect()}
     assert got == {"Canada": 2, "Canada ": 1, "canada": 1, "Côte d'Ivoire": 1}
+
+
+def test_registered_function_is_listed(spark):
+    from quillon.plans import survey as sv
+    name = sv.register_gender_function(spark, "gender_label_listed")
+    assert sv.registered_functions(spark, "gender_label_list*") == [name]
+    assert spark.sql(f"SELECT {name}('F') AS g").first().g == "Female"
