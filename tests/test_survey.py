@@ -62,7 +62,6 @@ def test_country_counts_odd_rows(spark):
 
 
 def test_registered_function_is_listed(spark):
-    from quillon.plans import survey as sv
-    name = sv.register_gender_function(spark, "gender_label_listed")
-    assert sv.registered_functions(spark, "gender_label_list*") == [name]
+    name = plans.register_gender_function(spark, "gender_label_listed")
+    assert plans.registered_functions(spark, "gender_label_list*") == [name]
     assert spark.sql(f"SELECT {name}('F') AS g").first().g == "Female"
