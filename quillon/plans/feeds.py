@@ -242,6 +242,10 @@ class MonthlyTransfer:
         return self.spark.read.parquet(self._path(step))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
+        """Run the steps in order, skipping those already done; ``stop_after`` ends the run
+        after the named step and returns its result."""
+        if stop_after is not None and stop_after not in self.STEPS:
+            raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(self.STEPS)}")
         months = self._step(
             "months",
             lambda: reporting_month(self.runs).join(run_status(self.runs), "run_id"),
@@ -269,7 +273,7 @@ class MonthlyTransfer:
         checks = self._step("checks", lambda: feeds.delivery_checks(month_files))
         if stop_after == "checks":
             return checks
-        if "load" not in self.ran and not self._done("load"):
+        if not self._done("load"):
             feeds.load_once(self.spark, month_files, self._path("lines"), self._path("ledger"))
             self.spark.createDataFrame([("load",)], "step string").write.mode("overwrite").parquet(self._path("load"))
             self.ran.append("load")
