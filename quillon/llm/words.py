@@ -40,8 +40,8 @@ def _powers(base: int) -> np.ndarray:
 
 _POWERS, _INVERSES = _powers(_BASE), _powers(_INVERSE)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_FOLDED = _BYTES.copy()
-_FOLDED[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+FOLDED_BYTES = _BYTES.copy()
+FOLDED_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 
 
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
@@ -82,7 +82,7 @@ class Words:
     first: np.ndarray
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        return range_hashes(self.data, self.start, self.end, _FOLDED if fold_case else _BYTES)
+        return range_hashes(self.data, self.start, self.end, FOLDED_BYTES if fold_case else _BYTES)
 
     def rows(self) -> np.ndarray:
         """The text that each word belongs to."""
