@@ -2,9 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task holds between rounds.
+TASK_LINKS = 1 << 19
+
+
+def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(id, smallest id it is connected to) for the ids of the links a[i] to b[i]: as few links as
+    connect the same ids."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        new = new[new]
+        if np.array_equal(new, root):
+            return ids, ids[root]
+        root = new
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): for every node of the links (a, b), the smallest node it reaches.
@@ -23,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = small.unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint()
+        links = small.unionByName(least.withColumnRenamed("least", "b")).distinct()
+        links = links.coalesce(1 + state[0] // TASK_LINKS).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break

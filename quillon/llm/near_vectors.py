@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillon.llm.components import connected_components
+from quillon.llm.components import connected_components, local_roots
 
 #: Vectors in a tile, those of one tile compared at a time, and components added at a time.
 TILE, STRIP, STEP = 4096, 256, 16
@@ -98,22 +98,6 @@ def _rests(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1]).T.copy()
 
 
-def _roots(i: np.ndarray, j: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(id, smallest id it is connected to) over the links between rows i of a and j of b."""
-    ids, ends = np.unique(np.concatenate([ids_a[i], ids_b[j]]), return_inverse=True)
-    a, b = ends[: len(i)], ends[len(i) :]
-    root = np.arange(len(ids))
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if np.array_equal(new, root):
-            return ids, ids[root]
-        root = new
-
-
 def near_vectors(
     embeddings: DataFrame, threshold: float = 0.95, id_column: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -161,7 +145,7 @@ def near_vectors(
             if len(i):
                 links[0] += np.bincount(i, copies[1][j], len(a))
                 links[1] += np.bincount(j, copies[0][i], len(b))
-                edges.append(_roots(i, j, *ids))
+                edges.append(local_roots(ids[0][i], ids[1][j]))
         counted = [(x[n > 0], n[n > 0]) for x, n in zip(ids, links)]
         node, root = (np.concatenate(x) for x in zip(*edges))
         columns = [np.concatenate([counted[0][0], counted[1][0], node]), np.concatenate([counted[0][1], counted[1][1], np.zeros(len(node))]).astype(np.int64)]

@@ -31,25 +31,24 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return hashes[first], least, hashes[later], ids[later]
 
 
-def _own_slice(ids: np.ndarray, slices: int) -> np.ndarray:
-    """Negative: for pairs that are settled, spread by document."""
-    return -1 - postings.slice_of(words.mix(ids.view(np.uint64)), slices)
-
-
 def repeated_windows(documents: DataFrame, window: int, id_column: str, text: str) -> DataFrame:
     """(repeated_in, hashes): hashes of the windows of a document that also start in one with a
-    smaller id, over one or more rows.
+    smaller id, one row for each document that has any.
 
     A task settles repeats between its own documents itself and passes each hash on once, so a
     passage that a third of all documents share weighs no more than any other.
     """
     slices = postings.slices_for(documents, text, 1 / 6)
 
+    def by_document(ids: np.ndarray) -> np.ndarray:
+        return postings.slice_of(words.mix(ids.view(np.uint64)), slices)
+
     def dealt(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         hashes, ids = (np.concatenate(x) for x in zip(*held))
         if len(hashes):
             hashes, least, later, later_ids = _later(hashes, ids)
-            keys = np.concatenate([postings.slice_of(hashes, slices), _own_slice(later_ids, slices)])
+            # Settled pairs, in negative slices, are spread by document.
+            keys = np.concatenate([postings.slice_of(hashes, slices), -1 - by_document(later_ids)])
             yield from postings.blocks(keys, np.concatenate([hashes, later]), np.concatenate([least, later_ids]))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +68,19 @@ def repeated_windows(documents: DataFrame, window: int, id_column: str, text: st
         hashes, ids = postings.pairs_of(table)
         if table["slice"][0].as_py() >= 0:
             _, _, hashes, ids = _later(hashes, ids)
+        return pa.Table.from_batches(postings.blocks(by_document(ids), hashes, ids))
+
+    def gathered(table: pa.Table) -> pa.Table:
+        hashes, ids = postings.pairs_of(table)
         order = np.argsort(ids, kind="stable")
         hashes, ids = hashes[order], ids[order]
         edges = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
-        rows = [(int(ids[i]), hashes[i:j].tobytes()) for i, j in zip(edges, edges[1:]) if j > i]
-        return pa.table(list(zip(*rows)) or [[], []], schema=_HITS)
+        rows = [(int(ids[i]), hashes[i:j].tobytes()) for i, j in zip(edges, edges[1:])]
+        return pa.table(list(zip(*rows)), schema=_HITS)
 
     source = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long"), text)
-    dealt_out = source.mapInArrow(hashed, postings.BLOCK_DDL)
-    return dealt_out.groupBy("slice").applyInArrow(found, "repeated_in long, hashes binary")
+    repeated = source.mapInArrow(hashed, postings.BLOCK_DDL).groupBy("slice").applyInArrow(found, postings.BLOCK_DDL)
+    return repeated.groupBy("slice").applyInArrow(gathered, "repeated_in long, hashes binary")
 
 
 def remove_repeated(documents: DataFrame, window: int = 13, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,7 +94,7 @@ def remove_repeated(documents: DataFrame, window: int = 13, id_column: str = "do
     id keeps its text and removes nothing elsewhere. Columns named like the added ones are replaced.
     """
     hits = repeated_windows(documents, window, id_column, text)
-    hits = hits.groupBy("repeated_in").agg(F.collect_list("hashes").alias("__repeated"))
+    hits = hits.withColumnRenamed("hashes", "__repeated")
     joined = documents.join(hits, documents[id_column] == hits["repeated_in"], "left").drop("repeated_in")
 
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
@@ -105,7 +108,7 @@ def remove_repeated(documents: DataFrame, window: int = 13, id_column: str = "do
         bounds = np.searchsorted(start, table.first)
         for row in marked:
             low, high = bounds[row], bounds[row + 1]
-            wanted = np.concatenate([np.frombuffer(x, np.uint64) for x in repeated[row].as_py()])
+            wanted = np.frombuffer(repeated[row].as_py(), np.uint64)
             hit = start[low:high][np.isin(hashes[low:high], wanted)]
             covered[hit] += 1
             covered[hit + window] -= 1

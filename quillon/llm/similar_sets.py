@@ -5,8 +5,10 @@ small set lists all such subsets. A large set has too many; it is dealt into mor
 similar sets can have differences, so at least one segment is the same in both, and the segments
 are its keys in the inverted lists. Where small ends is chosen by the cost of both.
 
-Lists are scanned from their best connected member, not pair by pair, so a group of thousands of
-near copies costs as much as its size. Every link is confirmed on the whole sets.
+Each list is first compared with its best connected member, which joins most groups of near copies
+at the cost of their size. Only what is still apart is compared set by set, in blocks, by matrix
+products; a pair of blocks returns as few links as connect the same sets. All links are found on
+the whole sets.
 """
 
 from __future__ import annotations
@@ -23,15 +25,15 @@ from pyspark.sql import functions as F
 
 from quillon.llm import postings, words
 from quillon.llm.arrow import chunks
-from quillon.llm.components import connected_components
+from quillon.llm.components import connected_components, local_roots
 
 #: Sizes up to which subsets may be listed, and the cost of a key in an inverted list against
 #: that of a subset: keys of large sets also bring pairs that turn out different.
 _LARGEST_SMALL, _KEY_COST = 40, 2.0
 #: Each class of large sets reaches to this multiple of its smallest size.
 _CLASS_RATIO = 1.5
-#: Rounds in which one member of each list is compared with the rest, before all that is left.
-_LEADER_ROUNDS = 3
+#: Sets and shingles in a block that is compared with others, and shingles compared at a time.
+_BLOCK_SETS, _BLOCK_SHINGLES, _STEP = 512, 1 << 18, 4096
 
 
 class Similarity:
@@ -227,30 +229,62 @@ def similar_documents(
 
 
 def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFrame | None:
-    """Confirmed links (a, b) between different sets that connect all that are similar."""
+    """Links (a, b) between different sets that connect all that are similar."""
     # The more keys a set shares, the nearer it is to the middle of its group.
-    weights = lists.groupBy("mark").agg(F.count("*").alias("weight")).checkpoint()
+    weights = lists.groupBy("mark").agg(F.count("*").alias("weight"))
+    weights = weights.join(by_mark, "mark").checkpoint()
     if weights.isEmpty():
         return None
-    sets = _whole_sets(documents, by_mark.join(weights, "mark").select("row"), size, id_column, text).checkpoint()
-    lists = lists.join(weights, "mark").select("key", "mark", F.struct("weight", "mark").alias("rank"))
-    links = None
-    for _ in range(_LEADER_ROUNDS):
-        leaders = lists.groupBy("key").agg(F.max("rank")["mark"].alias("leader"))
-        led = lists.join(leaders, "key").where("mark <> leader")
-        found = _confirmed(led.select(F.col("leader").alias("a"), F.col("mark").alias("b")), sets, similar)
-        links = found if links is None else links.unionByName(found).checkpoint()
-        reached = connected_components(links).withColumnRenamed("node", "mark")
-        # A leader has met its whole list; what remains matters where it is not all connected.
-        rest = led.drop("leader").join(reached, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
-        open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        rest = rest.join(open_keys.select("key"), "key").checkpoint()
-        if rest.isEmpty():
-            return links
-        lists = rest.drop("component")
-    other = rest.select("key", F.col("mark").alias("b"), F.col("component").alias("other"))
-    pairs = rest.join(other, "key").where("component < other").select(F.col("mark").alias("a"), "b")
-    return links.unionByName(_confirmed(pairs, sets, similar))
+    sets = _whole_sets(documents, weights.select("row"), size, id_column, text).checkpoint()
+    ranked = lists.join(weights, "mark").select("key", "mark", F.struct("weight", "mark").alias("rank"))
+    leaders = ranked.groupBy("key").agg(F.max("rank")["mark"].alias("leader"))
+    led = lists.join(leaders, "key").where("mark <> leader").select("leader", "mark").distinct().checkpoint()
+    of_leader, of_mark = (sets.select(F.col("mark").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("leader", "mark"))
+    common = F.size(F.array_intersect("of_leader", "of_mark"))
+    similar_sizes = 100 * common >= similar.percent * (F.size("of_leader") + F.size("of_mark") - common)
+    links = led.join(of_mark, "mark").join(of_leader, "leader").where(similar_sizes)
+    links = links.select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
+
+    # Two members of a list are both led by its leader. It has met them; they may still be apart.
+    reached = connected_components(links).select(F.col("node").alias("mark"), "component")
+    led = led.join(weights.select("mark", "n_shingles"), "mark").join(reached, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
+    parts = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
+    apart = led.groupBy("leader").agg(parts.alias("parts"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    block = F.pmod(F.xxhash64("mark"), "parts").alias("block")
+    members = led.join(apart, "leader").select("leader", block, "mark", "component").join(sets, "mark")
+    blocks = members.groupBy("leader", "block").agg(F.collect_list(F.struct("mark", "component", "shingles")).alias("sets")).checkpoint()
+    pairs = blocks.join(blocks.select("leader", F.col("block").alias("other_block"), F.col("sets").alias("other")), "leader").where("block <= other_block")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                a, b = _similar_pairs(batch["sets"][row].values, batch["other"][row].values, similar.percent)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in local_roots(a, b)], ["a", "b"])
+
+    return links.unionByName(pairs.select("sets", "other").mapInArrow(compared, "a long, b long").where("a <> b")).checkpoint()
+
+
+def _similar_pairs(a: pa.StructArray, b: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of all similar sets of two blocks that are not in one component yet."""
+    marks, components, shingles = zip(*([x.field(k) for k in range(3)] for x in (a, b)))
+    sizes = [np.diff(x.offsets.to_numpy()) for x in shingles]
+    flat = np.concatenate([x.flatten().to_numpy() for x in shingles])
+    _, at, times = np.unique(flat, return_inverse=True, return_counts=True)
+    several = np.cumsum(times > 1) - 1  # a place for each shingle that occurs more than once
+    row, place = np.repeat(np.arange(len(a) + len(b)), np.concatenate(sizes)), several[at]
+    row, place = row[times[at] > 1], place[times[at] > 1]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    common = np.zeros((len(a), len(b)), np.float32)
+    for low in range(0, int(place[-1]) + 1 if len(place) else 0, _STEP):
+        part = slice(*np.searchsorted(place, [low, low + _STEP]))
+        has = np.zeros((len(a) + len(b), min(_STEP, int(place[-1]) + 1 - low)), np.float32)
+        has[row[part], place[part] - low] = 1
+        common += has[: len(a)] @ has[len(a) :].T
+    union = sizes[0][:, None] + sizes[1][None] - common
+    apart = components[0].to_numpy()[:, None] != components[1].to_numpy()[None]
+    i, j = np.nonzero(apart & (100 * common >= percent * union))
+    return marks[0].to_numpy()[i], marks[1].to_numpy()[j]
 
 
 def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
@@ -263,12 +297,3 @@ def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str
 
     wanted = documents.select(F.col(id_column).cast("long").alias("row"), text).join(rows.distinct(), "row")
     return wanted.mapInArrow(run, "mark long, shingles array<long>").dropDuplicates(["mark"])
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """The pairs (a, b) that are similar, compared on their whole sets."""
-    pairs = pairs.distinct().checkpoint()
-    a, b = (sets.select(F.col("mark").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(b, "b").join(a, "a").where(100 * common >= similar.percent * union).select("a", "b").checkpoint()
