@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+# The years 1 to 9999.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800 * MICROS_PER_SECOND, 253_402_300_800 * MICROS_PER_SECOND - 1
 
 # Upper-case English month abbreviations, January first, as short-year dates spell them.
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -19,6 +21,11 @@ def whole_number(text: Column) -> Column:
     return text.try_cast("int")
 
 
+def parse_date(text: Column, pattern: str) -> Column:
+    """The date that text spells in Spark's datetime ``pattern``; null where it does not."""
+    return F.try_to_timestamp(text, F.lit(pattern)).cast("date")
+
+
 def expand_year(year: Column, pivot: int = 20) -> Column:
     """Two-digit years: below ``pivot`` means 20YY, below 100 means 19YY; others pass through."""
     return (
@@ -39,7 +46,7 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 def parse_short_date(text: Column, pivot: int = 50) -> Column:
     """``DD-MON-YY`` text (month abbreviation in any case) to a date; a year below ``pivot`` is
     20YY, else 19YY. Any other form, or an impossible date, gives null."""
-    pattern = r"^(\d{2})-([A-Za-z]{3})-(\d{2})$"
+    pattern = r"^(\d{2})-([A-Za-z]{3})-(\d{2})\z"
     matched = text.rlike(pattern)
     day = F.regexp_extract(text, pattern, 1).try_cast("int")
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(F.regexp_extract(text, pattern, 2))).cast("int")
@@ -65,10 +72,12 @@ def utc_hour_of_day(ts: Column) -> Column:
 
 def epoch_text_to_timestamp(text: Column) -> Column:
     """Epoch seconds written as an integer or decimal number (fraction kept to the microsecond)
-    to a timestamp; any other text, empty included, gives null."""
-    is_number = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
-    micros = (text.try_cast("decimal(38,9)") * MICROS_PER_SECOND).cast("decimal(38,0)").cast("long")
-    return F.when(F.coalesce(is_number, F.lit(False)), F.timestamp_micros(micros))
+    to a timestamp; any other text, empty included, and times after the year 9999 or before year 1
+    give null."""
+    is_number = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)\z")
+    micros = (text.try_cast("decimal(38,9)") * MICROS_PER_SECOND).cast("decimal(38,0)").try_cast("long")
+    real = is_number & micros.between(FIRST_MICROS, LAST_MICROS)
+    return F.when(F.coalesce(real, F.lit(False)), F.timestamp_micros(micros))
 
 
 def previous_month_yyyymm(ts: Column) -> Column:

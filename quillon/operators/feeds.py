@@ -37,10 +37,15 @@ def content_digest(content: Column) -> Column:
 
 
 def newline_count(content: Column) -> Column:
-    """Newline-terminated lines: the number of '\\n' bytes. Decoding never adds or removes a
-    newline, so the count is exact for any bytes."""
+    """Newline-terminated lines: the number of '\\n' bytes, whatever the other bytes are."""
     text = content.cast("string")
-    return (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).cast("long")
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))).cast("long")
+
+
+def content_text(content: Column) -> Column:
+    """The file as text: UTF-8, or Latin-1, which has a character for every byte, where it is not."""
+    text = content.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(content, "ISO-8859-1"))
 
 
 def source_files(files: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def load_once(spark: SparkSession, files: DataFrame, table_path: str, ledger_pat
     )
     data = data.select("name", "month", "content").persist()
     try:
-        text = F.col("content").cast("string")
+        text = content_text(F.col("content"))
         pieces = data.select(
             "month",
             F.col("name").alias("file_name"),

@@ -77,7 +77,6 @@ def assign_ids(
     id_col: str,
     order: Sequence[str],
     start_after: Column,
-    partitions: int = 64,
 ) -> DataFrame:
     """Keep supplied ids and number the rows without one ``start_after + 1, + 2, ...`` in
     ``order``.
@@ -90,7 +89,7 @@ def assign_ids(
     kept = df.filter(F.col(id_col).isNotNull())
     path = workspace.new_folder(spark, "id-ranges")
     (
-        missing.repartitionByRange(partitions, *order)
+        missing.repartitionByRange(*order)
         .withColumn("__range", F.spark_partition_id())
         .write.mode("overwrite")
         .parquet(path)

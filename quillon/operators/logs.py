@@ -15,7 +15,7 @@ from quillon.operators.reshape import top_k
 # Combined log format: ip, identity, user, [date with zone], "method path protocol", status,
 # size, "referrer", "agent (closing quote optional)". Groups 1, 4, 6, 8 and 10 are the ip,
 # date, request path, status and referrer.
-ACCESS_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
+ACCESS_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([A-Za-z0-9:/]+ [+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 

@@ -215,8 +215,7 @@ def employee_id_assign(spark: SparkSession, root: str) -> DataFrame:
     changes = _changes(spark, root).select("change_id", "employee_id", "changed_at")
     ids = _employees(spark, root).select("employee_id").unionByName(changes.select("employee_id"))
     top = F.coalesce(ids.agg(F.max("employee_id")).scalar(), F.lit(0))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    out = integrity.assign_ids(spark, changes, "employee_id", ["changed_at", "change_id"], top, partitions=partitions)
+    out = integrity.assign_ids(spark, changes, "employee_id", ["changed_at", "change_id"], top)
     return out.select("change_id", "employee_id")
 
 

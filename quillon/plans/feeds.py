@@ -208,8 +208,7 @@ class MonthlyTransfer:
 
     Steps: ``months`` (the month each run reports on, with its status), ``discover``,
     ``checksums``, ``reconcile``, ``checks`` (completeness and landed equality per delivery),
-    ``load`` (the load-once table and ledger) and ``report``. A step whose folder is complete
-    (its write committed) is read back instead of run again, so a job stopped at any
+    ``load`` (the load-once table and ledger) and ``report``. A step that is recorded as done is read back instead of run again, so a job stopped at any
     step continues from there; ``load`` is itself safe to repeat. The landed copies stand in for
     the copy step and the ledger for the archive move: a file is archived once it is recorded.
     """
@@ -227,18 +226,22 @@ class MonthlyTransfer:
         return f"{self.run_dir}/{step}"
 
     def _done(self, step: str) -> bool:
-        # A step's folder reads only once its write has committed; a missing folder or one
-        # left with uncommitted files only fails to read, and the step runs again.
         try:
-            self.spark.read.parquet(self._path(step)).schema
-            return True
-        except AnalysisException:
+            return not self.spark.read.schema("step string").parquet(self._path(f"done/{step}")).isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
+    def _finish(self, step: str) -> None:
+        """Written after all that the step writes: a step without this row runs again."""
+        self.spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(self._path(f"done/{step}"))
+        self.ran.append(step)
+
     def _step(self, step: str, build) -> DataFrame:
         if not self._done(step):
             build().write.mode("overwrite").parquet(self._path(step))
-            self.ran.append(step)
+            self._finish(step)
         return self.spark.read.parquet(self._path(step))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
@@ -275,8 +278,7 @@ class MonthlyTransfer:
             return checks
         if not self._done("load"):
             feeds.load_once(self.spark, month_files, self._path("lines"), self._path("ledger"))
-            self.spark.createDataFrame([("load",)], "step string").write.mode("overwrite").parquet(self._path("load"))
-            self.ran.append("load")
+            self._finish("load")
         if stop_after == "load":
             return self.spark.read.parquet(self._path("ledger"))
         ledger = self.spark.read.schema(feeds.LEDGER_SCHEMA).parquet(self._path("ledger"))

@@ -178,8 +178,8 @@ def flights_partition_profile(spark: SparkSession, root: str, partitions: int =
 # the written data read back.
 
 
-def export_json_by_carrier_origin(spark: SparkSession, flights: DataFrame, path: str, max_records: int = 10_000, spread: int | None = None) -> DataFrame:
-    files.write_partitioned(flights, path, "json", ["OP_CARRIER", "ORIGIN"], max_records_per_file=max_records, spread=spread)
+def export_json_by_carrier_origin(spark: SparkSession, flights: DataFrame, path: str, max_records: int = 10_000) -> DataFrame:
+    files.write_partitioned(flights, path, "json", ["OP_CARRIER", "ORIGIN"], max_records_per_file=max_records)
     return files.read_with_schema(spark, path, "json", FLIGHT_SCHEMA)
 
 

@@ -93,13 +93,17 @@ def current_balance(ledger: DataFrame) -> DataFrame:
     balances = normalised(ledger).filter(F.col("kind") == "balance")
     latest = balances.groupBy(*PAIR).agg(F.max(F.struct("as_of", "qty")).alias("b"))
     moves = distinct_moves(ledger)
+    item, place = (F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in PAIR)
+    dated = latest.select(*[F.col(c).alias(f"of_{c}") for c in PAIR], "b")
     after = (
-        moves.join(latest, PAIR, "left")
+        moves.join(dated, item & place, "left")
         .filter(F.col("b").isNull() | (F.col("as_of") > F.col("b.as_of")))
         .groupBy(*PAIR)
         .agg(F.sum("qty").alias("moved"))
     )
-    return latest.join(after, PAIR, "full").select(
+    # Grouping pairs null with null, which a join on the columns would not.
+    both = latest.unionByName(after, allowMissingColumns=True).groupBy(*PAIR).agg(F.max("b").alias("b"), F.max("moved").alias("moved"))
+    return both.select(
         *PAIR,
         F.col("b.as_of").alias("balance_as_of"),
         (F.coalesce(F.col("b.qty"), F.lit(0)) + F.coalesce(F.col("moved"), F.lit(0))).cast("long").alias("current_qty"),

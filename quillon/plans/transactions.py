@@ -6,6 +6,8 @@ Every per-user ordering is transaction time, then transaction id.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,7 +256,7 @@ def pseudonym(value: F.Column, salt: str) -> F.Column:
     return F.sha2(F.concat(F.lit(salt), value.cast("string")), 256)
 
 
-def masked_sample(txns: DataFrame, percent: int = 10, salt: str = "bank-txns-sample", seed: int = 29) -> DataFrame:
+def masked_sample(txns: DataFrame, salt: str, percent: int = 10, seed: int = 29) -> DataFrame:
     """Every transaction of about ``percent``% of users, chosen by a hash of the user id, with
     the id replaced by its salted pseudonym."""
     chosen = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(100)) < percent
@@ -264,7 +266,10 @@ def masked_sample(txns: DataFrame, percent: int = 10, salt: str = "bank-txns-sam
 
 
 def txn_masked_sample(spark: SparkSession, root: str) -> DataFrame:
-    return masked_sample(load_txns(spark, root))
+    """The salt is the session's ``spark.quillon.pseudonymSalt``, a secret of whoever runs the job.
+    Without it each run draws its own, and pseudonyms of different runs cannot be matched."""
+    salt = spark.conf.get("spark.quillon.pseudonymSalt", None) or secrets.token_hex(32)
+    return masked_sample(load_txns(spark, root), salt)
 
 
 def write_clustered_by_day(txns: DataFrame, path: str) -> None:
@@ -308,7 +313,9 @@ def shard_counts(spark: SparkSession, base: str, prefix: str, first: str, last:
     names = ",".join(f"{prefix}{s}" for s in month_suffixes(first, last))
     try:
         shards = spark.read.parquet(f"{base.rstrip('/')}/{{{names}}}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no shard of these months
+            raise
         return spark.createDataFrame([], SHARD_COUNT_SCHEMA)
     pattern = f"/{prefix}([0-9]{{6}})/"
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from quillon import workspace
-from quillon.sources.files import spread_by_keys
+from quillon.sources.files import gathered_by_keys
 
 SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
@@ -42,12 +42,10 @@ def save_partitioned_table(
     table: str,
     partition_by: Sequence[str],
     mode: str = "overwrite",
-    spread: int | None = None,
 ) -> str:
-    """Save ``df`` as a managed table partitioned by ``partition_by``; returns the full name.
-    ``spread`` > 1 writes each partition value from that many tasks (see ``spread_by_keys``)."""
+    """Save ``df`` as a managed table partitioned by ``partition_by``; returns the full name."""
     full = f"{_ident(database)}.{_ident(table)}"
-    spread_by_keys(df, partition_by, spread).write.mode(mode).partitionBy(*partition_by).saveAsTable(full)
+    gathered_by_keys(df, partition_by).write.mode(mode).partitionBy(*partition_by).saveAsTable(full)
     return full
 
 

@@ -60,8 +60,12 @@ PAYLOAD_SCHEMA = T.StructType(
 
 
 def is_json(text: Column) -> Column:
-    """True when the text parses as one JSON value; false for null, empty or truncated text."""
-    return F.coalesce(F.get_json_object(text, "$").isNotNull(), F.lit(False))
+    """True when the whole text is one JSON value; false for null, empty or truncated text, and
+    for text after the value. A parser may stop at the end of a value or allow other quotes; that
+    breaks as soon as the text stands inside a list or an object."""
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
 
 
 def parsed_payload(text: Column) -> Column:

@@ -1,15 +1,12 @@
 """Where jobs write intermediate and output files.
 
 Jobs that must write (exports, partitioned tables, stream checkpoints, ledgers) put their files
-under the folder the session names in ``spark.checkpoint.dir``, so that on a cluster every
-executor sees the same shared storage. A local session without that setting gets a fresh
-folder under the system temporary directory, and the setting is filled in for it.
+under the folder the session names in ``spark.checkpoint.dir``. On a cluster it must be on storage
+that all executors and the driver share.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,31 +14,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set to a new temporary folder
-    only for a local session where it is unset."""
+    """The shared folder of the session."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a folder on shared storage for jobs that write files"
-            )
-        root = tempfile.mkdtemp(prefix="quillon-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"start the session with {CHECKPOINT_CONF} set to a folder that all executors share")
     return root
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, unique to this call, under the shared root."""
-    base = shared_root(spark).rstrip("/")
-    path = f"{base}/quillon/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
-    return path
+    """A path that does not exist yet, unique to this call, under the shared folder."""
+    return f"{shared_root(spark).rstrip('/')}/quillon/{label}-{uuid.uuid4().hex[:12]}"

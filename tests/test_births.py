@@ -8,14 +8,15 @@ from tests.oracle import assert_same, duck
 
 
 def test_golden_rows(spark):
-    rows = [("a", "12", "12", "6"), ("b", "28", "1", "2002"), ("c", "23", "5", "81"), ("c", "23", "05", "81"),
-            ("d", "7", "8", "63"), ("e", "31", "2", "90"), ("f", "x", "1", "1"), ("g", "1", "1", "20"),
+    # Made up for the test: both sides of the century pivot, a repeat with padding, no real date.
+    rows = [("a", "3", "11", "19"), ("b", "14", "9", "1977"), ("c", "30", "4", "58"), ("c", "30", "04", "58"),
+            ("d", "1", "10", "99"), ("e", "31", "6", "84"), ("f", "x", "1", "1"), ("g", "1", "1", "20"),
             ("h", "1", "1", "100"), ("i", "1", "1", None), ("i", "2", "2", "")]
     df = spark.createDataFrame(rows, "name string, day string, month string, year string")
     got = births.clean_birth_records(df).collect()
     pairs = [(r.name, r.dob) for r in got]
-    assert ("c", dt.date(1981, 5, 23)) in pairs and pairs.count(("c", dt.date(1981, 5, 23))) == 1
-    assert ("a", dt.date(2006, 12, 12)) in pairs and ("d", dt.date(1963, 8, 7)) in pairs
+    assert ("c", dt.date(1958, 4, 30)) in pairs and pairs.count(("c", dt.date(1958, 4, 30))) == 1
+    assert ("a", dt.date(2019, 11, 3)) in pairs and ("d", dt.date(1999, 10, 1)) in pairs
     assert ("e", None) in pairs and ("f", None) in pairs and ("g", dt.date(1920, 1, 1)) in pairs
     assert ("h", dt.date(100, 1, 1)) in pairs
     assert pairs.count(("i", None)) == 1
