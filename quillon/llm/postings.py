@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Pairs that a task sorts together, and those that a slice should receive.
 BATCH_PAIRS = 1 << 20
-SLICE_PAIRS = 1 << 19
+SLICE_PAIRS = 1 << 20
 BLOCK_DDL = "slice long, pairs long, block binary"
 _BLOCK = pa.schema([("slice", pa.int64()), ("pairs", pa.int64()), ("block", pa.binary())])
 _CODEC = "zstd"
@@ -29,15 +29,24 @@ def slices_for(documents: DataFrame, text: str, pairs_per_byte: float) -> int:
 
 
 def pack(hashes: np.ndarray, numbers: np.ndarray) -> bytes:
-    """``hashes`` must rise: their differences are small, and equal bytes are put together."""
-    columns = np.concatenate([np.diff(hashes, prepend=np.uint64(0)), numbers.astype(np.int64).view(np.uint64)])
-    return pa.compress(columns.view(np.uint8).reshape(-1, 8).T.tobytes(), codec=_CODEC, asbytes=True)
+    """``hashes`` must rise: their differences are small. Numbers repeat, so each is written once,
+    with a place for every pair. Equal bytes of a column are put together."""
+    distinct, places = np.unique(numbers, return_inverse=True)
+    columns = [np.diff(hashes, prepend=np.uint64(0)), np.diff(distinct, prepend=distinct[:0].dtype.type(0)), places.astype(np.uint32)]
+    planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+    return len(distinct).to_bytes(4, "little") + pa.compress(planes, codec=_CODEC, asbytes=True)
 
 
 def unpack(pairs: int, block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    raw = pa.decompress(block, decompressed_size=16 * pairs, codec=_CODEC, asbytes=True)
-    columns = np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-    return np.cumsum(columns[:pairs]), columns[pairs:].view(np.int64)
+    distinct = int.from_bytes(block[:4], "little")
+    planes = pa.decompress(block[4:], decompressed_size=12 * pairs + 8 * distinct, codec=_CODEC, asbytes=True)
+    columns, at = [], 0
+    for size, kind in ((pairs, np.uint64), (distinct, np.int64), (pairs, np.uint32)):
+        width = np.dtype(kind).itemsize
+        part = np.frombuffer(planes, np.uint8, size * width, at).reshape(width, size)
+        columns.append(part.T.copy().view(kind).ravel())
+        at += size * width
+    return np.cumsum(columns[0]), np.cumsum(columns[1])[columns[2]]
 
 
 def blocks(keys: np.ndarray, hashes: np.ndarray, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -46,7 +55,7 @@ def blocks(keys: np.ndarray, hashes: np.ndarray, numbers: np.ndarray) -> Iterato
     keys, hashes, numbers = keys[order], hashes[order], numbers[order]
     edges = np.flatnonzero(np.diff(keys)) + 1
     rows = [
-        (int(keys[i]), j - i, pack(hashes[i:j], numbers[i:j]))
+        (int(keys[i]), j - i, pack(hashes[i:j], numbers[i:j].astype(np.int64)))
         for i, j in zip([0, *edges.tolist()], [*edges.tolist(), len(keys)])
         if j > i
     ]

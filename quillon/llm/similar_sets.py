@@ -6,9 +6,9 @@ similar sets can have differences, so at least one segment is the same in both,
 are its keys in the inverted lists. Where small ends is chosen by the cost of both.
 
 Each list is first compared with its best connected member, which joins most groups of near copies
-at the cost of their size. Only what is still apart is compared set by set, in blocks, by matrix
-products; a pair of blocks returns as few links as connect the same sets. All links are found on
-the whole sets.
+at the cost of their size. Members that this leaves apart are compared in blocks, by matrix products
+of short bit signatures. Signatures never differ in more bits than the sets do in elements, so they
+rule out most pairs and no similar one; the others are confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 
 from quillon.llm import postings, words
 from quillon.llm.arrow import chunks
-from quillon.llm.components import connected_components, local_roots
+from quillon.llm.components import connected_components
 
 #: Sizes up to which subsets may be listed, and the cost of a key in an inverted list against
 #: that of a subset: keys of large sets also bring pairs that turn out different.
 _LARGEST_SMALL, _KEY_COST = 40, 2.0
 #: Each class of large sets reaches to this multiple of its smallest size.
 _CLASS_RATIO = 1.5
-#: Sets and shingles in a block that is compared with others, and shingles compared at a time.
-_BLOCK_SETS, _BLOCK_SHINGLES, _STEP = 512, 1 << 18, 4096
+#: Sets in a block that is compared with others at once, and bits of a signature.
+_BLOCK_SETS, _BITS = 1024, 2048
 
 
 class Similarity:
@@ -108,6 +108,12 @@ def _mark(shingles: np.ndarray) -> int:
     return int(words.mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(_BITS, np.uint8)
+    bits[shingles & np.uint64(_BITS - 1)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _keys(shingles: np.ndarray, similar: Similarity, largest_small: int) -> np.ndarray:
     size, total, keys = len(shingles), shingles.sum(dtype=np.uint64), []
     if size <= largest_small * 100 // similar.percent:
@@ -138,16 +144,18 @@ def _segment_starts(count: int) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
-    """(id, n_shingles, mark) of each row; a text without words has 0 and a null mark."""
+    """(row, n_shingles, mark, signature) of each row; a text without words has 0 and nulls."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, len(s), _mark(s)) for doc, s in _sets([batch], "row", text, size)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 3, ["row", "n_shingles", "mark"])
+            rows = [(doc, len(s), _mark(s), _signature(s)) for doc, s in _sets([batch], "row", text, size)]
+            arrays = [pa.array([r[k] for r in rows], t) for k, t in enumerate([pa.int64()] * 3 + [pa.list_(pa.int64())])]
+            yield pa.RecordBatch.from_arrays(arrays, ["row", "n_shingles", "mark", "signature"])
 
+    kinds = "row long, n_shingles long, mark long, signature array<long>"
     rows = documents.select(F.col(id_column).cast("long").alias("row"), text)
     some = F.regexp_like(text, F.lit(r"[^\x20\x09-\x0D]"))
-    none = rows.where(~F.coalesce(some, F.lit(False))).select("row", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("mark"))
-    return rows.mapInArrow(run, "row long, n_shingles long, mark long").unionByName(none)
+    none = rows.where(~F.coalesce(some, F.lit(False))).select("row", F.lit(0).cast("long").alias("n_shingles"))
+    return rows.mapInArrow(run, kinds).unionByName(none, allowMissingColumns=True)
 
 
 def _shared_keys(documents: DataFrame, similar: Similarity, size: int, largest_small: int, id_column: str, text: str) -> DataFrame:
@@ -208,7 +216,7 @@ def similar_documents(
     """
     similar = Similarity(percent)
     sets = shingle_sets(documents, size, id_column, text).checkpoint()
-    by_mark = sets.where("mark is not null and row is not null").groupBy("mark").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
+    by_mark = sets.where("mark is not null and row is not null").groupBy("mark").agg(F.min("row").alias("row"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature"))
     counts = dict(by_mark.where(F.col("n_shingles") <= 2 * _LARGEST_SMALL).groupBy("n_shingles").count().collect())
     lists = _shared_keys(documents, similar, size, similar.largest_small(counts), id_column, text).checkpoint()
     links = _links(documents, by_mark, lists, similar, size, id_column, text)
@@ -232,59 +240,71 @@ def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFra
     """Links (a, b) between different sets that connect all that are similar."""
     # The more keys a set shares, the nearer it is to the middle of its group.
     weights = lists.groupBy("mark").agg(F.count("*").alias("weight"))
-    weights = weights.join(by_mark, "mark").checkpoint()
-    if weights.isEmpty():
+    known = weights.join(by_mark, "mark").checkpoint()
+    if known.isEmpty():
         return None
-    sets = _whole_sets(documents, weights.select("row"), size, id_column, text).checkpoint()
-    ranked = lists.join(weights, "mark").select("key", "mark", F.struct("weight", "mark").alias("rank"))
+    ranked = lists.join(known.select("mark", "weight"), "mark").select("key", F.struct("weight", "mark").alias("rank"))
     leaders = ranked.groupBy("key").agg(F.max("rank")["mark"].alias("leader"))
     led = lists.join(leaders, "key").where("mark <> leader").select("leader", "mark").distinct().checkpoint()
-    of_leader, of_mark = (sets.select(F.col("mark").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("leader", "mark"))
-    common = F.size(F.array_intersect("of_leader", "of_mark"))
-    similar_sizes = 100 * common >= similar.percent * (F.size("of_leader") + F.size("of_mark") - common)
-    links = led.join(of_mark, "mark").join(of_leader, "leader").where(similar_sizes)
-    links = links.select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
 
-    # Two members of a list are both led by its leader. It has met them; they may still be apart.
+    a, b = (known.select(F.col("mark").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"bits_{x}")) for x in ("leader", "mark"))
+    differing = F.aggregate(F.zip_with("bits_leader", "bits_mark", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    total = F.col("n_leader") + F.col("n_mark")
+    likely = differing <= total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
+    stars = led.join(b, "mark").join(a, "leader").where(likely).select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
+
+    # Two members of a list are both led by its leader. First those that no likely link connects.
+    joined = connected_components(stars).select(F.col("node").alias("mark"), "component").checkpoint()
+    pairs = stars.unionByName(_likely_pairs(led, joined, known, similar)).distinct().checkpoint()
+    marks = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    sets = _whole_sets(documents, known.join(marks, "mark").select("row"), size, id_column, text).checkpoint()
+    links = _confirmed(pairs, sets, similar)
+    # Then those that were connected only by likely links that turned out wrong.
+    if stars.join(links, ["a", "b"], "left_anti").isEmpty():
+        return links
+    groups = led.join(joined, "mark").select(F.xxhash64("leader", "component").alias("leader"), "mark")
     reached = connected_components(links).select(F.col("node").alias("mark"), "component")
-    led = led.join(weights.select("mark", "n_shingles"), "mark").join(reached, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
-    parts = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    apart = led.groupBy("leader").agg(parts.alias("parts"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    block = F.pmod(F.xxhash64("mark"), "parts").alias("block")
-    members = led.join(apart, "leader").select("leader", block, "mark", "component").join(sets, "mark")
-    blocks = members.groupBy("leader", "block").agg(F.collect_list(F.struct("mark", "component", "shingles")).alias("sets")).checkpoint()
-    pairs = blocks.join(blocks.select("leader", F.col("block").alias("other_block"), F.col("sets").alias("other")), "leader").where("block <= other_block")
+    return links.unionByName(_confirmed(_likely_pairs(groups, reached, known, similar).distinct(), sets, similar))
+
+
+def _likely_pairs(led: DataFrame, joined: DataFrame, known: DataFrame, similar: Similarity) -> DataFrame:
+    """Pairs (a, b) with one leader and different components whose signatures allow a link."""
+    led = led.join(joined, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
+    apart = led.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_SETS).alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = led.join(apart.where("low <> high").select("leader", "parts"), "leader").join(known, "mark")
+    of_set = F.struct("mark", "component", "n_shingles", "signature")
+    blocks = members.groupBy("leader", F.pmod(F.xxhash64("mark"), "parts").alias("block")).agg(F.collect_list(of_set).alias("sets")).checkpoint()
+    others = blocks.select("leader", F.col("block").alias("other_block"), F.col("sets").alias("other"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                a, b = _similar_pairs(batch["sets"][row].values, batch["other"][row].values, similar.percent)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in local_roots(a, b)], ["a", "b"])
-
-    return links.unionByName(pairs.select("sets", "other").mapInArrow(compared, "a long, b long").where("a <> b")).checkpoint()
-
-
-def _similar_pairs(a: pa.StructArray, b: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Marks of all similar sets of two blocks that are not in one component yet."""
-    marks, components, shingles = zip(*([x.field(k) for k in range(3)] for x in (a, b)))
-    sizes = [np.diff(x.offsets.to_numpy()) for x in shingles]
-    flat = np.concatenate([x.flatten().to_numpy() for x in shingles])
-    _, at, times = np.unique(flat, return_inverse=True, return_counts=True)
-    several = np.cumsum(times > 1) - 1  # a place for each shingle that occurs more than once
-    row, place = np.repeat(np.arange(len(a) + len(b)), np.concatenate(sizes)), several[at]
-    row, place = row[times[at] > 1], place[times[at] > 1]
-    order = np.argsort(place, kind="stable")
-    row, place = row[order], place[order]
-    common = np.zeros((len(a), len(b)), np.float32)
-    for low in range(0, int(place[-1]) + 1 if len(place) else 0, _STEP):
-        part = slice(*np.searchsorted(place, [low, low + _STEP]))
-        has = np.zeros((len(a) + len(b), min(_STEP, int(place[-1]) + 1 - low)), np.float32)
-        has[row[part], place[part] - low] = 1
-        common += has[: len(a)] @ has[len(a) :].T
-    union = sizes[0][:, None] + sizes[1][None] - common
-    apart = components[0].to_numpy()[:, None] != components[1].to_numpy()[None]
-    i, j = np.nonzero(apart & (100 * common >= percent * union))
-    return marks[0].to_numpy()[i], marks[1].to_numpy()[j]
+                a, b = _compare(batch["sets"][row].values, batch["other"][row].values, similar.percent)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return blocks.join(others, "leader").where("block <= other_block").select("sets", "other").mapInArrow(compared, "a long, b long")
+
+
+def _compare(a: pa.StructArray, b: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the sets of two blocks that are in different components and may be similar."""
+    (marks_a, in_a, n_a, bits_a), (marks_b, in_b, n_b, bits_b) = (
+        [*(x.field(k).to_numpy() for k in range(3)), np.unpackbits(x.field(3).flatten().to_numpy().view(np.uint8)).reshape(len(x), _BITS).astype(np.float32)]
+        for x in (a, b)
+    )
+    differing = bits_a.sum(axis=1)[:, None] + bits_b.sum(axis=1)[None] - 2 * (bits_a @ bits_b.T)
+    total = n_a[:, None] + n_b[None]
+    allowed = total - 2 * -(-percent * total // (100 + percent))
+    sizes = 100 * np.minimum(n_a[:, None], n_b[None]) >= percent * np.maximum(n_a[:, None], n_b[None])
+    i, j = np.nonzero((differing <= allowed) & sizes & (in_a[:, None] != in_b[None]))
+    return marks_a[i], marks_b[j]
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """The pairs that are similar, compared on their whole sets."""
+    a, b = (sets.select(F.col("mark").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - common
+    return pairs.join(b, "b").join(a, "a").where(100 * common >= similar.percent * union).select("a", "b").checkpoint()
 
 
 def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
@@ -296,4 +316,4 @@ def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str
             yield pa.RecordBatch.from_arrays(arrays, ["mark", "shingles"])
 
     wanted = documents.select(F.col(id_column).cast("long").alias("row"), text).join(rows.distinct(), "row")
-    return wanted.mapInArrow(run, "mark long, shingles array<long>").dropDuplicates(["mark"])
+    return wanted.mapInArrow(run, "mark long, shingles array<long>")
