@@ -8,7 +8,8 @@ are its keys in the inverted lists. Where small ends is chosen by the cost of bo
 Each list is first compared with its best connected member, which joins most groups of near copies
 at the cost of their size. Members that this leaves apart are compared in blocks, by matrix products
 of short bit signatures. Signatures never differ in more bits than the sets do in elements, so they
-rule out most pairs and no similar one; the others are confirmed on the whole sets.
+rule out most pairs and no similar one; the others are confirmed on the whole sets. For that, a
+shingle is a hash of 32 bits: about one pair in a million, one shingle short of the threshold, passes.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from quillon.llm.components import connected_components
 _LARGEST_SMALL, _KEY_COST = 40, 2.0
 #: Each class of large sets reaches to this multiple of its smallest size.
 _CLASS_RATIO = 1.5
+#: Bits of a key that count: few enough to pack well, and a chance match only costs a comparison.
+_KEY_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 #: Sets in a block that is compared with others at once, and bits of a signature.
 _BLOCK_SETS, _BITS = 1024, 2048
 
@@ -135,7 +138,7 @@ def _keys(shingles: np.ndarray, similar: Similarity, largest_small: int) -> np.n
             salted = words.mix(sums + np.uint64(size_class)) + np.arange(count, dtype=np.uint64)
             # An empty segment says little; it is a key only where the others could all differ.
             keys.append(words.mix(salted if len(filled) <= most else salted[filled]))
-    return np.concatenate(keys)
+    return np.concatenate(keys) & _KEY_BITS
 
 
 @lru_cache(maxsize=None)
@@ -243,15 +246,18 @@ def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFra
     known = weights.join(by_mark, "mark").checkpoint()
     if known.isEmpty():
         return None
-    ranked = lists.join(known.select("mark", "weight"), "mark").select("key", F.struct("weight", "mark").alias("rank"))
-    leaders = ranked.groupBy("key").agg(F.max("rank")["mark"].alias("leader"))
-    led = lists.join(leaders, "key").where("mark <> leader").select("leader", "mark").distinct().checkpoint()
+    ranked = lists.join(known.select("mark", "weight", "n_shingles"), "mark").select("key", F.struct("weight", "mark", "n_shingles").alias("rank"))
+    leaders = ranked.groupBy("key").agg(F.max("rank").alias("first"))
+    met = ranked.join(leaders, "key").select(F.col("first.mark").alias("leader"), F.col("first.n_shingles").alias("n_leader"), F.col("rank.mark").alias("mark"), F.col("rank.n_shingles").alias("n_mark"))
+    met = met.where("mark <> leader").distinct().checkpoint()
+    led = met.select("leader", "mark")
 
-    a, b = (known.select(F.col("mark").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"bits_{x}")) for x in ("leader", "mark"))
+    a, b = (known.select(F.col("mark").alias(x), F.col("signature").alias(f"bits_{x}")) for x in ("leader", "mark"))
     differing = F.aggregate(F.zip_with("bits_leader", "bits_mark", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
     total = F.col("n_leader") + F.col("n_mark")
     likely = differing <= total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
-    stars = led.join(b, "mark").join(a, "leader").where(likely).select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
+    near = met.where(100 * F.least("n_leader", "n_mark") >= similar.percent * F.greatest("n_leader", "n_mark"))
+    stars = near.join(b, "mark").join(a, "leader").where(likely).select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
 
     # Two members of a list are both led by its leader. First those that no likely link connects.
     joined = connected_components(stars).select(F.col("node").alias("mark"), "component").checkpoint()
@@ -311,9 +317,9 @@ def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str
     """(mark, shingles) of the named rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_mark(s), s.view(np.int64)) for _, s in _sets([batch], "row", text, size)]
-            arrays = [pa.array([m for m, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))]
+            found = [(_mark(s), np.unique((s >> np.uint64(16)).astype(np.uint32)).view(np.int32)) for _, s in _sets([batch], "row", text, size)]
+            arrays = [pa.array([m for m, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(arrays, ["mark", "shingles"])
 
     wanted = documents.select(F.col(id_column).cast("long").alias("row"), text).join(rows.distinct(), "row")
-    return wanted.mapInArrow(run, "mark long, shingles array<long>")
+    return wanted.mapInArrow(run, "mark long, shingles array<int>")
