@@ -10,6 +10,10 @@ at the cost of their size. Members that this leaves apart are compared in blocks
 of short bit signatures. Signatures never differ in more bits than the sets do in elements, so they
 rule out most pairs and no similar one; the others are confirmed on the whole sets. For that, a
 shingle is a hash of 32 bits: about one pair in a million, one shingle short of the threshold, passes.
+
+So that a signature also tells large sets apart, it holds only the part of a large set whose hashes
+have some zero bits: half of it, a quarter and so on. Similar sets differ in a like part of their
+elements there, within six standard deviations (a chance of 1 in 10**9 for sets at the threshold).
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillon.llm import postings, words
@@ -35,8 +39,8 @@ _LARGEST_SMALL, _KEY_COST = 40, 2.0
 _CLASS_RATIO = 1.5
 #: Bits of a key that count: few enough to pack well, and a chance match only costs a comparison.
 _KEY_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
-#: Sets in a block that is compared with others at once, and bits of a signature.
-_BLOCK_SETS, _BITS = 1024, 2048
+#: Sets in a block that is compared with others at once, and bits of half a signature.
+_BLOCK_SETS, _HALF = 1024, 1024
 
 
 class Similarity:
@@ -111,12 +115,40 @@ def _mark(shingles: np.ndarray) -> int:
     return int(words.mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _halvings(sizes: np.ndarray) -> np.ndarray:
+    """How often sets are halved for their signature, until ``_HALF`` elements or fewer are expected."""
+    return np.frexp((np.asarray(sizes) - 1) // _HALF)[1]
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(_BITS, np.uint8)
-    bits[shingles & np.uint64(_BITS - 1)] = 1
+    """The first half has the elements that one more halving would leave. That compares it with
+    the signature of a set halved once more, whose own halves are laid over each other."""
+    halvings, place, rest = int(_halvings(len(shingles))), shingles % np.uint64(_HALF), shingles // np.uint64(_HALF)
+    left = rest % np.uint64(1 << halvings) == 0
+    second = (rest >> np.uint64(halvings)) % np.uint64(2)
+    bits = np.zeros(2 * _HALF, np.uint8)
+    bits[(place + second * np.uint64(_HALF))[left]] = 1
     return np.packbits(bits).view(np.int64)
 
 
+def _likely(a: str, b: str, similar: Similarity) -> Column:
+    """Whether the signatures ``bits_a`` and ``bits_b`` of sets of ``n_a`` and ``n_b`` elements allow a link."""
+    words_of_half = _HALF // 64
+    bits, halvings = {}, {}
+    for x in (a, b):
+        over = F.shiftright(F.col(f"n_{x}") - 1, _HALF.bit_length() - 1)
+        halvings[x] = F.when(over > 0, F.length(F.bin(over))).otherwise(0)
+    for x, y in ((a, b), (b, a)):
+        first, second = (F.slice(f"bits_{x}", 1 + k * words_of_half, words_of_half) for k in range(2))
+        both = F.zip_with(first, second, lambda p, q: p.bitwiseOR(q))
+        bits[x] = F.when(halvings[x] < halvings[y], first).when(halvings[x] > halvings[y], both).otherwise(F.col(f"bits_{x}"))
+    differing = F.aggregate(F.zip_with(bits[a], bits[b], lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, m: n + m)
+    most, total = F.greatest(*halvings.values()), F.col(f"n_{a}") + F.col(f"n_{b}")
+    allowed = total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
+    part = allowed / F.pow(F.lit(2.0), most)
+    return differing <= F.when(most == 0, allowed).otherwise(part + 6 * F.sqrt(part) + 6)
+
+
 def _keys(shingles: np.ndarray, similar: Similarity, largest_small: int) -> np.ndarray:
     size, total, keys = len(shingles), shingles.sum(dtype=np.uint64), []
     if size <= largest_small * 100 // similar.percent:
@@ -253,11 +285,8 @@ def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFra
     led = met.select("leader", "mark")
 
     a, b = (known.select(F.col("mark").alias(x), F.col("signature").alias(f"bits_{x}")) for x in ("leader", "mark"))
-    differing = F.aggregate(F.zip_with("bits_leader", "bits_mark", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
-    total = F.col("n_leader") + F.col("n_mark")
-    likely = differing <= total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
     near = met.where(100 * F.least("n_leader", "n_mark") >= similar.percent * F.greatest("n_leader", "n_mark"))
-    stars = near.join(b, "mark").join(a, "leader").where(likely).select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
+    stars = near.join(b, "mark").join(a, "leader").where(_likely("leader", "mark", similar)).select(F.col("leader").alias("a"), F.col("mark").alias("b")).checkpoint()
 
     # Two members of a list are both led by its leader. First those that no likely link connects.
     joined = connected_components(stars).select(F.col("node").alias("mark"), "component").checkpoint()
@@ -294,15 +323,35 @@ def _likely_pairs(led: DataFrame, joined: DataFrame, known: DataFrame, similar:
 def _compare(a: pa.StructArray, b: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Marks of the sets of two blocks that are in different components and may be similar."""
     (marks_a, in_a, n_a, bits_a), (marks_b, in_b, n_b, bits_b) = (
-        [*(x.field(k).to_numpy() for k in range(3)), np.unpackbits(x.field(3).flatten().to_numpy().view(np.uint8)).reshape(len(x), _BITS).astype(np.float32)]
+        [*(x.field(k).to_numpy() for k in range(3)), np.unpackbits(x.field(3).flatten().to_numpy().view(np.uint8)).reshape(len(x), 2 * _HALF)]
         for x in (a, b)
     )
-    differing = bits_a.sum(axis=1)[:, None] + bits_b.sum(axis=1)[None] - 2 * (bits_a @ bits_b.T)
-    total = n_a[:, None] + n_b[None]
-    allowed = total - 2 * -(-percent * total // (100 + percent))
-    sizes = 100 * np.minimum(n_a[:, None], n_b[None]) >= percent * np.maximum(n_a[:, None], n_b[None])
-    i, j = np.nonzero((differing <= allowed) & sizes & (in_a[:, None] != in_b[None]))
-    return marks_a[i], marks_b[j]
+    halvings_a, halvings_b, found = _halvings(n_a), _halvings(n_b), []
+    for of_a in np.unique(halvings_a):
+        for of_b in range(of_a - 1, of_a + 2):  # similar sets are less than twice as large as each other
+            i, j = np.flatnonzero(halvings_a == of_a), np.flatnonzero(halvings_b == of_b)
+            if not len(j):
+                continue
+            x, y = _at_same_halving(bits_a[i], of_b - of_a), _at_same_halving(bits_b[j], of_a - of_b)
+            differing = x.sum(axis=1)[:, None] + y.sum(axis=1)[None] - 2 * (x @ y.T)
+            total = n_a[i, None] + n_b[None, j]
+            allowed = total - 2 * -(-percent * total // (100 + percent))
+            if max(of_a, of_b):
+                part = allowed / 2.0 ** max(of_a, of_b)
+                allowed = part + 6 * np.sqrt(part) + 6
+            sizes = 100 * np.minimum(n_a[i, None], n_b[None, j]) >= percent * np.maximum(n_a[i, None], n_b[None, j])
+            k, m = np.nonzero((differing <= allowed) & sizes & (in_a[i, None] != in_b[None, j]))
+            found.append((marks_a[i[k]], marks_b[j[m]]))
+    return tuple(np.concatenate([marks_a[:0], *marks]) for marks in zip(*found)) if found else (marks_a[:0], marks_b[:0])
+
+
+def _at_same_halving(bits: np.ndarray, further: int) -> np.ndarray:
+    """Signatures to compare with others that were halved so many times more, or fewer."""
+    if further > 0:
+        bits = bits[:, :_HALF]
+    elif further < 0:
+        bits = bits[:, :_HALF] | bits[:, _HALF:]
+    return bits.astype(np.float32)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:

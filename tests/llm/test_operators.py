@@ -4,6 +4,7 @@ column names and empty tables, and results against plain Python."""
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quillon.llm import (
@@ -29,6 +30,41 @@ def test_similar_documents(spark, docs):
     assert similar_sets.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_of_all_sizes(spark):
+    """Random words, with copies edited about as much as a link allows, against all pairs."""
+    rng, texts = np.random.default_rng(7), []
+    for size in (4, 12, 60, 400, 1020, 2040, 2060, 5000):
+        base = rng.integers(0, 10**6, size)
+        for edits in (0, 1, size // 60, size // 45, size // 40, size // 30, size // 10):
+            copy = base.copy()
+            copy[rng.integers(0, size, edits)] = rng.integers(0, 10**6, edits)
+            texts.append(" ".join(map(str, copy[: size - int(rng.integers(0, 1 + size // 50))])))
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in (t.split() for t in texts)]
+    least = list(range(len(sets)))
+    for _ in sets:
+        for i, x in enumerate(sets):
+            least[i] = min(least[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_documents(df).collect()}
+    assert got == {i: (len(x), least[i]) for i, x in enumerate(sets)}
+    assert 8 < len(set(least)) < len(sets) - 8
+
+
+def test_signatures_allow_every_similar_pair():
+    """Also where the sets are halved unequally often, and with sets that differ only in part."""
+    rng = np.random.default_rng(3)
+    for size in (900, 1020, 1100, 2047, 2300, 4090, 9000):
+        common = rng.integers(0, 2**64, size, np.uint64)
+        more = [np.unique(np.append(common, rng.integers(0, 2**64, n, np.uint64))) for n in (0, size // 9, size // 8 - 1, size // 5)]
+        kinds = ["mark", "component", "n_shingles", "signature"]
+        block = pa.array([dict(zip(kinds, (k, k, len(x), similar_sets._signature(x).tolist()))) for k, x in enumerate(more)],
+                         pa.struct([(k, pa.int64()) for k in kinds[:3]] + [("signature", pa.list_(pa.int64()))]))
+        found = set(zip(*(x.tolist() for x in similar_sets._compare(block, block, 80))))
+        pairs = {(i, j) for i, x in enumerate(more) for j, y in enumerate(more)
+                 if i != j and 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))}
+        assert pairs and pairs <= found
+
+
 def test_remove_repeated(spark, docs):
     clash = docs.selectExpr("*", "'old' as N_Words")
     got = {r.doc_id: r for r in repeated_text.remove_repeated(clash, 13).collect()}
