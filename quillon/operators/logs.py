@@ -74,3 +74,26 @@ def daily_unique_visitors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct addresses per UTC day (HyperLogLog++, relative error ``rsd``); the
     sketches merge across tasks, so no address list is shuffled."""
     return with_utc_time(lines).groupBy("day").agg(F.approx_count_distinct("ip", rsd).alias("visitors"))
+
+
+def requests(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Typed columns of every line beside the line itself. ``request_ts`` is null for a line that
+    does not parse or whose date is not a real time."""
+    v = F.col(value)
+    ip, date, method, path, protocol, status, size, referrer, agent = (
+        F.regexp_extract(v, ACCESS_LOG_PATTERN, group) for group in (1, 4, 5, 6, 7, 8, 9, 10, 11)
+    )
+    ts = F.try_to_timestamp(date, F.lit(LOG_TIME_FORMAT))
+    return lines.select(
+        v,
+        ip.alias("ip"),
+        ts.alias("request_ts"),
+        utc_date(ts).alias("log_date"),
+        method.alias("method"),
+        path.alias("request"),
+        protocol.alias("protocol"),
+        status.try_cast("int").alias("status"),
+        F.when(size.rlike(r"^[0-9]+\z"), size.try_cast("long")).alias("bytes"),
+        F.when(referrer != "-", referrer).alias("referrer"),
+        agent.alias("agent"),
+    )

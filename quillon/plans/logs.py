@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillon import tables
 from quillon.operators import logs
+from quillon.sources import files
 
 _P = logs.ACCESS_LOG_PATTERN.replace("'", "''")
 
@@ -66,3 +67,19 @@ EXACT_DAILY_VISITORS_SQL = _PARSED_SQL + """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT ip) AS visitors
 FROM t WHERE ts IS NOT NULL GROUP BY 1
 """
+
+
+REQUEST_SCHEMA = (
+    "ip string, request_ts timestamp, log_date date, method string, request string, protocol string, "
+    "status int, bytes long, referrer string, agent string"
+)
+
+
+def load_request_table(spark: SparkSession, text_path: str, table_path: str, rejects_path: str) -> DataFrame:
+    """Read log lines from text files and return the request table, written in a folder for each
+    UTC day. Lines without a readable request and time are written unchanged to ``rejects_path``."""
+    parsed = logs.requests(files.read_lines(spark, text_path))
+    files.write_partitioned(parsed.where("request_ts is not null").drop("value"), table_path, "parquet", ["log_date"])
+    parsed.where("request_ts is null").select("value").write.mode("overwrite").parquet(rejects_path)
+    table = spark.read.schema(REQUEST_SCHEMA).parquet(table_path)
+    return table.selectExpr(*(column.split()[0] for column in REQUEST_SCHEMA.split(", ")))

@@ -44,3 +44,15 @@ def test_unique_visitors_within_error(spark, sf001):
     assert got.keys() == want.keys()
     for d, n in want.items():
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_load_request_table(spark, tmp_path):
+    # Log lines made up for the test.
+    good = '1.2.3.4 - - [01/Mar/2024:00:30:00 +0100] "GET /a HTTP/1.1" 200 - "-" "agent'
+    bad = [good.replace("01/Mar", "31/Feb"), "", "no request"]
+    (tmp_path / "lines.txt").write_text("\n".join([good, good.replace(" - \"-\"", ' 17 "http://x/"'), *bad]) + "\n")
+    paths = [str(tmp_path / name) for name in ("lines.txt", "requests", "rejects")]
+    rows = sorted(logs.load_request_table(spark, *paths).collect(), key=lambda r: r.bytes or 0)
+    assert [(str(r.log_date), r.status, r.bytes, r.referrer, r.agent) for r in rows] == [
+        ("2024-02-29", 200, None, None, "agent"), ("2024-02-29", 200, 17, "http://x/", "agent")]
+    assert sorted(r.value for r in spark.read.parquet(paths[2]).collect()) == sorted(bad)
