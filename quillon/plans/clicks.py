@@ -1,12 +1,14 @@
 """Web-shop click-stream reports.
 
 The stream is delivered with repeats and late events; reports count each event once (its first
-delivery) at its event time, which comes from epoch-seconds text. Ingestion is a restartable
-Structured Streaming job; the windowed reports are the final result of reading the whole stream.
+delivery) at its event time, which comes from epoch-seconds text. Ingestion, windows, sessions and
+de-duplication are restartable Structured Streaming jobs, run here until the stream is used up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,23 @@ def click_epoch_times(spark: SparkSession, root: str) -> DataFrame:
     return clicks.epoch_times(load_clicks(spark, root))
 
 
+def _run_stream(spark: SparkSession, root: str, label: str, summary: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Read the delivered table as a stream until it is used up; returns the folder of its tables."""
+    out = workspace.new_folder(spark, label)
+    stream = live.read_stream(spark, tables.table_path(root, "click_stream"))
+    timed = summary and (lambda added: summary(clicks.with_event_time(added).where("event_ts is not null")))
+    live.start_event_reports(stream, out, f"{out}/checkpoint", timed).awaitTermination()
+    return out
+
+
+def _summed(spark: SparkSession, folder: str, keys: list[str], counts: list[str]) -> DataFrame:
+    """The counts of all micro-batches."""
+    return live.read_ingested(spark, f"{folder}/summary").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def click_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    first = clicks.first_deliveries(load_clicks(spark, root))
-    return first.select(*clicks.RAW_COLUMNS)
+    """The stream with each event once, as delivered first."""
+    return live.read_ingested(spark, f"{_run_stream(spark, root, 'click-dedup')}/events")
 
 
 def click_payload_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -42,19 +58,28 @@ def click_payload_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.hourly_counts(_events(spark, root))
+    """Events of the stream per hour and type."""
+    out = _run_stream(spark, root, "click-hours", clicks.hourly_counts)
+    return _summed(spark, out, ["window_start", "window_end", "event_type"], ["events"])
 
 
 def click_low_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.low_rate_alerts(_events(spark, root))
+    """Hours of the stream, starting every five minutes, with fewer than 4000 events a second."""
+    out = _run_stream(spark, root, "click-rates", clicks.sliding_counts)
+    return clicks.low_rate_alerts(_summed(spark, out, ["window_start", "window_end"], ["events"]))
 
 
 def click_ordered_hour(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.ordered_in_hour(_events(spark, root))
+    """The events of each user and hour of the stream in the order they happened."""
+    out = _run_stream(spark, root, "click-order")
+    events = clicks.with_event_time(live.read_ingested(spark, f"{out}/events"))
+    return clicks.ordered_in_hour(events.where("event_ts is not null"))
 
 
 def click_late_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.late_window_counts(_events(spark, root))
+    """Events of the stream per hour and type, those over two hours late apart from the rest."""
+    out = _run_stream(spark, root, "click-late", clicks.late_window_counts)
+    return _summed(spark, out, ["window_start", "event_type"], ["on_time", "late"])
 
 
 def click_type_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +87,15 @@ def click_type_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.sessions(_events(spark, root))
+    """Sessions of each user in the stream, which end after an hour without events."""
+    out = _run_stream(spark, root, "click-sessions", clicks.session_pieces)
+    return clicks.sessions(live.read_ingested(spark, f"{out}/summary"))
 
 
 def basket_abandonment(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.abandoned_baskets(_events(spark, root))
+    """Sessions of the stream with over 30 added to the basket and nothing bought."""
+    out = _run_stream(spark, root, "click-baskets", clicks.session_pieces)
+    return clicks.abandoned_baskets(live.read_ingested(spark, f"{out}/summary"))
 
 
 def click_repeat_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Click-stream transforms: event time from epoch text, first delivery per event, hourly and
 sliding windows, sessions, basket abandonment, ordered events per hour, payload parsing.
 
-The batch transforms here give the final result of reading the whole stream; the streaming
-forms (``streaming_*``) build the same computation on a streaming frame with a watermark.
+The transforms take any set of events. Counts and session pieces of several sets, such as the
+micro-batches of a stream, add up to those of all events.
 
 Every aggregate here is partial (combined in each task before its shuffle), and no per-user
 window runs over all of one user's rows: sessions and previous-row lookups are cut into time
@@ -135,12 +135,10 @@ def sliding_counts(events: DataFrame, size_minutes: int = 60, slide_minutes: int
     )
 
 
-def low_rate_alerts(events: DataFrame, floor_per_second: float = 4000.0, size_minutes: int = 60,
-                    slide_minutes: int = 5) -> DataFrame:
-    """Sliding windows with their event rate per second and whether it is under the floor."""
-    counts = sliding_counts(events, size_minutes, slide_minutes)
-    rate = F.col("events") / F.lit(float(size_minutes * 60))
-    return counts.withColumn("rate", rate).withColumn("alert", F.col("rate") < F.lit(floor_per_second))
+def low_rate_alerts(counts: DataFrame, floor_per_second: float = 4000.0) -> DataFrame:
+    """Counted windows with their event rate per second and whether it is under the floor."""
+    seconds = (F.unix_micros("window_end") - F.unix_micros("window_start")) / 1_000_000
+    return counts.withColumn("rate", F.col("events") / seconds).withColumn("alert", F.col("rate") < floor_per_second)
 
 
 def ordered_in_hour(events: DataFrame) -> DataFrame:
@@ -221,38 +219,54 @@ def session_ids(events: DataFrame, key: str, ts: str, gap_minutes: int = 60, tie
     )
 
 
-def sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+def session_pieces(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Per-user sessions among ``events``, with what the session reports need: first and last event
+    time, events, value added to the basket, and purchases."""
+    added = F.when(F.col("event_type") == "add_to_basket", F.trim(F.col("value")).try_cast("double"))
+    return session_ids(events, "user_id", "event_ts", gap_minutes).groupBy("user_id", "session_no").agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(added).alias("basket_value"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    ).drop("session_no")
+
+
+def joined_pieces(pieces: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """The sessions of all events, from the pieces found in parts of them: pieces of a user that
+    overlap or lie at most the gap apart are one session. The window sees one row per piece, not per
+    event, so a busy user has at most a few dozen rows per day and part."""
+    by_user = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("first_ts") - F.unix_micros(reached) > gap_minutes * MICROS_PER_MINUTE
+    opens = pieces.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("long"))
+    return (
+        opens.withColumn("session_no", F.sum("opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "session_no")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+             *[F.sum(c).alias(c) for c in ("events", "basket_value", "purchases")])
+        .drop("session_no")
+    )
+
+
+def _session_end(gap_minutes: int) -> Column:
+    return (F.col("last_ts") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end")
+
+
+def sessions(pieces: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Per-user sessions: first event time, last event time plus the gap, events, and seconds
     from first to last event."""
-    numbered = session_ids(events, "user_id", "event_ts", gap_minutes)
-    s = numbered.groupBy("user_id", "session_no").agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("__last"), F.count(F.lit(1)).alias("events")
-    )
-    return s.select(
-        "user_id",
-        "session_start",
-        (F.col("__last") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
-        "events",
-        ((F.unix_micros("__last") - F.unix_micros("session_start")) / 1_000_000).cast("long").alias("duration_s"),
+    seconds = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / 1_000_000
+    return joined_pieces(pieces, gap_minutes).select(
+        "user_id", F.col("first_ts").alias("session_start"), _session_end(gap_minutes), "events",
+        seconds.cast("long").alias("duration_s"),
     )
 
 
-def abandoned_baskets(events: DataFrame, gap_minutes: int = 60, min_value: float = 30.0) -> DataFrame:
+def abandoned_baskets(pieces: DataFrame, gap_minutes: int = 60, min_value: float = 30.0) -> DataFrame:
     """Sessions where more than ``min_value`` was added to the basket and nothing was bought."""
-    numbered = session_ids(events, "user_id", "event_ts", gap_minutes)
-    added = F.when(F.col("event_type") == "add_to_basket", F.trim(F.col("value")).try_cast("double"))
-    s = numbered.groupBy("user_id", "session_no").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("__last"),
-        F.sum(added).alias("basket_value"),
-        F.count_if(F.col("event_type") == "purchase").alias("__bought"),
-    )
-    return s.filter((F.col("basket_value") > min_value) & (F.col("__bought") == 0)).select(
-        "user_id",
-        "session_start",
-        (F.col("__last") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
-        "basket_value",
-    )
+    left = joined_pieces(pieces, gap_minutes).where((F.col("basket_value") > min_value) & (F.col("purchases") == 0))
+    return left.select("user_id", F.col("first_ts").alias("session_start"), _session_end(gap_minutes), "basket_value")
 
 
 def repeat_flags(rows: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:

@@ -2,6 +2,8 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quillon.plans import clicks
@@ -36,7 +38,15 @@ def test_click_reports_match_sql(spark, sf001, name, sql):
     assert_same(getattr(clicks, name)(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,sql", [("click_sessions", clicks.SESSIONS_SQL), ("click_ingest", clicks.INGESTED_ROWS_SQL)])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("click_sessions", clicks.SESSIONS_SQL),
+        ("click_ingest", clicks.INGESTED_ROWS_SQL),
+        ("click_stream_dedup", clicks.FIRST_DELIVERIES_SQL),
+        ("click_late_window_counts", clicks.LATE_HOUR_COUNTS_SQL),
+    ],
+)
 def test_click_reports_on_odd_rows(spark, data_root, name, sql):
     odd = os.path.join(data_root, "odd")
     if not os.path.exists(os.path.join(odd, "click_stream.parquet")):
@@ -64,9 +74,10 @@ def test_sessions_split_on_gaps_across_hour_buckets(spark):
         ("u2", t0 + 70, "f", "purchase", None),
     ]
     events = _events(spark, rows)
-    got = sorted((r.user_id, r.events, r.duration_s) for r in ops.sessions(events).collect())
+    pieces = ops.session_pieces(events)
+    got = sorted((r.user_id, r.events, r.duration_s) for r in ops.sessions(pieces).collect())
     assert got == [("u1", 1, 0), ("u1", 1, 0), ("u1", 2, 3600), ("u2", 2, 20)]
-    abandoned = [(r.user_id, r.basket_value) for r in ops.abandoned_baskets(events).collect()]
+    abandoned = [(r.user_id, r.basket_value) for r in ops.abandoned_baskets(pieces).collect()]
     assert abandoned == [("u1", 40.0)]
 
 
@@ -99,6 +110,38 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     assert rejects + len(got) == raw.count()
 
 
+def test_reports_over_a_stream_that_stops_and_goes_on(spark, sf0001, tmp_path):
+    """Deliveries come in four files, in order; the last two after a restart. Repeats and late events
+    cross the files, and sessions do too. The third file's batch is interrupted and runs again."""
+    raw = clicks.load_clicks(spark, sf0001).withColumn("part", F.ntile(4).over(Window.orderBy("received_at"))).persist()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    interrupted = []
+
+    def pieces(added):
+        timed = ops.with_event_time(added).where("event_ts is not null")
+        if len(interrupted) == 2:
+            interrupted.append("now")
+            raise OSError("made-up failure between the two tables of a batch")
+        interrupted.append("no")
+        return ops.session_pieces(timed)
+
+    def run():
+        stream = spark.readStream.schema(live.CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        live.start_event_reports(stream, out, f"{tmp_path}/checkpoint", pieces).awaitTermination()
+
+    for part in (1, 2, 3, 4):
+        raw.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{src}/file{part}")
+        if part == 2:
+            run()
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert spark.read.parquet(f"{out}/summary").select(live.BATCH_COLUMN).distinct().count() == 4
+    events = live.read_ingested(spark, f"{out}/events")
+    assert_same(events, duck(sf0001), clicks.FIRST_DELIVERIES_SQL)
+    assert_same(ops.sessions(live.read_ingested(spark, f"{out}/summary")), duck(sf0001), clicks.SESSIONS_SQL)
+
+
 def test_streaming_hourly_counts_match_batch(spark, sf001):
     stream = live.read_stream(spark, f"{sf001}/click_stream.parquet")
     q = (
