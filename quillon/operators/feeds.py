@@ -21,6 +21,9 @@ MONTH_FILE_PATTERN = r"^([A-Za-z0-9]+)_([0-9]{6})(?![0-9])"
 # A delivery file: data (no TAG part) or TAG, any case; groups are prefix, month, TAG part, suffix.
 DELIVERY_PATTERN = r"(?i)^([a-z0-9]+)_([0-9]{6})_(tag_)?([0-9]+)\.txt$"
 
+# A line of a job log that names the file the job looks for; the group is the name without its folder.
+LOOKED_FOR_PATTERN = r"(?m)^Retail file name (?:.*/)?([^/\n]*)$"
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -99,6 +102,28 @@ def completeness(files: DataFrame) -> DataFrame:
     )
 
 
+def month_summary(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per prefix and month: deliveries expected (a file is at the source, or a job looked for the
+    TAG file), and how many of them are complete at the source, landed, and landed unchanged."""
+    status = F.col("status")
+    at_source = delivery_files(reconcile(files).filter(status != "unexpected"))
+    looked_for = delivery_files(runs.select(F.explode(F.regexp_extract_all("log_text", F.lit(LOOKED_FOR_PATTERN), F.lit(1))).alias("name")))
+    parts = at_source.unionByName(looked_for.filter("is_tag"), allowMissingColumns=True)
+
+    def both(reached: Column) -> Column:
+        there = F.coalesce(reached, F.lit(False))
+        return F.bool_or(there & F.col("is_tag")) & F.bool_or(there & ~F.col("is_tag"))
+
+    deliveries = parts.groupBy("prefix", "month", "suffix").agg(
+        both(status.isNotNull()).alias("complete"),
+        both(status.isin("match", "mismatch")).alias("landed"),
+        both(status == "match").alias("loaded"),
+    )
+    return deliveries.groupBy("prefix", "month").agg(
+        F.count(F.lit(1)).alias("expected"), *[F.count_if(c).alias(c) for c in ("complete", "landed", "loaded")]
+    )
+
+
 def reconcile(files: DataFrame) -> DataFrame:
     """Pair files by exact name across the two sides: ``match`` (equal content), ``mismatch``,
     ``missing`` (source only) or ``unexpected`` (landed only). Digests are taken before the

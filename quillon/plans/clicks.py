@@ -108,7 +108,21 @@ def click_payload_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_lines(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.purchase_lines(load_clicks(spark, root))
+    return clicks.purchase_lines(clicks.purchases(load_clicks(spark, root)))
+
+
+def purchase_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Split the nested purchases into tables of customers, orders and order lines, so that reports
+    need no joins of the stream with itself. Returns the customers."""
+    out = workspace.new_folder(spark, "purchases")
+    bought = clicks.purchases(load_clicks(spark, root)).persist()
+    try:
+        clicks.purchase_orders(bought).write.parquet(f"{out}/orders")
+        clicks.purchase_lines(bought).write.parquet(f"{out}/lines")
+        clicks.purchase_customers(bought).write.parquet(f"{out}/customers")
+    finally:
+        bought.unpersist()
+    return spark.read.parquet(f"{out}/customers")
 
 
 def purchases_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +285,7 @@ FROM (SELECT *, coalesce(json_valid(payload), false) AS ok FROM click_stream)
 
 _PURCHASES = _FIRST_EVENTS + """
 , p AS (
-  SELECT event_id, payload FROM ev WHERE event_type = 'purchase' AND coalesce(json_valid(payload), false)
+  SELECT event_id, received_at, payload FROM ev WHERE event_type = 'purchase' AND coalesce(json_valid(payload), false)
 )
 """
 
@@ -284,6 +298,22 @@ SELECT event_id, TRY_CAST(json_extract(payload, '$.order_id') AS BIGINT) AS orde
 FROM p, range(CAST(coalesce(json_array_length(payload, '$.lines'), 0) AS BIGINT)) r(i)
 """
 
+CUSTOMERS_OF_PURCHASES_SQL = _PURCHASES + """
+, l AS (
+  SELECT event_id, sum(TRY_CAST(json_extract(payload, '$.lines[' || i || '].qty') AS INTEGER)
+                       * TRY_CAST(json_extract(payload, '$.lines[' || i || '].price') AS DOUBLE)) AS spent
+  FROM p, range(CAST(coalesce(json_array_length(payload, '$.lines'), 0) AS BIGINT)) r(i) GROUP BY event_id),
+c AS (
+  SELECT p.event_id, received_at, json_extract_string(payload, '$.customer.id') AS customer_id,
+         json_extract_string(payload, '$.customer.city') AS city, json_extract_string(payload, '$.customer.country') AS country,
+         TRY_CAST(json_extract(payload, '$.order_id') AS BIGINT) AS order_id, spent
+  FROM p LEFT JOIN l ON p.event_id = l.event_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY received_at DESC, event_id DESC) AS back FROM c WHERE customer_id IS NOT NULL)
+SELECT customer_id, max(city) FILTER (WHERE back = 1) AS city, max(country) FILTER (WHERE back = 1) AS country,
+       count(DISTINCT order_id) AS orders, coalesce(sum(spent), 0) AS spent
+FROM r GROUP BY customer_id
+"""
+
 PURCHASES_IN_CITY_SQL = _PURCHASES + """
 SELECT event_id, TRY_CAST(json_extract(payload, '$.order_id') AS BIGINT) AS order_id,
        json_extract_string(payload, '$.customer.id') AS customer_id

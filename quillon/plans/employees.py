@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quillon import tables, workspace
 from quillon.functions.dates import parse_short_date
-from quillon.operators import hierarchy, integrity, merge
+from quillon.operators import hierarchy, integrity, merge, ordered
 from quillon.sources import catalog
 
 PERSON_COLUMNS = ["first_name", "last_name", "email", "phone", "hire_date", "manager_id", "job_title"]
@@ -137,6 +137,16 @@ SELECT coalesce(w.employee_id, b.employee_id) AS employee_id,
 FROM employees b FULL OUTER JOIN w ON b.employee_id = w.employee_id
 """
 
+EMPLOYEE_VERSIONS_SQL = f"""
+WITH v AS (
+  SELECT employee_id, NULL::TIMESTAMPTZ AS valid_from, {", ".join(PERSON_COLUMNS)} FROM employees
+  UNION ALL
+  SELECT employee_id, changed_at, {", ".join(PERSON_COLUMNS)} FROM employee_changes WHERE employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY employee_id, changed_at ORDER BY change_id DESC) = 1
+), w AS (SELECT *, lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM v)
+SELECT employee_id, valid_from, valid_to, valid_to IS NULL AS is_current, {", ".join(PERSON_COLUMNS)} FROM w
+"""
+
 
 def _employees(spark: SparkSession, root: str) -> DataFrame:
     return tables.load(spark, root, "employees")
@@ -229,6 +239,23 @@ def employee_latest_change(spark: SparkSession, root: str) -> DataFrame:
     return winning_changes(_changes(spark, root)).select("employee_id", "change_id", "changed_at")
 
 
+def version_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each employee with the time it was valid: the row of the base table, from
+    ever, then one version per time of change (the change with the largest id)."""
+    known = changes.filter(F.col("employee_id").isNotNull())
+    later = merge.latest(known, ["employee_id", "changed_at"], [F.col("change_id")], PERSON_COLUMNS)
+    later = ordered.next_value(later, "employee_id", ["changed_at"], "changed_at", "valid_to")
+    first_change = known.groupBy("employee_id").agg(F.min("changed_at").alias("valid_to"))
+    first = base.join(first_change, "employee_id", "left").withColumn("changed_at", F.lit(None).cast("timestamp"))
+    return first.unionByName(later).select(
+        "employee_id", F.col("changed_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *PERSON_COLUMNS
+    )
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    return version_history(_employees(spark, root), _changes(spark, root))
+
+
 def employee_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change batch into the employee table, written as a new table; the base table
     is only read."""

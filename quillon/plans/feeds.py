@@ -117,6 +117,29 @@ FROM job_runs
 """
 
 
+MONTH_SUMMARY_SQL = f"""
+WITH looked AS (SELECT unnest(string_split(log_text, chr(10))) AS line FROM job_runs),
+st AS ({_PAIRED_STATUS_SQL}),
+named AS (
+  SELECT name, status FROM st WHERE status <> 'unexpected'
+  UNION ALL
+  SELECT string_split(substr(line, 18), '/')[-1], 'looked for' FROM looked WHERE starts_with(line, 'Retail file name ')),
+d AS (
+  SELECT upper(regexp_extract(name, {_DELIVERY_SQL}, 1)) AS prefix, regexp_extract(name, {_DELIVERY_SQL}, 2) AS month,
+         CAST(regexp_extract(name, {_DELIVERY_SQL}, 4) AS INTEGER) AS suffix, regexp_extract(name, {_DELIVERY_SQL}, 3) <> '' AS is_tag, status
+  FROM named WHERE regexp_matches(name, {_DELIVERY_SQL})),
+g AS (
+  SELECT prefix, month, suffix,
+         count(DISTINCT is_tag) FILTER (WHERE status <> 'looked for') = 2 AS complete,
+         count(DISTINCT is_tag) FILTER (WHERE status IN ('match', 'mismatch')) = 2 AS landed,
+         count(DISTINCT is_tag) FILTER (WHERE status = 'match') = 2 AS loaded
+  FROM d WHERE is_tag OR status <> 'looked for' GROUP BY prefix, month, suffix)
+SELECT prefix, month, count(*) AS expected, count(*) FILTER (WHERE complete) AS complete,
+       count(*) FILTER (WHERE landed) AS landed, count(*) FILTER (WHERE loaded) AS loaded
+FROM g GROUP BY prefix, month
+"""
+
+
 def load_files(spark: SparkSession, root: str) -> DataFrame:
     return tables.load(spark, root, "feed_files")
 
@@ -318,3 +341,7 @@ def monthly_feed_transfer(spark: SparkSession, root: str) -> DataFrame:
     """The monthly transfer for every month the job runs report on, in a new run folder."""
     run_dir = workspace.new_folder(spark, "monthly-transfer")
     return MonthlyTransfer(spark, load_files(spark, root), load_runs(spark, root), run_dir).run()
+
+
+def feed_month_summary(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.month_summary(load_files(spark, root), load_runs(spark, root))

@@ -36,6 +36,17 @@ FROM orders o LEFT JOIN nested n ON o.o_orderkey = n.l_orderkey
 """
 
 
+REVENUE_BY_NATION_AND_YEAR_SQL = """
+SELECT n.n_name AS nation, CAST(year(o.o_orderdate) AS INTEGER) AS order_year, sum(l.l_extendedprice * (1 - l.l_discount)) AS revenue
+FROM lineitem l
+LEFT JOIN orders o ON l.l_orderkey = o.o_orderkey
+LEFT JOIN customer c ON o.o_custkey = c.c_custkey
+LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
+WHERE l.l_extendedprice IS NOT NULL AND l.l_discount IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def order_dimensions(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """One row per order with its customer, nation and region columns. Nation and region are
     joined to the customers first, so the orders meet a single customer-level table; nothing
@@ -75,10 +86,26 @@ def nest_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_nation(lines: DataFrame, dims: DataFrame) -> DataFrame:
+    """Discounted revenue per customer nation and order year; lines whose order, customer or nation
+    is unknown count under null. Lines are summed per order before they meet the orders, in the
+    same partitioning."""
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    per_order = lines.where(revenue.isNotNull()).groupBy("l_orderkey").agg(F.sum(revenue).alias("revenue"))
+    dated = denormalize_lines(per_order, dims)
+    return dated.groupBy(F.col("n_name").alias("nation"), F.year("o_orderdate").alias("order_year")).agg(F.sum("revenue").alias("revenue"))
+
+
+def _stored_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return order_dimensions(*[tables.load(spark, root, name) for name in ("orders", "customer", "nation", "region")])
+
+
 def order_lines_flat(spark: SparkSession, root: str) -> DataFrame:
-    t = {n: tables.load(spark, root, n) for n in ("lineitem", "orders", "customer", "nation", "region")}
-    dims = order_dimensions(t["orders"], t["customer"], t["nation"], t["region"])
-    return denormalize_lines(t["lineitem"], dims)
+    return denormalize_lines(tables.load(spark, root, "lineitem"), _stored_dimensions(spark, root))
+
+
+def order_revenue_by_nation(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_by_nation(tables.load(spark, root, "lineitem"), _stored_dimensions(spark, root))
 
 
 def orders_nested_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon import tables, workspace
@@ -45,6 +45,17 @@ SELECT p.item_code, p.location, b.as_of AS balance_as_of,
 FROM pairs p LEFT JOIN b ON p.item_code = b.item_code AND p.location = b.location
 """
 
+BALANCE_ON_15_MARCH_SQL = _DISTINCT_MOVES_SQL + """,
+kept AS (SELECT item_code, location, kind, as_of, qty FROM n WHERE kind = 'balance' AND as_of <= TIMESTAMPTZ '2024-03-15 00:00:00+00'
+         UNION ALL
+         SELECT item_code, location, 'move', as_of, qty FROM mv WHERE as_of <= TIMESTAMPTZ '2024-03-15 00:00:00+00'),
+b AS (SELECT item_code, location, max(as_of) AS at, arg_max(qty, (as_of, qty)) AS qty FROM kept WHERE kind = 'balance' GROUP BY ALL)
+SELECT k.item_code, k.location, any_value(b.at) AS balance_as_of,
+       CAST(coalesce(any_value(b.qty), 0) + coalesce(sum(k.qty) FILTER (WHERE k.kind = 'move' AND (b.at IS NULL OR k.as_of > b.at)), 0) AS BIGINT) AS qty
+FROM kept k LEFT JOIN b ON k.item_code IS NOT DISTINCT FROM b.item_code AND k.location IS NOT DISTINCT FROM b.location
+GROUP BY k.item_code, k.location
+"""
+
 NESTED_MOVES_SQL = _DISTINCT_MOVES_SQL + """
 SELECT item_code, location, list(row(move_ref, as_of, qty) ORDER BY as_of, move_ref NULLS FIRST, qty) AS moves
 FROM mv GROUP BY item_code, location
@@ -85,14 +96,17 @@ def distinct_moves(ledger: DataFrame) -> DataFrame:
     return kept.unionByName(no_ref)
 
 
-def current_balance(ledger: DataFrame) -> DataFrame:
+def current_balance(ledger: DataFrame, instant: Column | None = None) -> DataFrame:
     """Per pair: the latest stored balance (by ``as_of``, ties to the largest quantity) plus every
     movement dated after it, however late it was recorded; pairs without a balance start from
     zero. Both sides are aggregated before they meet, so the join pairs one balance row with the
-    per-movement rows, and the final sum is a partial (map-side) aggregate."""
-    balances = normalised(ledger).filter(F.col("kind") == "balance")
+    per-movement rows, and the final sum is a partial (map-side) aggregate.
+
+    With ``instant``, the balance at that time: rows dated later do not count."""
+    in_time = F.lit(True) if instant is None else F.coalesce(F.col("as_of") <= instant, F.lit(True))
+    balances = normalised(ledger).filter(F.col("kind") == "balance").filter(in_time)
     latest = balances.groupBy(*PAIR).agg(F.max(F.struct("as_of", "qty")).alias("b"))
-    moves = distinct_moves(ledger)
+    moves = distinct_moves(ledger).filter(in_time)
     item, place = (F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in PAIR)
     dated = latest.select(*[F.col(c).alias(f"of_{c}") for c in PAIR], "b")
     after = (
@@ -132,6 +146,12 @@ def stock_current_balance(spark: SparkSession, root: str) -> DataFrame:
     return current_balance(load_ledger(spark, root))
 
 
+def stock_balance_as_of(spark: SparkSession, root: str, instant: str = "2024-03-15 00:00:00+00:00") -> DataFrame:
+    """Stock per item and warehouse at ``instant``."""
+    at = F.lit(instant).cast("timestamp")
+    return current_balance(load_ledger(spark, root), at).withColumnRenamed("current_qty", "qty")
+
+
 def stock_moves_nested(spark: SparkSession, root: str) -> DataFrame:
     return nested_moves(load_ledger(spark, root))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -332,3 +332,23 @@ def counts_by_type(txns: DataFrame) -> DataFrame:
 def orc_counts_by_type(spark: SparkSession, path: str) -> DataFrame:
     """Rows and total amount per type from transactions kept as ORC files."""
     return counts_by_type(spark.read.orc(path))
+
+
+def predicted_locations(txns: DataFrame, held_out: Column) -> DataFrame:
+    """The place each transaction most likely has: where its user mostly is, or where most
+    transactions are for users without a known place. Learned from the rows that are not
+    ``held_out``. Places are counted per user in each task first, and the counts are small."""
+    txns = txns.withColumn("held_out", held_out)
+    seen = txns.filter(~F.col("held_out") & F.col("location").isNotNull())
+    counts = seen.groupBy("user_id", "location").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("user_id").agg(F.max_by("location", F.struct("n", "location")).alias("usual"))
+    overall = seen.groupBy("location").agg(F.count(F.lit(1)).alias("n")).agg(F.max_by("location", F.struct("n", "location")))
+    return txns.join(usual, "user_id", "left").select(
+        "txn_id", "held_out", F.coalesce("usual", overall.scalar()).alias("predicted_location")
+    )
+
+
+def txn_location_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The likely place of every transaction, learned without a tenth of them."""
+    txns = tables.load(spark, root, "bank_txns")
+    return predicted_locations(txns, F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)

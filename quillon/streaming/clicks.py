@@ -323,13 +323,31 @@ def purchases(raw: DataFrame) -> DataFrame:
     """Purchase events, each once, with a valid JSON payload parsed."""
     first = first_deliveries(raw.select(*RAW_COLUMNS))
     return first.filter((F.lower(F.col("event_type")) == "purchase") & is_json(F.col("payload"))).select(
-        "event_id", parsed_payload(F.col("payload")).alias("p")
+        "event_id", "received_at", parsed_payload(F.col("payload")).alias("p")
     )
 
 
-def purchase_lines(raw: DataFrame) -> DataFrame:
-    """One row per line item of each purchase, with its 1-based position."""
-    return purchases(raw).select(
+def purchase_customers(bought: DataFrame) -> DataFrame:
+    """One row per customer of ``purchases``: the address of the latest one, orders, and money spent.
+    Line items without a quantity or a price add nothing."""
+    spent = F.aggregate(
+        F.coalesce("p.lines", F.array()), F.lit(0.0), lambda total, line: total + F.coalesce(line["qty"] * line["price"], F.lit(0.0))
+    )
+    latest = F.max_by(F.struct("p.customer.city", "p.customer.country"), F.struct("received_at", "event_id"))
+    known = bought.where("p.customer.id is not null").groupBy(F.col("p.customer.id").alias("customer_id"))
+    return known.agg(latest.alias("address"), F.count_distinct("p.order_id").alias("orders"), F.sum(spent).alias("spent")).select(
+        "customer_id", "address.city", "address.country", "orders", "spent"
+    )
+
+
+def purchase_orders(bought: DataFrame) -> DataFrame:
+    """One row per purchase with its order and customer."""
+    return bought.select("event_id", F.col("p.order_id").alias("order_id"), F.col("p.customer.id").alias("customer_id"))
+
+
+def purchase_lines(bought: DataFrame) -> DataFrame:
+    """One row per line item of each of ``purchases``, with its 1-based position."""
+    return bought.select(
         "event_id", F.col("p.order_id").alias("order_id"), F.col("p.customer.id").alias("customer_id"),
         F.posexplode(F.col("p.lines")).alias("__pos", "__line"),
     ).select(
@@ -340,9 +358,7 @@ def purchase_lines(raw: DataFrame) -> DataFrame:
 
 def purchases_in_city(raw: DataFrame, city: str) -> DataFrame:
     """Purchases whose customer city equals ``city`` exactly."""
-    return purchases(raw).filter(F.col("p.customer.city") == F.lit(city)).select(
-        "event_id", F.col("p.order_id").alias("order_id"), F.col("p.customer.id").alias("customer_id")
-    )
+    return purchase_orders(purchases(raw).filter(F.col("p.customer.city") == F.lit(city)))
 
 
 def ingest_rows(raw: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
         ("click_repeat_flags", clicks.REPEAT_FLAGS_SQL),
         ("click_payload_fields", clicks.PAYLOAD_FIELDS_SQL),
         ("purchase_lines", clicks.PURCHASE_LINES_SQL),
+        ("purchase_tables_load", clicks.CUSTOMERS_OF_PURCHASES_SQL),
         ("purchases_by_city", clicks.PURCHASES_IN_CITY_SQL),
         ("click_ingest", clicks.INGESTED_ROWS_SQL),
         ("click_day_reload", clicks.ROWS_PER_DAY_SQL),
@@ -43,6 +44,7 @@ def test_click_reports_match_sql(spark, sf001, name, sql):
     [
         ("click_sessions", clicks.SESSIONS_SQL),
         ("click_ingest", clicks.INGESTED_ROWS_SQL),
+        ("purchase_tables_load", clicks.CUSTOMERS_OF_PURCHASES_SQL),
         ("click_stream_dedup", clicks.FIRST_DELIVERIES_SQL),
         ("click_late_window_counts", clicks.LATE_HOUR_COUNTS_SQL),
     ],

@@ -23,6 +23,7 @@ from tests.oracle import assert_same, duck
         ("employee_id_assign", emp.ID_ASSIGN_SQL),
         ("employee_latest_change", emp.LATEST_CHANGE_SQL),
         ("employee_upsert", emp.UPSERT_SQL),
+        ("employee_history", emp.EMPLOYEE_VERSIONS_SQL),
         ("employees_load", emp.LOADED_EMPLOYEES_SQL),
     ],
 )
@@ -30,6 +31,12 @@ def test_employee_jobs_match_sql(spark, sf001, name, sql):
     assert_same(getattr(emp, name)(spark, sf001), duck(sf001), sql)
 
 
+def test_current_versions_are_the_merged_table(spark, sf001):
+    current = emp.employee_history(spark, sf001).where("is_current").select(*emp.EMPLOYEE_COLUMNS)
+    merged = emp.employee_upsert(spark, sf001)
+    assert current.exceptAll(merged).count() == merged.exceptAll(current).count() == 0
+
+
 def test_short_dates(spark):
     cases = [("17-JUN-16", dt.date(2016, 6, 17)), ("17-jun-77", dt.date(1977, 6, 17)), ("31-FEB-16", None),
              ("2016-06-17", None), ("7-JUN-16", None), (None, None), ("01-Jan-49", dt.date(2049, 1, 1)),

@@ -19,6 +19,7 @@ CASES = [
     ("feed_load_once", feeds.LOADED_LEDGER_SQL),
     ("job_log_redaction", feeds.REDACTED_LOGS_SQL),
     ("feed_tag_agreement", feeds.TAG_AGREEMENT_SQL),
+    ("feed_month_summary", feeds.MONTH_SUMMARY_SQL),
 ]
 
 

@@ -37,6 +37,22 @@ def test_flight_reports_match_sql(spark, sf001, name, sql):
     assert_same(getattr(fl, name)(spark, sf001), duck(sf001), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dates_per_csv_file_match_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    if not os.path.exists(os.path.join(root, "flight_csv.parquet")):
+        pytest.skip("no such tables")
+    assert_same(fc.flight_csv_file_dates(spark, root), duck(root), fc.DATES_PER_CSV_FILE_SQL)
+
+
+def test_only_month_day_year_is_a_date(spark):
+    texts = ["FL_DATE,X", "4/5/2020,a", '"04/05/2020",a', "04/5/2020", "2/30/2020,a", "2020-04-05,a", " 4/5/2020,a",
+             "4/5/20,a", "004/5/2020,a", '"4/5/2020,a', "", ",a", "12/31/2021,a"]
+    lines = spark.createDataFrame([("f", n + 1, t) for n, t in enumerate(texts)] + [("g", 1, "FL_DATE")], "file_name string, line_no long, value string")
+    got = {r.file_name: tuple(r)[1:] for r in fc.dates_per_file(lines).collect()}
+    assert got == {"f": (11, 7, dt.date(2020, 4, 5), dt.date(2021, 12, 31)), "g": (0, 0, None, None)}
+
+
 def test_clock_delay_wraps_midnight(spark):
     df = spark.createDataFrame([(5, 2355, 10), (2355, 5, -10), (1200, 1200, 0), (None, 1200, None), (1, 1201, -720), (1, 1301, 660)], "a int, s int, want int")
     for r in df.select(clock_delay(F.col("a"), F.col("s")).alias("d"), "want").collect():

@@ -5,7 +5,11 @@ import pytest
 from quillon.plans import orders
 from tests.oracle import assert_same, duck
 
-CASES = [("order_lines_flat", orders.ORDER_LINES_FLAT_SQL), ("orders_nested_lines", orders.ORDERS_NESTED_SQL)]
+CASES = [
+    ("order_lines_flat", orders.ORDER_LINES_FLAT_SQL),
+    ("orders_nested_lines", orders.ORDERS_NESTED_SQL),
+    ("order_revenue_by_nation", orders.REVENUE_BY_NATION_AND_YEAR_SQL),
+]
 
 
 @pytest.mark.parametrize("name,sql", CASES)

@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     ("stock_current_balance", stock.CURRENT_BALANCE_SQL),
+    ("stock_balance_as_of", stock.BALANCE_ON_15_MARCH_SQL),
     ("stock_moves_nested", stock.NESTED_MOVES_SQL),
     ("ledger_save_modes", stock.SAVE_MODE_ROWS_SQL),
     ("ledger_external_table", stock.ROWS_PER_KIND_SQL),
@@ -19,7 +20,7 @@ def test_stock_jobs_match_sql(spark, sf001, name, sql):
     assert_same(getattr(stock, name)(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:2])
+@pytest.mark.parametrize("name,sql", CASES[:3])
 def test_stock_jobs_on_odd_rows(spark, data_root, name, sql):
     odd = os.path.join(data_root, "odd")
     if not os.path.exists(os.path.join(odd, "stock_ledger.parquet")):

@@ -28,6 +28,20 @@ def test_match_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck(sf001), sql)
 
 
+def test_places_are_predicted_from_other_rows(spark, sf001):
+    got = tx.txn_location_prediction(spark, sf001).persist()
+    txns = tx.tables.load(spark, sf001, "bank_txns")
+    held = got.where("held_out")
+    assert 0.05 < held.count() / txns.count() < 0.15 and got.where("predicted_location is null").count() == 0
+    known = held.join(txns, "txn_id").where("location is not null")
+    right = known.where("location = predicted_location").count() / known.count()
+    most_frequent = txns.groupBy("location").count().agg(F.max("count")).first()[0] / txns.count()
+    assert right > most_frequent
+    hidden = txns.withColumn("location", F.when(F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0, "nowhere").otherwise(F.col("location")))
+    again = tx.predicted_locations(hidden, F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)
+    assert again.exceptAll(got).count() == 0
+
+
 def test_odd_rows_match_sql(spark, data_root):
     odd = f"{data_root}/odd"
     con = duck(odd)
