@@ -7,7 +7,7 @@ shared folder and reads it again for the next, so a lost executor costs no more
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon.llm import contamination, mixing, quality, repeated_text, similar_sets
@@ -16,11 +16,16 @@ from quillon.tables import load
 from quillon.workspace import new_folder
 
 
+def _others(documents: DataFrame) -> Column:
+    """All columns but the text, out of the way of those that an operator adds."""
+    return F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+
+
 def good_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that probably rate better than the lowest grade."""
     model = quality.fit(load(spark, sf_dir, "documents"), ratings(load(spark, sf_dir, "labels")), "grade")
-    graded = quality.grade(documents.withColumn("__text", F.col("text")), model, text="__text")
-    return graded.where("reach_probability >= 0.5").select(*documents.columns)
+    graded = quality.grade(documents.select(_others(documents), "text"), model)
+    return graded.where("reach_probability >= 0.5").select("others.*", "text").select(*documents.columns)
 
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +39,12 @@ def distinct_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less the runs of 13 words or more that an earlier one has. ``n_chars`` follows
     the text; documents of which nothing is left go."""
-    cut = repeated_text.remove_repeated(documents, window=13)
+    cut = repeated_text.remove_repeated(documents.select(_others(documents), "doc_id", "text"), window=13)
     left = cut.where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return left.select(*documents.columns)
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        left = left.withColumn("others", F.col("others").withField("n_chars", n_chars.cast(documents.schema["n_chars"].dataType)))
+    return left.select("others.*", "text").select(*documents.columns)
 
 
 def without_benchmark_items(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
