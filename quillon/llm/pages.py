@@ -3,6 +3,9 @@
 The first pass decides the blocks that show what they are: by where they stand (menus, footers,
 adverts, comments), by how much of them is link text, and by their length and share of stop words.
 In the second, the blocks that were too short to tell take the label of the nearest decided ones.
+
+Names in class, id and role can mislead: a page may have a section called "search", or an article
+about adverts. So what a part holds can overrule its name.
 """
 
 from __future__ import annotations
@@ -34,6 +37,13 @@ SIDE_WORDS = frozenset(
     " newsletter notice notification pager pagination popup privacy promo promoted promotion recommended related replies reply"
     " respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Those of parts that read like main text, so that inside an article only the name tells them.
+TELLING_WORDS = frozenset(
+    "ad ads adv advert adverts advertisement advertising comment comments disqus newsletter promo promoted promotion replies reply"
+    " respond sidebar sponsor sponsored subscribe".split()
+)
+ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising sponsored".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a about after all an and are as at be been but by can for from had has have he her his i if in into is it its more not of on"
@@ -51,6 +61,13 @@ SHORT, MOST_LINKED, LEAST_STOP_WORDS = 70, 0.4, 0.15
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Names of a state, a topic or a page builder's box, which do not say what a part is.
+_NO_PART = re.compile(
+    r"(?<![\w-])(?:(?:no|not|has|have|with|without|hide|show|tag|category|topic)[-_][\w-]+"
+    r"|[\w-]+[-_](?:open|opened|closed|enabled|disabled|on|off)(?![\w-])|elementor-widget(?:-wrap|-container)?(?!\w))",
+    re.I,
+)
+_ID = re.compile(r"""(?<![\w-])id\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TAGS}
@@ -59,26 +76,31 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TAGS}
 @dataclass
 class Block:
     main: bool  # stands in an article or main element
-    side: bool  # stands in a part beside the main text
+    side: bool  # stands in a part that is surely beside the main text
     heading: bool
+    part: int = 0  # the outermost part around it with a name of parts beside the main text, from 1
+    telling: bool = False  # one of the names around it is among the telling ones
     text: str = ""
     linked: int = 0
     pieces: list[tuple[str, bool]] = field(default_factory=list)
 
 
-def _beside(tag: str, attributes: str) -> bool:
-    if not attributes or tag in ("html", "body"):
-        return False
+def _names(tag: str, attributes: str) -> set[str]:
+    """The words in a tag's class, id and role that mark parts beside the main text."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set()
+    if tag in HEADINGS or tag == "section":  # their ids are link targets, made from the title
+        attributes = _ID.sub("", attributes)
     names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))
-    return bool(names and any(w.lower() in SIDE_WORDS for w in _WORD.findall(names))) or bool(_HIDDEN.search(attributes))
+    return {w.lower() for w in _WORD.findall(_NO_PART.sub(" ", names))} & SIDE_WORDS if names else set()
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in order, with references decoded and white space
     turned into single spaces. Unclosed and misplaced tags are taken as browsers take them."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, main, side
-    heading, links, at = False, 0, 0
+    stack: list[tuple[str, bool, bool, int, bool]] = [("", False, False, 0, False)]  # tag, main, side, part, telling
+    heading, links, at, parts = False, 0, 0, 0
     block = Block(False, False, False)
 
     def ended() -> Block:
@@ -87,7 +109,8 @@ def blocks(page: str) -> list[Block]:
             block.linked = sum(len(" ".join(html.unescape(t).split())) for t, link in block.pieces if link)
             if block.text:
                 found.append(block)
-        return Block(stack[-1][1], stack[-1][2], heading)
+        _, main, side, part, telling = stack[-1]
+        return Block(main, side, heading, part, telling)
 
     for tag in iter(lambda: _TAG.search(page, at), None):
         if tag.start() > at:
@@ -106,24 +129,28 @@ def blocks(page: str) -> list[Block]:
         elif name == "a":
             links = 0 if closing else 1
         elif name in BLOCK_TAGS:
-            heading, links = (name in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing), 0
+            heading, links = (name in HEADINGS and not closing), 0
             if closing:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
                 if depth:
                     del stack[depth:]
             elif name not in VOID_TAGS:
-                if stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or name == stack[-1][0] in ("li", "td", "th", "tr", "dd", "dt"):
+                if stack[-1][0] == "p" or stack[-1][0] in HEADINGS or name == stack[-1][0] in ("li", "td", "th", "tr", "dd", "dt"):
                     stack.pop()
-                _, main, side = stack[-1]
-                beside = _beside(name, attributes)
-                if name in MAIN_TAGS and not beside and not (main and side):
-                    main, side = True, False
+                _, main, side, part, telling = stack[-1]
+                names, hidden = _names(name, attributes), bool(_HIDDEN.search(attributes)) and name not in ("html", "body")
+                if name in MAIN_TAGS and not main and not hidden and not names & TELLING_WORDS:
+                    main, side, part, telling = True, False, 0, False
                 else:
-                    side = side or beside or name in SIDE_TAGS or (name == "header" and not main)
-                stack.append((name, main, side))
+                    side = side or hidden or name in SIDE_TAGS or (name == "header" and not main)
+                    telling = telling or bool(names & TELLING_WORDS)
+                    if names and not part:
+                        parts += 1
+                        part = parts
+                stack.append((name, main, side, part, telling))
             block = ended()
-        elif not closing and name not in VOID_TAGS and _beside(name, attributes):
-            # An inline part beside the main text, up to its end tag.
+        elif not closing and name not in VOID_TAGS and attributes and (_HIDDEN.search(attributes) or _names(name, attributes) & ADVERT_WORDS):
+            # A hidden word or an advert within a line, up to its end tag. Other names there mark words of the text.
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else at
     if at < len(page):
@@ -132,6 +159,21 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _running(text: str) -> bool:
+    """Whether as many words are stop words as in sentences."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
+
+
+def _misnamed(found: list[Block]) -> set[int]:
+    """Parts that hold text in spite of their names: a long block with few links, or sentences in short ones."""
+    texts: dict[int, list[str]] = {}
+    for b in found:
+        if b.part and not b.side and not b.heading and b.linked <= MOST_LINKED * len(b.text):
+            texts.setdefault(b.part, []).append(b.text)
+    return {part for part, own in texts.items() if max(map(len, own)) >= SHORT or (len(text := " ".join(own)) >= SHORT and _running(text))}
+
+
 def _decided(block: Block, has_main: bool) -> bool | None:
     """True for main text, False for the rest, None where the block is too short to tell."""
     if block.side or (has_main and not block.main):
@@ -143,15 +185,30 @@ def _decided(block: Block, has_main: bool) -> bool | None:
         return False
     if len(block.text) < SHORT or block.heading:
         return None
-    words = block.text.lower().split()
-    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
+    return _running(block.text)
+
+
+def _labels(found: list[Block]) -> list[bool | None]:
+    has_main, misnamed = any(b.main and not b.side for b in found), _misnamed(found)
+
+    def label(b: Block, by_name: bool) -> bool | None:
+        if b.part and by_name and (b.telling or not b.main):
+            return False
+        if b.part and b.part not in misnamed:
+            # A heading alone in its part may belong to the text after it.
+            return None if b.heading and b.main and not b.side and not b.telling else False
+        return _decided(b, has_main)
+
+    labels = [label(b, True) for b in found]
+    if misnamed and not any(labels) and not any(x is None and not b.part for x, b in zip(labels, found)):
+        labels = [label(b, False) for b in found]  # all text of the page stands in such parts
+    return labels
 
 
 def main_text(page: str | None) -> str:
     """The main text, one line for each block; empty for null, empty and textless pages."""
     found = blocks(page or "")
-    has_main = any(b.main and not b.side for b in found)
-    labels = [_decided(b, has_main) for b in found]
+    labels = _labels(found)
     known = [k for k, label in enumerate(labels) if label is not None]
     kept, following = [], 0
     for k, block in enumerate(found):

@@ -128,6 +128,29 @@ def test_main_text():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+LONG = "This is what the article has to say, and it goes on for as long as the reader of the page wants it to."
+
+
+@pytest.mark.parametrize("page", [
+    f'<article class="post comments-open"><p>{LONG}</p></article>',
+    f'<article class="post tag-advertising category-social"><p>{LONG}</p></article>',
+    f'<article><div class="elementor-widget-container"><p>{LONG}</p></div></article>',
+    f'<article><section id="discussion"><p>{LONG}</p></section></article>',
+    f'<main class="right-sidebar"><div class="notice-board"><p>{LONG}</p></div></main>',
+    f'<div class="widget-box"><p>{LONG}</p></div><footer>Us</footer>',
+])
+def test_main_text_in_parts_with_misleading_names(page):
+    assert pages.main_text(page) == LONG
+    beside = '<div class="share"><p>Share this</p></div><div class="comments"><p>' + LONG.replace("article", "comment") + "</p></div>"
+    for end in ("</article>", "</main>"):
+        assert pages.main_text(page.replace(end, beside + end)) == LONG
+
+
+def test_headings_and_words_with_misleading_names():
+    page = f'<article><h2 id="search">How to search</h2><p>{LONG}</p><h2 class="banner-title">More</h2><p>Press <b class="menu">File</b> now.</p></article>'
+    assert pages.main_text(page) == f"How to search\n{LONG}\nMore\nPress File now."
+
+
 def test_perspectives(spark):
     # Made-up dialogue.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, None, None), (None, 0, "ann", "lost")]
