@@ -160,3 +160,20 @@ def test_perspectives(spark):
     for name, said in (("ann", "Hi"), ("bob", "Hello")):
         assert [rows[name].text[s.start : s.end] for s in rows[name].learned] == [said]
         assert len(re.findall(r"<\|im_start\|>", rows[name].text)) == 4
+
+
+def test_long_dialogues(spark):
+    # Made-up dialogue, with gaps between its turn numbers.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, 50 * k, ("ann", "bob")[k % 2], f"Line {k}.") for k in range(1, 201)]
+    df = spark.createDataFrame([*turns, (2, 5, "ann", "Hi")], "conv_id long, turn long, role string, text string")
+    whole = {(r.conv_id, r.assistant): r for r in dialogues.perspectives(df).collect()}
+    assert len(whole) == 3 and [m.content for m in whole[1, "ann"].messages] == [t[3] for t in turns]
+
+    rows = dialogues.perspectives(df, part_size=50_000, lead_in=5_000).where("conv_id = 1 and assistant = 'ann'").orderBy("part").collect()
+    assert [r.part for r in rows] == [0, 1, 2, 3, 4]
+    learned = [r.text[s.start : s.end] for r in rows for s in r.learned]
+    assert learned == [t[3] for t in turns if t[2] == "ann"]
+    seen = [[m.content for m in r.messages] for r in rows]
+    for before, after in zip(seen, seen[1:]):
+        assert after[0] == "Be kind." and after[1:5] == before[-4:]
+    assert dialogues.perspectives(df, part_size=50_000).where("conv_id = 2").count() == 1
