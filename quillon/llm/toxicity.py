@@ -6,7 +6,8 @@ segment of a text whose sum cannot be raised by making it longer or shorter. How
 get by chance follows an extreme-value distribution, whose parameters come from the other texts;
 the surprise of all segments together becomes a probability.
 
-Words that were not seen often enough take the log-odds of their first five bytes.
+Words that were not seen often enough, or lean to one kind of text without being sure, take the
+log-odds of their first five bytes.
 """
 
 from __future__ import annotations
@@ -118,13 +119,26 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label
     both = toxic + other
     prior = PRIOR * both  # the share of each word is the same in both kinds, before counting
     odds = [np.log((n + prior) / (n.sum() + prior.sum() - n - prior)) for n in (toxic, other)]
-    log_odds, error = odds[0] - odds[1], np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
-    log_odds = np.sign(log_odds) * np.maximum(np.abs(log_odds) - CAUTION * error, 0)
-    order = np.argsort(frequent["token"].to_numpy().view(np.uint64))
-    model = ToxicityModel(frequent["token"].to_numpy().view(np.uint64)[order], log_odds[order])
+    leaning = odds[0] - odds[1]
+    log_odds = leaning * np.maximum(1 - CAUTION / np.maximum(_deviations(toxic, other), 1e-9), 0)
+    hashes = frequent["token"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    order = order[((log_odds != 0) | (np.abs(leaning) <= DRIFT))[order]]  # the others are as good as unseen
+    model = ToxicityModel(hashes[order], log_odds[order])
     return _calibrated(sample, counts, model, _decay(log_odds - DRIFT, other / other.sum()))
 
 
+def _deviations(toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many standard errors each word's counts are from equal shares in both kinds of text, by
+    the likelihood ratio. Unlike the error of the log-odds, it holds where one count is 0; counts
+    move half a text towards the expected ones, as they come in whole texts."""
+    share = toxic.sum() / (toxic.sum() + other.sum())
+    expected = (toxic + other) * share, (toxic + other) * (1 - share)
+    half = np.clip(expected[0] - toxic, -0.5, 0.5)
+    ratio = sum(n * np.log(np.maximum(n, 1e-9) / e) for n, e in zip((toxic + half, other - half), expected))
+    return np.sqrt(2 * np.maximum(ratio, 0))
+
+
 def _decay(scores: np.ndarray, share: np.ndarray) -> float:
     """The positive root of E[exp(decay * score)] = 1 over words of texts that are not toxic."""
     low, high = 0.0, 8.0

@@ -120,6 +120,18 @@ def test_toxicity_and_quality(spark):
     assert all((got[i] >= 0.5) == (i % 2 == 0) for i in range(200)) and got[900] == got[901] == 0
 
 
+def test_toxicity_of_rare_words(spark):
+    """A word of ten toxic texts and no other counts, and one that is too rare goes by its beginning."""
+    bad = ["vile"] * 38 + ["odious"] * 10 + ["stinkier", "stinkers", "stinkiest"] * 4
+    texts = [f"plain text number{i} goes on {w}" for i, w in enumerate(bad + ["stinkier", "stinkers", "stinkiest"] * 2 + ["well"] * 294)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(df, spark.createDataFrame([(i, int(i < 60)) for i in range(360)], "doc_id long, toxic int"))
+    words = toxicity.split(pa.array(["vile odious stinkier plain well"]), toxicity.NOT_ALPHANUMERIC)
+    assert (toxicity._word_scores(words, model) > 0).tolist() == [True, True, True, False, False]
+    got = {r.doc_id: r.toxicity for r in toxicity.score(df, model).collect()}
+    assert all(got[i] >= 0.5 for i in range(48)) and all(got[i] < 0.5 for i in range(66, 360))
+
+
 def test_main_text():
     page = """<body><nav><a href=x>Home</a></nav><article class="post"><h1>A &amp; B</h1><p>First
       <b>line</b><br>goes on.<p>Short.</p><div class="comments"><p>Nice text, and I like it.</p></div></article>
