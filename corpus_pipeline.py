@@ -56,9 +56,9 @@ def without_benchmark_items(spark: SparkSession, documents: DataFrame, sf_dir: s
 def mixed_sources(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the words ``taken`` of each over all epochs; sources weigh
     3, 1 and 2 in turn, and none is repeated more than twice. Documents the mix does not reach go."""
-    taken = mixing.mix(documents, weights=(3, 1, 2), share=1.0, most_epochs=2)
-    taken = taken.where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return documents.drop("taken").join(taken, "doc_id")
+    rows = documents.select(_others(documents), "doc_id", "source", "text")
+    mixed = mixing.mix(rows, weights=(3, 1, 2), share=1.0, most_epochs=2, carried=("others", "text")).where("taken > 0")
+    return mixed.select(*[F.col("others")[c].alias(c) for c in documents.columns if c not in ("text", "taken")], "text", "taken")
 
 
 STAGES = [

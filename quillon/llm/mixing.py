@@ -57,37 +57,43 @@ def mix(
     id_column: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """(id, source, size, source_size, target, taken) of each row: its words, its source's words
-    and budget, and the words of it that the mix takes, counted again in each epoch.
+    and budget, and the words of it that the mix takes, counted again in each epoch. The
+    ``carried`` columns of the row follow.
 
     The words taken from a source sum to its budget, rounded down: the document at the cut is
     taken in part. Null and empty texts have size 0. Null is a source of its own. Of rows equal in
     id, source and size, which come first makes no difference. An empty table gives no rows. The
     result depends on the rows and the seed, not on their order or partitions.
     """
-    rows = documents.select(
+    whole = documents.select(
         F.col(id_column).alias("id"),
         F.col(source).cast("string").alias("source"),
         word_count(F.col(text)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_column), F.col(text)).alias("key"),
-    ).checkpoint()
+        *carried,
+    )
+    rows = whole.drop(*carried).checkpoint()  # what the sums need
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = budgets(totals, weights, share, most_epochs).join(totals.select(F.col("source").alias("__s"), "n"), F.col("source").eqNullSafe(F.col("__s"))).drop("__s")
     ranges = F.ceil(F.col("n") / RANGE_ROWS)
     uniform = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
-    rows = rows.join(
-        targets.withColumnRenamed("source", "__s"), F.col("source").eqNullSafe(F.col("__s"))
-    ).drop("__s").withColumn("range", F.floor(uniform * ranges)).withColumn("order", uniform)
+    targets = targets.withColumnRenamed("source", "__s")
+
+    def ranged(found: DataFrame) -> DataFrame:
+        return found.join(targets, F.col("source").eqNullSafe(F.col("__s"))).drop("__s").withColumn("range", F.floor(uniform * ranges)).withColumn("order", uniform)
+
     # One row for each range, so this window is small.
-    sums = rows.groupBy("source", "range").agg(F.sum("size").alias("in_range"))
+    sums = ranged(rows).groupBy("source", "range").agg(F.sum("size").alias("in_range"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(F.col("source").alias("__s"), F.col("range").alias("__r"), F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("ranges_before"))
     within = Window.partitionBy("source", "range").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    rows = ranged(whole if carried else rows).withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     rows = rows.join(sums, F.col("source").eqNullSafe(F.col("__s")) & (F.col("range") == F.col("__r")))
     budget = F.floor("target")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("ranges_before") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return rows.select(F.col("id").alias(id_column), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select(F.col("id").alias(id_column), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken"), *carried)

@@ -72,6 +72,14 @@ def test_operators_beside_columns_of_the_same_names(spark, tables, documents):
     assert near_vectors.near_vectors(vectors).count() == rows
 
 
+def test_mix_without_and_with_shared_ids(spark, tables):
+    """Documents stay apart in the mix if they have no id or share one."""
+    rows = [(None, "a b c", "x"), (None, "d e f g", "x"), (7, "h i", "x"), (7, "j k l m n", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.mixed_sources(spark, df, tables).collect()
+    assert sorted((r.text, r.taken) for r in got) == [(t, len(t.split())) for _, t, _ in rows]
+
+
 def test_pipeline(spark, tables):
     corpus = corpus_pipeline.run(spark, tables)
     ids = {r.doc_id for r in corpus.collect()}
