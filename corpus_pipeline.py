@@ -54,11 +54,21 @@ def without_benchmark_items(spark: SparkSession, documents: DataFrame, sf_dir: s
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the words ``taken`` of each over all epochs; sources weigh
-    3, 1 and 2 in turn, and none is repeated more than twice. Documents the mix does not reach go."""
+    """The documents of the mix, one row for each epoch that takes them, with the words ``taken``;
+    sources weigh 3, 1 and 2 in turn, and none is repeated more than twice. A document at the cut
+    ends after its last word taken, and ``n_chars`` follows. Documents the mix does not reach go."""
     rows = documents.select(_others(documents), "doc_id", "source", "text")
     mixed = mixing.mix(rows, weights=(3, 1, 2), share=1.0, most_epochs=2, carried=("others", "text")).where("taken > 0")
-    return mixed.select(*[F.col("others")[c].alias(c) for c in documents.columns if c not in ("text", "taken")], "text", "taken")
+    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size"))))
+    rows = mixed.select("others", "text", "size", "taken", epochs.alias("epoch"))
+    rows = rows.withColumn("taken", F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")))
+    cut = F.col("taken") < F.col("size")
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + mixing.WORD), F.lit(0))
+    rows = rows.withColumn("text", F.when(cut, F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")).otherwise(F.col("text")))
+    columns = {c: F.col("others")[c] for c in documents.columns if c not in ("text", "taken")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(cut, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return rows.select(*[column.alias(c) for c, column in columns.items()], "text", "taken")
 
 
 STAGES = [

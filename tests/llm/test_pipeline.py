@@ -80,6 +80,20 @@ def test_mix_without_and_with_shared_ids(spark, tables):
     assert sorted((r.text, r.taken) for r in got) == [(t, len(t.split())) for _, t, _ in rows]
 
 
+def test_mix_repeats_and_cuts_documents(spark, tables):
+    """The rows of each source hold as many words as its budget: 21 and 7 of 14 each."""
+    rows = [(10 * s + k, f"  a{k} b\tc\nd e f g", f"src{s}", 17) for s in range(2) for k in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    got = corpus_pipeline.mixed_sources(spark, df, tables).collect()
+    words = {s: sum(len(r.text.split()) for r in got if r.source == s) for s in ("src0", "src1")}
+    assert words == {"src0": 21, "src1": 7} and len(got) == 4
+    assert all(r.taken == len(r.text.split()) and r.n_chars in (17, len(r.text)) for r in got)
+
+    one = spark.createDataFrame([(1, "  a b\tc\nd e f g", "x", 17), (2, "h " * 3, "y", 6)], df.schema)
+    texts = [(r.text, r.taken, r.n_chars) for r in corpus_pipeline.mixed_sources(spark, one, tables).collect()]
+    assert sorted(texts) == [("  a b\tc\nd e f g", 7, 17), ("h h", 2, 3)]
+
+
 def test_pipeline(spark, tables):
     corpus = corpus_pipeline.run(spark, tables)
     ids = {r.doc_id for r in corpus.collect()}
