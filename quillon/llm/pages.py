@@ -178,10 +178,9 @@ def _decided(block: Block, has_main: bool) -> bool | None:
     """True for main text, False for the rest, None where the block is too short to tell."""
     if block.side or (has_main and not block.main):
         return False
-    linked = block.linked / len(block.text)
-    if block.main:
-        return False if linked > 0.9 and len(block.text) < SHORT and not block.heading else None if linked > MOST_LINKED else True
-    if linked > MOST_LINKED:
+    if block.main:  # linked titles and references too
+        return True
+    if block.linked > MOST_LINKED * len(block.text):
         return False
     if len(block.text) < SHORT or block.heading:
         return None

@@ -158,6 +158,11 @@ def test_main_text_in_parts_with_misleading_names(page):
         assert pages.main_text(page.replace(end, beside + end)) == LONG
 
 
+def test_linked_titles_in_an_article():
+    links = "".join(f"<li><a href=/{k}>Title {k}</a></li>" for k in range(3))
+    assert pages.main_text(f"<nav><ul>{links}</ul></nav><article><p>{LONG}</p><ul>{links}</ul></article><footer>Us</footer>") == f"{LONG}\nTitle 0\nTitle 1\nTitle 2"
+
+
 def test_headings_and_words_with_misleading_names():
     page = f'<article><h2 id="search">How to search</h2><p>{LONG}</p><h2 class="banner-title">More</h2><p>Press <b class="menu">File</b> now.</p></article>'
     assert pages.main_text(page) == f"How to search\n{LONG}\nMore\nPress File now."
