@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quillon.llm import (
     contamination,
     dialogues,
+    divergence,
     languages,
     mixing,
     near_vectors,
@@ -15,6 +16,7 @@ from quillon.llm import (
     quality,
     repeated_text,
     similar_sets,
+    top_matches,
     toxicity,
 )
 from quillon.tables import load
@@ -78,6 +80,17 @@ def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_vectors.near_vectors(load(spark, sf_dir, "embeddings"), threshold=0.95)
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product with each fiftieth one."""
+    embeddings = load(spark, sf_dir, "embeddings")
+    return top_matches.top_matches(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source departs from the others of its language, and by which words."""
+    return divergence.divergences(load(spark, sf_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document, with sources
     weighing 3, 1 and 2 in turn and repeated at most twice."""
