@@ -21,6 +21,8 @@ LETTERS = r"A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: States kept for the next initial states before an acceptor is begun anew.
 MOST_STATES = 200_000
+#: Characters that an acceptor reads; longer words are divided by halves again.
+MOST_READ = 64
 _NEAR_DDL = "word string, n long, n_near long, form_n long, form string"
 
 
@@ -82,6 +84,31 @@ def _halves() -> Column:
     return F.explode(F.array(*places))
 
 
+def _from_half(acceptor: Acceptor, shorter: int, begin: bool, half: str, words: list[str]) -> Iterator[tuple[str, str]]:
+    """The near pairs that meet at a half which all ``words`` share, each at one half only. A pair
+    belongs to the length of its shorter word and, if it could meet at both halves, to the first."""
+    rest = slice(len(half), None) if begin else slice(None, -len(half))
+    for a, b in _pairs(acceptor, [w[rest] for w in words]):
+        if len(b) == shorter - len(half) and (begin or a[:-1] != b):
+            yield (half + a, half + b) if begin else (a + half, b + half)
+
+
+def _pairs(acceptor: Acceptor, words: list[str]) -> Iterator[tuple[str, str]]:
+    """All pairs of ``words`` one edit apart, the longer word first."""
+    if max(map(len, words)) <= MOST_READ:
+        yield from acceptor.one_edit_apart(acceptor.add(sorted(words)))
+        return
+    places: dict[tuple, list[str]] = {}
+    for word in words:
+        for shorter in (len(word), len(word) - 1):
+            half = shorter // 2
+            places.setdefault((shorter, True, word[:half]), []).append(word)
+            places.setdefault((shorter, False, word[len(word) - shorter + half :]), []).append(word)
+    for place, met in places.items():
+        if len(met) > 1:
+            yield from _from_half(acceptor, *place, met)
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word of each half: its near words, and the most frequent of them. Rows come in
     order of their halves."""
@@ -91,31 +118,21 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from zip(*(batch.column(c).to_pylist() for c in ("shorter", "begin", "half", "word", "n")))
 
-    def compared(shorter: int, begin: bool, half: str, counts: dict[str, int]) -> Iterator[tuple]:
-        nonlocal acceptor
+    out = []
+    for place, group in groupby(rows(), lambda r: r[:3]):
+        counts = {r[3]: r[4] for r in group}
+        if len(counts) == 1:
+            continue
         if len(acceptor) > MOST_STATES:
             acceptor = Acceptor()
-        rest = slice(len(half), None) if begin else slice(None, -len(half))
         near: dict[str, list] = {}
-        for pair in acceptor.one_edit_apart(acceptor.add(sorted(w[rest] for w in counts))):
-            if not begin and pair[0][:-1] == pair[1]:
-                continue  # these begin alike, too
-            a, b = (half + x if begin else x + half for x in pair)
-            if len(b) > shorter:
-                continue  # these meet again as the shorter ones
+        for a, b in _from_half(acceptor, *place, list(counts)):
             for word, other in ((a, b), (b, a)):
                 best = near.setdefault(word, [0, 0, ""])
                 best[0] += 1
                 if (-counts[other], other) < (-best[1], best[2]):
                     best[1:] = counts[other], other
-        for word, (n_near, form_n, form) in near.items():
-            yield word, counts[word], n_near, form_n, form
-
-    out = []
-    for place, group in groupby(rows(), lambda r: r[:3]):
-        counts = {r[3]: r[4] for r in group}
-        if len(counts) > 1:
-            out.extend(compared(*place, counts))
+        out.extend((word, counts[word], *best) for word, best in near.items())
         if len(out) > 10_000:
             yield _batch(out)
             out = []

@@ -1,6 +1,9 @@
 """Word variants against plain Python over all pairs."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from quillon.llm import spellings
 
@@ -39,6 +42,22 @@ def test_variants_of_random_words(spark):
     assert any(form and form != root for _, form, root, *_ in got)
 
 
+def test_long_words(spark):
+    """Words of thousands of letters, and the same rule where halves are divided several times."""
+    rng = random.Random(3)
+    long = "".join(rng.choice("abcd") for _ in range(50_000))
+    counts = {long: 30, long[:20_000] + long[20_001:]: 2, long[:49_990] + "x" + long[49_991:]: 1, "y" * 9_000: 5, "y" * 8_999: 50}
+    got = {tuple(r) for r in spellings.spelling_variants(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()}
+    assert got == _variants(counts, 10)
+
+    words = sorted({"".join(rng.choice("ab") for _ in range(length)) for length in (6, 7, 8, 9) for _ in range(150)})
+    found = Counter(frozenset(p) for p in spellings._pairs(spellings.Acceptor(), words))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spellings, "MOST_READ", 2)
+        assert Counter(frozenset(p) for p in spellings._pairs(spellings.Acceptor(), words)) == found
+    assert set(found.values()) == {1} and found.keys() == {frozenset((a, b)) for a in words for b in words if _one_edit_apart(a, b)}
+
+
 def test_repeated_and_missing_words(spark):
     rows = [("letters", 6), ("letters", 6), ("leters", 1), (None, 3), ("a", 9), ("", 9)]
     got = {tuple(r) for r in spellings.spelling_variants(spark.createDataFrame(rows, "word string, n long")).collect()}
