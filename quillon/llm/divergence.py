@@ -26,6 +26,8 @@ SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BILLION = 1_000_000_000
 #: Distinct words that a task holds before it passes them on, and cells of a shard.
 HELD_TERMS, SHARD_CELLS = 1 << 19, 1 << 21
+#: Slices in which the words of a language learn their number of shards.
+SLICES = 256
 _GROUP = ["lang", "source", "term"]
 _COUNTS_DDL = "lang string, source string, term string, count long, docs long"
 _PARTS_DDL = "source string, part string, item string, value long"
@@ -153,7 +155,9 @@ def divergences(documents: DataFrame, least_documents: int = 3, top: int = 200)
         F.greatest(F.col("lang_words") + F.col("terms"), F.lit(1)).alias("lang_total"),
     )
     none = F.lit(0).cast("long")
-    placed = words.join(languages.select("lang", "shards"), "lang").select(
+    # A few languages have nearly all words, so they are not gathered by language alone.
+    sliced = languages.select("lang", "shards", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    placed = words.withColumn("slice", F.pmod(F.hash("term"), SLICES)).join(sliced, ["lang", "slice"]).select(
         "lang", F.pmod(F.xxhash64("term"), "shards").alias("shard"), "source", "term", "count", none.alias("total"), none.alias("lang_total")
     )
 
