@@ -37,12 +37,16 @@ def click_epoch_times(spark: SparkSession, root: str) -> DataFrame:
 def _run_stream(spark: SparkSession, root: str, label: str, summary: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Read the delivered table as a stream until it is used up; returns the folder of its tables."""
     out = workspace.new_folder(spark, label)
-    stream = live.read_stream(spark, tables.table_path(root, "click_stream"))
+    stream = _ending_stream(spark, root, out)
     timed = summary and (lambda added: summary(clicks.with_event_time(added).where("event_ts is not null")))
-    live.start_event_reports(stream, out, f"{out}/checkpoint", timed).awaitTermination()
+    live.run_to_end(spark, lambda: live.start_event_reports(stream, out, f"{out}/checkpoint", timed), f"{out}/end")
     return out
 
 
+def _ending_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return live.with_end(live.read_stream(spark, tables.table_path(root, "click_stream")), f"{out}/end")
+
+
 def _summed(spark: SparkSession, folder: str, keys: list[str], counts: list[str]) -> DataFrame:
     """The counts of all micro-batches."""
     return live.read_ingested(spark, f"{folder}/summary").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
@@ -94,8 +98,10 @@ def click_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of the stream with over 30 added to the basket and nothing bought."""
-    out = _run_stream(spark, root, "click-baskets", clicks.session_pieces)
-    return clicks.abandoned_baskets(live.read_ingested(spark, f"{out}/summary"))
+    out = workspace.new_folder(spark, "click-baskets")
+    stream = _ending_stream(spark, root, out)
+    live.run_to_end(spark, lambda: live.start_basket_alerts(stream, f"{out}/alerts", f"{out}/checkpoint"), f"{out}/end")
+    return spark.read.parquet(f"{out}/alerts")
 
 
 def click_repeat_flags(spark: SparkSession, root: str) -> DataFrame:

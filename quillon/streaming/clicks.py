@@ -1,5 +1,5 @@
 """Click-stream transforms: event time from epoch text, first delivery per event, hourly and
-sliding windows, sessions, basket abandonment, ordered events per hour, payload parsing.
+sliding windows, sessions, ordered events per hour, payload parsing.
 
 The transforms take any set of events. Counts and session pieces of several sets, such as the
 micro-batches of a stream, add up to those of all events.
@@ -220,15 +220,11 @@ def session_ids(events: DataFrame, key: str, ts: str, gap_minutes: int = 60, tie
 
 
 def session_pieces(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
-    """Per-user sessions among ``events``, with what the session reports need: first and last event
-    time, events, value added to the basket, and purchases."""
-    added = F.when(F.col("event_type") == "add_to_basket", F.trim(F.col("value")).try_cast("double"))
+    """Per-user sessions among ``events``: first and last event time, and number of events."""
     return session_ids(events, "user_id", "event_ts", gap_minutes).groupBy("user_id", "session_no").agg(
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
-        F.sum(added).alias("basket_value"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
     ).drop("session_no")
 
 
@@ -243,32 +239,22 @@ def joined_pieces(pieces: DataFrame, gap_minutes: int = 60) -> DataFrame:
     return (
         opens.withColumn("session_no", F.sum("opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "session_no")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-             *[F.sum(c).alias(c) for c in ("events", "basket_value", "purchases")])
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("events").alias("events"))
         .drop("session_no")
     )
 
 
-def _session_end(gap_minutes: int) -> Column:
-    return (F.col("last_ts") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end")
-
-
 def sessions(pieces: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Per-user sessions: first event time, last event time plus the gap, events, and seconds
     from first to last event."""
     seconds = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / 1_000_000
     return joined_pieces(pieces, gap_minutes).select(
-        "user_id", F.col("first_ts").alias("session_start"), _session_end(gap_minutes), "events",
+        "user_id", F.col("first_ts").alias("session_start"),
+        (F.col("last_ts") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"), "events",
         seconds.cast("long").alias("duration_s"),
     )
 
 
-def abandoned_baskets(pieces: DataFrame, gap_minutes: int = 60, min_value: float = 30.0) -> DataFrame:
-    """Sessions where more than ``min_value`` was added to the basket and nothing was bought."""
-    left = joined_pieces(pieces, gap_minutes).where((F.col("basket_value") > min_value) & (F.col("purchases") == 0))
-    return left.select("user_id", F.col("first_ts").alias("session_start"), _session_end(gap_minutes), "basket_value")
-
-
 def repeat_flags(rows: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Per user, ordered by event time, arrival and id: the previous row's event id, and
     whether this row repeats it. The previous row of a bucket's first row comes from the

@@ -56,13 +56,15 @@ def test_click_reports_on_odd_rows(spark, data_root, name, sql):
     assert_same(getattr(clicks, name)(spark, odd), duck(odd), sql)
 
 
-def _events(spark, rows):
+def _deliveries(spark, rows):
     # made-up events for the test: (user, event time as epoch text, event id, type, value)
     base = dt.datetime(2024, 3, 1)
     data = [(str(t), e, u, k, None, v, None, base) for u, t, e, k, v in rows]
-    raw = spark.createDataFrame(data, "DT string, event_id string, user_id string, event_type string, page string, "
-                                      "value string, payload string, received_at timestamp")
-    return ops.timed_events(raw)
+    return spark.createDataFrame(data, live.CLICK_SCHEMA)
+
+
+def _events(spark, rows):
+    return ops.timed_events(_deliveries(spark, rows))
 
 
 def test_sessions_split_on_gaps_across_hour_buckets(spark):
@@ -79,8 +81,6 @@ def test_sessions_split_on_gaps_across_hour_buckets(spark):
     pieces = ops.session_pieces(events)
     got = sorted((r.user_id, r.events, r.duration_s) for r in ops.sessions(pieces).collect())
     assert got == [("u1", 1, 0), ("u1", 1, 0), ("u1", 2, 3600), ("u2", 2, 20)]
-    abandoned = [(r.user_id, r.basket_value) for r in ops.abandoned_baskets(pieces).collect()]
-    assert abandoned == [("u1", 40.0)]
 
 
 def test_sliding_windows_cover_each_event_twelve_times(spark):
@@ -112,38 +112,105 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     assert rejects + len(got) == raw.count()
 
 
+class _Parts:
+    """Stored deliveries cut into four files of equal size, which a stream takes one at a time."""
+
+    def __init__(self, spark, rows, folder):
+        self.folder, self.spark = str(folder), spark
+        self.rows = rows.withColumn("part", F.ntile(4).over(Window.orderBy("received_at"))).persist()
+
+    def add(self, *parts):
+        for part in parts:
+            self.rows.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{self.folder}/in/file{part}")
+
+    def stream(self):
+        files = self.spark.readStream.schema(live.CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{self.folder}/in/*")
+        return live.with_end(files, f"{self.folder}/end")
+
+
 def test_reports_over_a_stream_that_stops_and_goes_on(spark, sf0001, tmp_path):
-    """Deliveries come in four files, in order; the last two after a restart. Repeats and late events
-    cross the files, and sessions do too. The third file's batch is interrupted and runs again."""
-    raw = clicks.load_clicks(spark, sf0001).withColumn("part", F.ntile(4).over(Window.orderBy("received_at"))).persist()
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    interrupted = []
+    """Files come out of order, the last two after a restart. Repeats and late events cross the
+    files, and sessions do too. One batch is interrupted and runs again."""
+    parts, out, failures = _Parts(spark, clicks.load_clicks(spark, sf0001), tmp_path), str(tmp_path / "out"), []
 
     def pieces(added):
-        timed = ops.with_event_time(added).where("event_ts is not null")
-        if len(interrupted) == 2:
-            interrupted.append("now")
+        if failures:
+            failures.pop()
             raise OSError("made-up failure between the two tables of a batch")
-        interrupted.append("no")
-        return ops.session_pieces(timed)
+        return ops.session_pieces(ops.with_event_time(added).where("event_ts is not null"))
 
-    def run():
-        stream = spark.readStream.schema(live.CLICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-        live.start_event_reports(stream, out, f"{tmp_path}/checkpoint", pieces).awaitTermination()
+    def start():
+        return live.start_event_reports(parts.stream(), out, f"{tmp_path}/checkpoint", pieces, disorder="9 days")
 
-    for part in (1, 2, 3, 4):
-        raw.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{src}/file{part}")
-        if part == 2:
-            run()
+    parts.add(2, 1)
+    live.finished(start())
+    parts.add(4, 3)
+    failures.append("once")
     with pytest.raises(StreamingQueryException):
-        run()
-    run()
-    assert spark.read.parquet(f"{out}/summary").select(live.BATCH_COLUMN).distinct().count() == 4
-    events = live.read_ingested(spark, f"{out}/events")
-    assert_same(events, duck(sf0001), clicks.FIRST_DELIVERIES_SQL)
+        live.finished(start())
+    live.run_to_end(spark, start, f"{tmp_path}/end")
+    assert_same(live.read_ingested(spark, f"{out}/events"), duck(sf0001), clicks.FIRST_DELIVERIES_SQL)
     assert_same(ops.sessions(live.read_ingested(spark, f"{out}/summary")), duck(sf0001), clicks.SESSIONS_SQL)
 
 
+def test_repeats_are_dropped_within_the_wait(spark, tmp_path):
+    """Repeats cross a restart. The earliest delivery counts, also if it comes last; one after the
+    wait is an event of its own, and one out of all order is reported."""
+    minutes = [[(10, "a"), (12, "b")], [(5, "a"), (20, "b"), (80, "c")], [(400, "d"), (401, "b")], [(2, "e")]]
+    out, start = str(tmp_path / "out"), dt.datetime(2024, 3, 1)
+
+    def run(part):
+        # made-up deliveries: minute of arrival and event id
+        rows = [(None, e, None, None, None, None, None, start + dt.timedelta(minutes=m)) for m, e in minutes[part]]
+        spark.createDataFrame(rows, live.CLICK_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{part}")
+        stream = live.with_end(spark.readStream.schema(live.CLICK_SCHEMA).parquet(f"{tmp_path}/in/*"), f"{tmp_path}/end")
+        return live.start_event_reports(stream, out, f"{tmp_path}/checkpoint", repeat_wait="1 hour", disorder="10 minutes")
+
+    def found():
+        events = live.read_ingested(spark, f"{out}/events").select("event_id", "received_at").collect()
+        return sorted((e, int((t - start).total_seconds() / 60)) for e, t in events)
+
+    live.finished(run(0))
+    assert found() == []
+    live.finished(run(1))
+    assert found() == [("a", 5)]
+    live.finished(run(2))
+    assert found() == [("a", 5), ("b", 12), ("c", 80)]
+    with pytest.raises(RuntimeError, match="later than the stream waits"):
+        live.run_to_end(spark, lambda: run(3), f"{tmp_path}/end")
+
+
+def test_basket_alerts_come_before_the_stream_ends(spark, sf0001, tmp_path):
+    parts, out = _Parts(spark, clicks.load_clicks(spark, sf0001), tmp_path), str(tmp_path / "alerts")
+
+    def start():
+        return live.start_basket_alerts(parts.stream(), out, f"{tmp_path}/checkpoint")
+
+    parts.add(1, 2)
+    live.finished(start())
+    early = rows_of_spark(spark.read.parquet(out))
+    assert early
+    parts.add(3, 4)
+    live.run_to_end(spark, start, f"{tmp_path}/end")
+    assert set(early) < set(rows_of_spark(spark.read.parquet(out)))
+    assert_same(spark.read.parquet(out), duck(sf0001), clicks.ABANDONED_BASKETS_SQL)
+
+
+def test_basket_sessions_end_after_the_gap(spark, tmp_path):
+    t0 = 1_709_251_200
+    rows = [
+        ("u1", t0, "a", "ADD_TO_BASKET", " 20 "), ("u1", t0 + 3600, "b", "add_to_basket", "11"), ("u1", t0 + 3600, "b", "add_to_basket", "11"),
+        ("u2", t0, "c", "add_to_basket", "20"), ("u2", t0 + 3601, "d", "add_to_basket", "11"),
+        ("u3", t0, "e", "add_to_basket", "99"), ("u3", t0 + 60, "f", "purchase", None), (None, t0, "g", "add_to_basket", "31"),
+        ("u4", "no time", "h", "add_to_basket", "99"), ("u5", t0, "i", "add_to_basket", "30"), ("u6", t0, "j", "add_to_basket", ""),
+    ]
+    _deliveries(spark, rows).write.parquet(f"{tmp_path}/in")
+    stream = live.with_end(live.read_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/end")
+    live.run_to_end(spark, lambda: live.start_basket_alerts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"), f"{tmp_path}/end")
+    got = {(r.user_id, r.basket_value, (r.session_end - r.session_start).total_seconds()) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {("u1", 31.0, 7200.0), (None, 31.0, 3600.0)}
+
+
 def test_streaming_hourly_counts_match_batch(spark, sf001):
     stream = live.read_stream(spark, f"{sf001}/click_stream.parquet")
     q = (
