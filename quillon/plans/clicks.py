@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon import tables, workspace
+from quillon.operators.json_fields import json_fields
 from quillon.sources import files
 from quillon.streaming import clicks, live
 
@@ -113,6 +114,11 @@ def click_payload_fields(spark: SparkSession, root: str) -> DataFrame:
     return clicks.payload_fields(load_clicks(spark, root))
 
 
+def click_payload_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Each field of the payloads with its type and the number of payloads that have it."""
+    return json_fields(load_clicks(spark, root), "payload").withColumnRenamed("texts", "payloads")
+
+
 def purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     return clicks.purchase_lines(clicks.purchases(load_clicks(spark, root)))
 
@@ -289,6 +295,18 @@ SELECT event_id, received_at,
 FROM (SELECT *, coalesce(json_valid(payload), false) AS ok FROM click_stream)
 """
 
+# For payloads in which each field has values of one kind.
+PAYLOAD_SCHEMA_SQL = r"""
+WITH p AS (SELECT row_number() OVER () AS text_no, TRY_CAST(payload AS JSON) AS payload FROM click_stream WHERE json_valid(payload)),
+f AS (
+  SELECT text_no, regexp_replace(substr(fullkey, 3), '\[[0-9]+\]', '[]', 'g') AS path, type
+  FROM p, json_tree(p.payload) WHERE json_type(p.payload) = 'OBJECT' AND fullkey <> '$' AND type <> 'NULL')
+SELECT path, CASE WHEN bool_or(type = 'OBJECT') THEN 'STRUCT' WHEN bool_or(type = 'ARRAY') THEN 'ARRAY' WHEN bool_or(type = 'BOOLEAN') THEN 'BOOLEAN'
+                  WHEN bool_or(type = 'VARCHAR') THEN 'STRING' WHEN bool_or(type = 'DOUBLE') THEN 'DOUBLE' ELSE 'BIGINT' END AS type,
+       count(DISTINCT text_no) AS payloads
+FROM f GROUP BY path
+"""
+
 _PURCHASES = _FIRST_EVENTS + """
 , p AS (
   SELECT event_id, received_at, payload FROM ev WHERE event_type = 'purchase' AND coalesce(json_valid(payload), false)

@@ -59,13 +59,20 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "wrong",
+}
+
+
 def is_json(text: Column) -> Column:
-    """True when the whole text is one JSON value; false for null, empty or truncated text, and
-    for text after the value. A parser may stop at the end of a value or allow other quotes; that
-    breaks as soon as the text stands inside a list or an object."""
-    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return in_list.isNotNull() & in_object.isNotNull()
+    """True when the whole text is one JSON value, also if an object repeats a name; false for null,
+    empty or truncated text, and for text after the value. A parser stops at the end of the value it
+    reads; text that goes on after it breaks as soon as it stands inside a list or an object."""
+    in_list = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<string>, wrong string", _STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, wrong string", _STRICT_JSON)
+    return text.isNotNull() & in_list["wrong"].isNull() & in_object["wrong"].isNull()
 
 
 def parsed_payload(text: Column) -> Column:

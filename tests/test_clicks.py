@@ -27,6 +27,7 @@ from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
         ("basket_abandonment", clicks.ABANDONED_BASKETS_SQL),
         ("click_repeat_flags", clicks.REPEAT_FLAGS_SQL),
         ("click_payload_fields", clicks.PAYLOAD_FIELDS_SQL),
+        ("click_payload_schema", clicks.PAYLOAD_SCHEMA_SQL),
         ("purchase_lines", clicks.PURCHASE_LINES_SQL),
         ("purchase_tables_load", clicks.CUSTOMERS_OF_PURCHASES_SQL),
         ("purchases_by_city", clicks.PURCHASES_IN_CITY_SQL),
@@ -83,6 +84,13 @@ def test_sessions_split_on_gaps_across_hour_buckets(spark):
     assert got == [("u1", 1, 0), ("u1", 1, 0), ("u1", 2, 3600), ("u2", 2, 20)]
 
 
+def test_which_texts_are_json(spark):
+    good = ["{}", "[]", '"a"', "1", "-1.5e3", "null", " true ", '{"a":1,"a":2}', '[[{"b":[1,{}]}]]', '{"é":"\\u00e9"}']
+    bad = [None, "", " ", "{", '{"a":1', "{'a':1}", "NaN", "[1,]", "1 2", "1,2", "1] [2", '1} {"a":2', '{"a":1} x', "a", '1,"b":2', "[1}", "01"]
+    df = spark.createDataFrame([(t, t in good) for t in good + bad], "t string, want boolean")
+    assert df.where(ops.is_json(F.col("t")) != F.col("want")).collect() == []
+
+
 def test_sliding_windows_cover_each_event_twelve_times(spark):
     t0 = 1_709_251_200
     events = _events(spark, [("u", t0 + 301, "a", "view", None)])
