@@ -206,18 +206,17 @@ def employee_with_manager(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_levels(spark: SparkSession, root: str) -> DataFrame:
-    return hierarchy.levels(spark, _employees(spark, root).select("employee_id", "manager_id"), "employee_id", "manager_id")
+    return hierarchy.levels(_employees(spark, root).select("employee_id", "manager_id"), "employee_id", "manager_id")
 
 
 def employee_subtrees(spark: SparkSession, root: str, title: str = "IT Manager") -> DataFrame:
     e = _employees(spark, root).select("employee_id", "manager_id", "job_title")
-    starts = e.filter(F.col("job_title") == title)
-    return hierarchy.subtrees(spark, e, "employee_id", "manager_id", starts)
+    return hierarchy.subtrees(e, "employee_id", "manager_id", F.col("job_title") == title)
 
 
 def employee_cascade_delete(spark: SparkSession, root: str, title: str = "Stock Manager") -> DataFrame:
     e = _employees(spark, root).select("employee_id", "manager_id", "job_title")
-    left = hierarchy.cascade_delete(spark, e, "employee_id", "manager_id", F.col("job_title") == title)
+    left = hierarchy.cascade_delete(e, "employee_id", "manager_id", F.col("job_title") == title)
     return left.select("employee_id", "manager_id")
 
 

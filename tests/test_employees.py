@@ -72,10 +72,32 @@ def test_hierarchy_with_loops_and_depth(spark):
     # missing manager, and a start inside the loop and one nested under another start
     edges = [(1, None)] + [(i, i - 1) for i in range(2, 62)] + [(100, 102), (101, 100), (102, 101), (103, 102), (200, 999)]
     df = spark.createDataFrame(edges, "id bigint, parent bigint")
-    lv = {r.id: (r.root_id, r.depth) for r in hierarchy.levels(spark, df, "id", "parent").collect()}
+    lv = {r.id: (r.root_id, r.depth) for r in hierarchy.levels(df, "id", "parent").collect()}
     assert lv == {i: (1, i - 1) for i in range(1, 62)}
     starts = [101, 5, 10]
-    got = {(r.start_id, r.id): r.depth for r in hierarchy.subtrees(spark, df, "id", "parent", df.filter(F.col("id").isin(starts))).collect()}
+    got = {(r.start_id, r.id): r.depth for r in hierarchy.subtrees(df, "id", "parent", F.col("id").isin(starts)).collect()}
     assert got == brute_reach([(c, p) for c, p in edges if p is not None], starts)
-    left = {r.id for r in hierarchy.cascade_delete(spark, df, "id", "parent", F.col("id").isin(101, 30)).collect()}
+    left = {r.id for r in hierarchy.cascade_delete(df, "id", "parent", F.col("id").isin(101, 30)).collect()}
     assert left == set(range(1, 30)) | {200}
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """A chain of 1000 rows that ends in a loop, with starts all along it, and another under a root."""
+    edges = [(i, i - 1) for i in range(2, 1001)] + [(1, 40)] + [(2000, None)] + [(i, i - 1) for i in range(2001, 3001)]
+    df = spark.createDataFrame(edges, "id bigint, parent bigint").repartition(4)
+    rounds, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a: (rounds.append(1), checkpoint(self, *a))[1])
+    assert {(r.id, r.root_id, r.depth) for r in hierarchy.levels(df, "id", "parent").collect()} == {(i, 2000, i - 2000) for i in range(2000, 3001)}
+    assert len(rounds) <= 13
+    starts = [1, 20, 40, 41, 500, 999]
+    got = {(r.start_id, r.id): r.depth for r in hierarchy.subtrees(df, "id", "parent", F.col("id").isin(starts)).collect()}
+    assert got == brute_reach([(c, p) for c, p in edges if p is not None], starts)
+    left = {r.id for r in hierarchy.cascade_delete(df, "id", "parent", F.col("id") == 30).collect()}
+    assert left == set(range(2000, 3001))
+
+
+def test_hierarchies_without_rows_or_starts(spark):
+    df = spark.createDataFrame([(1, 2), (2, 1), (None, 1), (3, None)], "id bigint, parent bigint")
+    assert hierarchy.subtrees(df, "id", "parent", F.lit(None).cast("boolean")).count() == 0
+    assert hierarchy.cascade_delete(df, "id", "parent", F.lit(False)).count() == 4
+    assert hierarchy.levels(df.limit(0), "id", "parent").count() == 0
