@@ -71,6 +71,23 @@ def orphans(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataF
     return refs.join(parent, cond, "left_anti")
 
 
+def with_known_references(batch: DataFrame, key: str, reference: str, known: DataFrame) -> DataFrame:
+    """The largest part of ``batch`` in which every ``reference`` that is not null names a row of
+    ``known`` (one column) or of the part itself, whatever the order of rows.
+
+    Only rows that refer to other new rows are looked at again: a row that is left out takes those with
+    it that nothing else upholds. There is a round for each link of the longest such chain."""
+    known = known.toDF(reference)
+    settled = batch.where(F.col(reference).isNull()).unionByName(batch.join(known, reference, "left_semi")).checkpoint()
+    waiting = batch.where(F.col(reference).isNotNull()).join(known, reference, "left_anti").checkpoint()
+    before, left = None, waiting.count()
+    while left != before:
+        present = settled.unionByName(waiting).select(F.col(key).alias(reference))
+        waiting = waiting.join(present, reference, "left_semi").checkpoint()
+        before, left = left, waiting.count()
+    return settled.unionByName(waiting).select(*batch.columns)
+
+
 def assign_ids(
     spark: SparkSession,
     df: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quillon import tables, workspace
 from quillon.functions.dates import parse_short_date
 from quillon.operators import hierarchy, integrity, merge, ordered
-from quillon.sources import catalog
+from quillon.sources import catalog, versions
 
 PERSON_COLUMNS = ["first_name", "last_name", "email", "phone", "hire_date", "manager_id", "job_title"]
 EMPLOYEE_COLUMNS = ["employee_id", *PERSON_COLUMNS]
@@ -220,12 +220,16 @@ def employee_cascade_delete(spark: SparkSession, root: str, title: str = "Stock
     return left.select("employee_id", "manager_id")
 
 
+def with_new_ids(spark: SparkSession, employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` with the next free ids for new hires, in the order of their changes."""
+    ids = employees.select("employee_id").unionByName(changes.select("employee_id"))
+    top = F.coalesce(ids.agg(F.max("employee_id")).scalar(), F.lit(0))
+    return integrity.assign_ids(spark, changes, "employee_id", ["changed_at", "change_id"], top)
+
+
 def employee_id_assign(spark: SparkSession, root: str) -> DataFrame:
     changes = _changes(spark, root).select("change_id", "employee_id", "changed_at")
-    ids = _employees(spark, root).select("employee_id").unionByName(changes.select("employee_id"))
-    top = F.coalesce(ids.agg(F.max("employee_id")).scalar(), F.lit(0))
-    out = integrity.assign_ids(spark, changes, "employee_id", ["changed_at", "change_id"], top)
-    return out.select("change_id", "employee_id")
+    return with_new_ids(spark, _employees(spark, root), changes).select("change_id", "employee_id")
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -262,3 +266,34 @@ def employee_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = workspace.new_folder(spark, "employees-merged")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*EMPLOYEE_COLUMNS)
+
+
+def load_changes(spark: SparkSession, table: str, changes: DataFrame, rejects: str) -> int:
+    """Load a batch of changes into the versioned table in folder ``table``; returns the new version.
+
+    New hires get ids. A change is rejected if it breaks a column rule, or if it names a manager who is
+    in neither the table nor the rest of the batch; rejected ones are written to the new folder
+    ``rejects`` with all reasons. The newest accepted change of an employee replaces the whole row."""
+    employees = versions.read(spark, table)
+    batch = with_new_ids(spark, employees, changes).checkpoint()
+    fit = batch.where(integrity.rows_passing(batch, EMPLOYEE_RULES))
+    accepted = integrity.with_known_references(fit, "employee_id", "manager_id", employees.select("employee_id")).checkpoint()
+
+    broken = integrity.rule_violations(batch, "change_id", EMPLOYEE_RULES).groupBy("change_id").agg(
+        F.sort_array(F.collect_list(F.concat_ws(": ", "column_name", "violation"))).alias("reasons")
+    )
+    reasons = F.coalesce("reasons", F.array(F.lit("manager_id: unknown"))).alias("reasons")
+    rejected = batch.join(accepted.select("change_id"), "change_id", "left_anti").join(broken, "change_id", "left")
+    rejected.select(*batch.columns, reasons).write.parquet(rejects)
+
+    return versions.merge(
+        winning_changes(accepted), table, lambda rows, newest: merge.upsert(rows, newest, "employee_id", PERSON_COLUMNS, "change_id")
+    )
+
+
+def employee_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    """The employee table after loading the change batch under the table's rules."""
+    out = workspace.new_folder(spark, "employee-load")
+    versions.create(_employees(spark, root), f"{out}/table", "employee_id")
+    load_changes(spark, f"{out}/table", _changes(spark, root), f"{out}/rejects")
+    return versions.read(spark, f"{out}/table").select(*EMPLOYEE_COLUMNS)
