@@ -3,10 +3,13 @@ columns, and each order with its line items as an ordered repeated field."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon import tables
+from quillon.sources import catalog
 
 ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
 LINE_FIELDS = ["l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_tax",
@@ -47,6 +50,14 @@ GROUP BY 1, 2
 """
 
 
+SHIPPING_TIMES_SQL = """
+SELECT o.o_orderkey, CAST(o.o_orderdate AS DATE) AS order_date, count(l.l_orderkey) AS lines,
+       count(l.l_orderkey) - count(l.l_shipdate) AS unshipped, CAST(min(l.l_shipdate) AS DATE) AS first_ship, CAST(max(l.l_shipdate) AS DATE) AS last_ship,
+       CAST(datediff('day', CAST(o.o_orderdate AS DATE), CAST(max(l.l_shipdate) AS DATE)) AS INTEGER) AS ship_days
+FROM orders o LEFT JOIN lineitem l ON l.l_orderkey = o.o_orderkey GROUP BY o.o_orderkey, o.o_orderdate
+"""
+
+
 def order_dimensions(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """One row per order with its customer, nation and region columns. Nation and region are
     joined to the customers first, so the orders meet a single customer-level table; nothing
@@ -96,6 +107,38 @@ def revenue_by_nation(lines: DataFrame, dims: DataFrame) -> DataFrame:
     return dated.groupBy(F.col("n_name").alias("nation"), F.year("o_orderdate").alias("order_year")).agg(F.sum("revenue").alias("revenue"))
 
 
+def shipping_times(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Line items of each order, those not shipped yet, first and last date of shipping, and days from
+    the order to the last. Over tables bucketed by order key no row is shuffled."""
+    shipped = lines.groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("l_shipdate").isNull()).alias("unshipped"),
+        F.min("l_shipdate").cast("date").alias("first_ship"),
+        F.max("l_shipdate").cast("date").alias("last_ship"),
+    )
+    dated = orders.select("o_orderkey", F.col("o_orderdate").cast("date").alias("order_date"))
+    return dated.join(shipped, dated["o_orderkey"] == shipped["l_orderkey"], "left").select(
+        "o_orderkey", "order_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "unshipped")],
+        "first_ship", "last_ship", F.date_diff("last_ship", "order_date").alias("ship_days"),
+    )
+
+
+def save_order_tables(orders: DataFrame, lines: DataFrame, buckets: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Both as catalog tables in as many buckets of the order key each, sorted by it, so that joins and
+    sums by order read them without a shuffle. Take enough buckets that one fits in a task."""
+    spark = orders.sparkSession
+    catalog.ensure_database(spark, "sales")
+    stored = []
+    for name, rows, key in (("orders", orders, "o_orderkey"), ("lineitem", lines, "l_orderkey")):
+        stored.append(spark.table(catalog.save_bucketed_table(rows, "sales", f"{name}_{uuid.uuid4().hex[:8]}", buckets, [key])))
+    return stored[0], stored[1]
+
+
+def order_shipping_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long each order took to ship, from order and line tables stored ready for joining."""
+    return shipping_times(*save_order_tables(tables.load(spark, root, "orders"), tables.load(spark, root, "lineitem")))
+
+
 def _stored_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return order_dimensions(*[tables.load(spark, root, name) for name in ("orders", "customer", "nation", "region")])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quillon import tables, workspace
 from quillon.functions.text import strip_space
+from quillon.operators import asof, ordered
 from quillon.sources import catalog
 
 PAIR = ["item_code", "location"]
@@ -61,6 +62,17 @@ SELECT item_code, location, list(row(move_ref, as_of, qty) ORDER BY as_of, move_
 FROM mv GROUP BY item_code, location
 """
 
+LEVEL_AFTER_EACH_MOVE_SQL = _DISTINCT_MOVES_SQL + """,
+b AS (SELECT item_code, location, as_of, max(qty) AS qty FROM n WHERE kind = 'balance' GROUP BY ALL),
+d AS (SELECT m.*, (SELECT max(b.as_of) FROM b WHERE b.item_code = m.item_code AND b.location = m.location AND b.as_of <= m.as_of) AS balance_as_of
+      FROM mv m)
+SELECT d.item_code, d.location, d.as_of, d.move_ref, d.qty, d.balance_as_of,
+       CAST(coalesce((SELECT b.qty FROM b WHERE b.item_code = d.item_code AND b.location = d.location AND b.as_of = d.balance_as_of), 0)
+         + coalesce((SELECT sum(x.qty) FROM mv x WHERE x.item_code = d.item_code AND x.location = d.location AND x.as_of <= d.as_of
+                     AND (d.balance_as_of IS NULL OR x.as_of > d.balance_as_of)), 0) AS BIGINT) AS level
+FROM d
+"""
+
 ROWS_PER_KIND_SQL = "SELECT kind, count(*) AS rows FROM stock_ledger GROUP BY kind"
 
 # Rows at the path after each save-mode step, as multiples of the ledger's row count.
@@ -124,6 +136,26 @@ def current_balance(ledger: DataFrame, instant: Column | None = None) -> DataFra
     )
 
 
+def level_history(ledger: DataFrame) -> DataFrame:
+    """Each counted movement with the stock ``level`` right after it: the latest stored balance up to
+    then (``balance_as_of``), plus all movements since. Movements at one instant share a level; at the
+    instant of a balance, the balance counts.
+
+    All movements of a pair are summed up in order of time once. What a balance adds to that sum is
+    the same for every movement up to the next balance, so each movement only looks up the last one."""
+    pair = F.to_json(F.struct(*PAIR)).alias("pair")
+    moves = distinct_moves(ledger).select("*", pair)
+    balances = normalised(ledger).where("kind = 'balance'").groupBy(pair, "as_of").agg(F.max("qty").alias("stored"))
+    instants = moves.select("pair", "as_of", "qty").unionByName(balances.select("pair", "as_of", F.lit(0).alias("qty")))
+    instants = instants.groupBy("pair", "as_of").agg(F.sum("qty").alias("qty"))
+    moved = ordered.running_sum(instants, "pair", ["as_of"], "qty", "moved").drop("qty")
+
+    added = balances.join(moved, ["pair", "as_of"]).select("pair", F.col("as_of").alias("balance_as_of"), (F.col("stored") - F.col("moved")).alias("added"))
+    dated = asof.latest_before(moves.join(moved, ["pair", "as_of"], "left"), added, ["pair"], "as_of", "balance_as_of")
+    level = F.col("moved") + F.coalesce("added", F.lit(0))
+    return dated.select(*PAIR, "as_of", "move_ref", F.col("qty").cast("long").alias("qty"), "balance_as_of", level.cast("long").alias("level"))
+
+
 def nested_moves(ledger: DataFrame) -> DataFrame:
     """One row per pair with movements: ``moves`` as an array of (move_ref, as_of, qty) ordered by
     ``as_of`` then ``move_ref``."""
@@ -152,6 +184,11 @@ def stock_balance_as_of(spark: SparkSession, root: str, instant: str = "2024-03-
     return current_balance(load_ledger(spark, root), at).withColumnRenamed("current_qty", "qty")
 
 
+def stock_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stock level of each item and warehouse after every movement."""
+    return level_history(load_ledger(spark, root))
+
+
 def stock_moves_nested(spark: SparkSession, root: str) -> DataFrame:
     return nested_moves(load_ledger(spark, root))
 

@@ -9,6 +9,7 @@ CASES = [
     ("order_lines_flat", orders.ORDER_LINES_FLAT_SQL),
     ("orders_nested_lines", orders.ORDERS_NESTED_SQL),
     ("order_revenue_by_nation", orders.REVENUE_BY_NATION_AND_YEAR_SQL),
+    ("order_shipping_times", orders.SHIPPING_TIMES_SQL),
 ]
 
 
@@ -32,3 +33,11 @@ def test_nesting_round_trips_to_the_lines(spark, sf0001):
     back = unnested.selectExpr("o_orderkey AS l_orderkey", *orders.LINE_FIELDS)
     assert back.exceptAll(lines.select("l_orderkey", *orders.LINE_FIELDS)).count() == 0
     assert lines.select("l_orderkey", *orders.LINE_FIELDS).exceptAll(back).count() == 0
+
+
+def test_stored_orders_join_without_a_shuffle(spark, sf0001):
+    stored = orders.save_order_tables(orders.tables.load(spark, sf0001, "orders"), orders.tables.load(spark, sf0001, "lineitem"), buckets=4)
+    times = orders.shipping_times(*[t.hint("merge") for t in stored])
+    times.collect()
+    plan = times._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
