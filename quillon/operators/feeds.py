@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-# A file of a (prefix, month): letters and digits before the first '_', then six digits that are
-# not followed by another digit. Backups and TAG files match as well.
-MONTH_FILE_PATTERN = r"^([A-Za-z0-9]+)_([0-9]{6})(?![0-9])"
+# A file of a (prefix, month): letters and digits before the first '_', then six digits. Backups and
+# TAG files match as well.
+MONTH_FILE_PATTERN = r"^([A-Za-z0-9]+)_([0-9]{6})"
 
 # A delivery file: data (no TAG part) or TAG, any case; groups are prefix, month, TAG part, suffix.
 DELIVERY_PATTERN = r"(?i)^([a-z0-9]+)_([0-9]{6})_(tag_)?([0-9]+)\.txt$"
@@ -80,17 +80,23 @@ def discover(files: DataFrame) -> DataFrame:
 
 
 def delivery_files(files: DataFrame) -> DataFrame:
-    """Files whose names are delivery names, with their delivery key and kind."""
+    """Files whose names are delivery names, with their delivery key and kind. The suffix is a number
+    of any length, kept as text without leading zeros."""
     name = F.col("name")
     return files.filter(name.rlike(DELIVERY_PATTERN)).select(
         "*",
         F.upper(F.regexp_extract(name, DELIVERY_PATTERN, 1)).alias("prefix"),
         F.regexp_extract(name, DELIVERY_PATTERN, 2).alias("month"),
-        F.regexp_extract(name, DELIVERY_PATTERN, 4).cast("int").alias("suffix"),
+        F.regexp_replace(F.regexp_extract(name, DELIVERY_PATTERN, 4), "^0+(?=.)", "").alias("suffix"),
         (F.regexp_extract(name, DELIVERY_PATTERN, 3) != "").alias("is_tag"),
     )
 
 
+def suffix_number(suffix: str = "suffix") -> Column:
+    """The suffix as an integer; null if it is too long for one."""
+    return F.col(suffix).try_cast("int").alias(suffix)
+
+
 def completeness(files: DataFrame) -> DataFrame:
     """Per delivery named by any source data or TAG file: whether each of the two arrived (an
     empty file counts as arrived) and whether both did."""
@@ -98,7 +104,7 @@ def completeness(files: DataFrame) -> DataFrame:
     return (
         parts.groupBy("prefix", "month", "suffix")
         .agg(F.bool_or(~F.col("is_tag")).alias("has_data"), F.bool_or("is_tag").alias("has_tag"))
-        .withColumn("complete", F.col("has_data") & F.col("has_tag"))
+        .select("prefix", "month", suffix_number(), "has_data", "has_tag", (F.col("has_data") & F.col("has_tag")).alias("complete"))
     )
 
 
@@ -186,7 +192,7 @@ def tag_agreement(files: DataFrame) -> DataFrame:
     )
     records = F.col("tag_records_text").try_cast("long")
     return per.select(
-        "prefix", "month", "suffix", "data_file", "tag_file", "data_lines",
+        "prefix", "month", suffix_number(), "data_file", "tag_file", "data_lines",
         records.alias("tag_records"), "tag_month",
         F.coalesce(F.upper("tag_file_entry") == F.upper("data_file"), F.lit(False)).alias("file_agrees"),
         F.coalesce(records == F.col("data_lines"), F.lit(False)).alias("records_agree"),

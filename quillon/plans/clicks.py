@@ -178,7 +178,7 @@ def click_days_range(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the delivered table.
 
-_EPOCH_TS = (
+EPOCH_TS_SQL = (
     r"CASE WHEN regexp_full_match(DT, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') "
     "THEN make_timestamp(CAST(CAST(DT AS DECIMAL(38,9)) * 1000000 AS BIGINT)) END"
 )
@@ -190,12 +190,12 @@ WITH firsts AS (
     FROM click_stream
   ) WHERE rn = 1
 ), ev AS (
-  SELECT event_id, user_id, lower(event_type) AS event_type, value, payload, received_at, {_EPOCH_TS} AS event_ts
+  SELECT event_id, user_id, lower(event_type) AS event_type, value, payload, received_at, {EPOCH_TS_SQL} AS event_ts
   FROM firsts
 ), timed AS (SELECT * FROM ev WHERE event_ts IS NOT NULL)
 """
 
-EPOCH_TIMES_SQL = f"SELECT event_id, received_at, DT, {_EPOCH_TS} AS event_ts FROM click_stream"
+EPOCH_TIMES_SQL = f"SELECT event_id, received_at, DT, {EPOCH_TS_SQL} AS event_ts FROM click_stream"
 
 FIRST_DELIVERIES_SQL = """
 SELECT DT, event_id, user_id, event_type, page, value, payload, received_at FROM (
@@ -274,7 +274,7 @@ SELECT user_id, session_start, session_end, basket_value FROM (
 """
 
 REPEAT_FLAGS_SQL = f"""
-WITH t AS (SELECT event_id, user_id, received_at, {_EPOCH_TS} AS event_ts FROM click_stream)
+WITH t AS (SELECT event_id, user_id, received_at, {EPOCH_TS_SQL} AS event_ts FROM click_stream)
 SELECT event_id, user_id, event_ts, received_at, prev_event_id, coalesce(prev_event_id = event_id, false) AS is_repeat
 FROM (
   SELECT *, lag(event_id) OVER (PARTITION BY user_id ORDER BY event_ts, received_at, event_id) AS prev_event_id
@@ -346,7 +346,7 @@ FROM p WHERE json_extract_string(payload, '$.customer.city') = 'Mühlendorf'
 
 _GOOD = f"""
 WITH g AS (
-  SELECT event_id, user_id, lower(event_type) AS event_type, {_EPOCH_TS} AS event_ts,
+  SELECT event_id, user_id, lower(event_type) AS event_type, {EPOCH_TS_SQL} AS event_ts,
          TRY_CAST(nullif(trim(value), '') AS DOUBLE) AS value, payload
   FROM click_stream
 ), good AS (

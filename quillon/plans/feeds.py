@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 from quillon import tables, workspace
 from quillon.functions.dates import previous_month_yyyymm
 from quillon.functions.text import strip_space
-from quillon.operators import feeds
+from quillon.operators import feeds, ordered
 
 # Marker of a database logon failure in a job log (an invalid user name or password).
 LOGON_ERROR_MARKER = "ORA-01017"
 
 # DuckDB's regular expressions have no look-ahead, so "six digits not followed by a digit" is
 # written with an explicit next character or the end of the name.
-_MONTH_FILE_SQL = "'^([A-Za-z0-9]+)_([0-9]{6})([^0-9]|$)'"
+_MONTH_FILE_SQL = "'^([A-Za-z0-9]+)_([0-9]{6})'"
 _DELIVERY_SQL = "'(?i)^([a-z0-9]+)_([0-9]{6})_(tag_)?([0-9]+)\\.txt$'"
 
 REPORTING_MONTH_SQL = """
@@ -37,6 +37,14 @@ SELECT run_id,
 FROM job_runs
 """
 
+JOB_OUTAGES_SQL = f"""
+WITH s AS ({RUN_STATUS_SQL}), r AS (SELECT job_name, run_id, started_at, status FROM job_runs JOIN s USING (run_id) WHERE status <> 'UNKNOWN'),
+n AS (SELECT *, count(*) FILTER (WHERE status = 'SUCCESS') OVER (PARTITION BY job_name ORDER BY started_at, run_id) AS good FROM r)
+SELECT job_name, arg_min(run_id, (started_at, run_id)) AS first_run_id, min(started_at) AS failed_from, count(*) AS failed_runs,
+       (SELECT min(started_at) FROM n g WHERE g.job_name = n.job_name AND g.status = 'SUCCESS' AND g.good = n.good + 1) AS recovered_at
+FROM n WHERE status = 'FAILED' GROUP BY job_name, good
+"""
+
 DISCOVERED_FILES_SQL = f"""
 WITH f AS (
   SELECT upper(regexp_extract(name, {_MONTH_FILE_SQL}, 1)) AS prefix, regexp_extract(name, {_MONTH_FILE_SQL}, 2) AS month,
@@ -49,7 +57,7 @@ FROM f
 
 _SOURCE_DELIVERY_FILES_SQL = f"""
   SELECT name, content, upper(regexp_extract(name, {_DELIVERY_SQL}, 1)) AS prefix, regexp_extract(name, {_DELIVERY_SQL}, 2) AS month,
-         CAST(regexp_extract(name, {_DELIVERY_SQL}, 4) AS INTEGER) AS suffix, regexp_extract(name, {_DELIVERY_SQL}, 3) <> '' AS is_tag
+         TRY_CAST(regexp_extract(name, {_DELIVERY_SQL}, 4) AS INTEGER) AS suffix, regexp_extract(name, {_DELIVERY_SQL}, 3) <> '' AS is_tag
   FROM feed_files WHERE side = 'source' AND regexp_matches(name, {_DELIVERY_SQL})
 """
 
@@ -126,7 +134,7 @@ named AS (
   SELECT string_split(substr(line, 18), '/')[-1], 'looked for' FROM looked WHERE starts_with(line, 'Retail file name ')),
 d AS (
   SELECT upper(regexp_extract(name, {_DELIVERY_SQL}, 1)) AS prefix, regexp_extract(name, {_DELIVERY_SQL}, 2) AS month,
-         CAST(regexp_extract(name, {_DELIVERY_SQL}, 4) AS INTEGER) AS suffix, regexp_extract(name, {_DELIVERY_SQL}, 3) <> '' AS is_tag, status
+         TRY_CAST(regexp_extract(name, {_DELIVERY_SQL}, 4) AS INTEGER) AS suffix, regexp_extract(name, {_DELIVERY_SQL}, 3) <> '' AS is_tag, status
   FROM named WHERE regexp_matches(name, {_DELIVERY_SQL})),
 g AS (
   SELECT prefix, month, suffix,
@@ -177,6 +185,25 @@ def run_status(runs: DataFrame, marker: str = LOGON_ERROR_MARKER) -> DataFrame:
     return runs.select("run_id", status.alias("status"), final.cast("int").alias("final_code"))
 
 
+def outages(runs: DataFrame) -> DataFrame:
+    """Every outage of each job: its first failed run, how many runs failed, and when the job ran well
+    again. Runs of unknown status are passed over.
+
+    Failed runs with the same number of good runs before them are one outage, and the next good run
+    ends it."""
+    known = runs.select("run_id", "job_name", "started_at").join(run_status(runs), "run_id").where("status <> 'UNKNOWN'")
+    known = known.withColumn("good", (F.col("status") == "SUCCESS").cast("long"))
+    counted = ordered.running_sum(known, "job_name", ["started_at", "run_id"], "good", "good_runs")
+    failed, first = F.col("good") == 0, F.struct("started_at", "run_id")
+    spans = counted.groupBy("job_name", "good_runs").agg(
+        F.min(F.when(failed, first)).alias("first"), F.count_if(failed).alias("failed_runs"), F.min(F.when(~failed, F.col("started_at"))).alias("recovered_at")
+    )
+    ends = spans.select("job_name", (F.col("good_runs") - 1).alias("good_runs"), "recovered_at")
+    return spans.where("failed_runs > 0").drop("recovered_at").join(ends, ["job_name", "good_runs"], "left").select(
+        "job_name", F.col("first.run_id").alias("first_run_id"), F.col("first.started_at").alias("failed_from"), "failed_runs", "recovered_at"
+    )
+
+
 def redact_logs(runs: DataFrame) -> DataFrame:
     """Every run with its log's printed passwords masked, and ``held`` set on runs whose log
     printed one, so they can be kept back from wider access. No run is dropped."""
@@ -196,6 +223,10 @@ def run_reporting_month(spark: SparkSession, root: str) -> DataFrame:
     return reporting_month(load_runs(spark, root))
 
 
+def job_outages(spark: SparkSession, root: str) -> DataFrame:
+    return outages(load_runs(spark, root))
+
+
 def job_run_status(spark: SparkSession, root: str) -> DataFrame:
     return run_status(load_runs(spark, root))
 
@@ -329,7 +360,7 @@ def transfer_report(checks: DataFrame, ledger: DataFrame, runs_per_month: DataFr
         .otherwise("held")
     )
     report = per_delivery.select(
-        "month", "prefix", "suffix", "has_data", "has_tag", "all_landed_equal", "problems",
+        "month", "prefix", feeds.suffix_number(), "has_data", "has_tag", "all_landed_equal", "problems",
         action.alias("action"), "data_file", "lines", "digest",
     )
     return runs_per_month.join(report, "month", "left").withColumn(

@@ -12,6 +12,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     ("run_reporting_month", feeds.REPORTING_MONTH_SQL),
     ("job_run_status", feeds.RUN_STATUS_SQL),
+    ("job_outages", feeds.JOB_OUTAGES_SQL),
     ("feed_discover", feeds.DISCOVERED_FILES_SQL),
     ("feed_completeness", feeds.DELIVERY_COMPLETENESS_SQL),
     ("feed_checksums", feeds.FILE_DIGESTS_SQL),
@@ -88,7 +89,8 @@ def test_discover_completeness_and_reconcile(spark):
     ])
     seqs = {r.name: (r.prefix, r.month, r.seq) for r in ops.discover(files).collect()}
     assert seqs == {"ABC_202401_0.txt": ("ABC", "202401", 1), "ABC_202401_TAG_0.txt": ("ABC", "202401", 2),
-                    "abc_202401_1.txt": ("ABC", "202401", 3), "ABC_202401_0.txt.bak": ("ABC", "202401", 4)}
+                    "abc_202401_1.txt": ("ABC", "202401", 3), "ABC_202401_0.txt.bak": ("ABC", "202401", 4),
+                    "XY9_2024011_0.txt": ("XY9", "202401", 1)}
     done = {(r.prefix, r.month, r.suffix): (r.has_data, r.has_tag, r.complete) for r in ops.completeness(files).collect()}
     assert done == {("ABC", "202401", 0): (True, True, True), ("ABC", "202401", 1): (True, False, False)}
     status = {r.name: r.status for r in ops.reconcile(files).collect()}
@@ -201,3 +203,25 @@ def test_tag_agreement(spark):
     got = {r.suffix: (r.data_lines, r.tag_records, r.file_agrees, r.records_agree, r.month_agrees)
            for r in ops.tag_agreement(files).collect()}
     assert got == {0: (2, 2, True, True, True), 1: (1, 5, True, False, False), 2: (None, None, False, False, False)}
+
+
+def test_suffixes_too_long_for_an_integer(spark, tmp_path):
+    """Such deliveries stay apart from each other, are loaded, and have no number."""
+    names = ["AB_202401_99999999999.txt", "AB_202401_TAG_99999999999.txt", "AB_202401_88888888888.txt", "AB_202401_007.txt", "AB_202401_TAG_7.txt"]
+    files = drop(spark, [(side, name, b"x\n") for side in ("source", "landed") for name in names])
+    got = sorted(((r.suffix or 0), r.complete) for r in ops.completeness(files).collect())
+    assert got == [(0, False), (0, True), (7, True)]
+    assert {r.name for r in ops.load_once(spark, files, f"{tmp_path}/t", f"{tmp_path}/l").collect()} == {names[0], names[3]}
+    assert ops.tag_agreement(files).count() == 3
+    log = spark.createDataFrame([("Retail file name /in/AB_202402_TAG_77777777777.txt",)], "log_text string")
+    assert {(r.month, r.expected, r.complete) for r in ops.month_summary(files, log).collect()} == {("202401", 3, 2), ("202402", 1, 0)}
+
+
+def test_outages_in_plain_python(spark):
+    """Ties in time, unknown runs inside an outage, and one that has not ended."""
+    start, codes = dt.datetime(2024, 3, 1), "FF?F.F..?F??FF"
+    rows = [(i, "a", start + dt.timedelta(days=i // 2), {"F": 1, ".": 0, "?": None}[c], None) for i, c in enumerate(codes)] + [(99, "b", start, 0, "ORA-01017")]
+    runs = spark.createDataFrame(rows, "run_id long, job_name string, started_at timestamp, return_code int, log_text string")
+    day = lambda n: start + dt.timedelta(days=n)
+    assert sorted(tuple(r) for r in feeds.outages(runs).collect()) == [
+        ("a", 0, day(0), 3, day(2)), ("a", 5, day(2), 1, day(3)), ("a", 9, day(4), 3, None), ("b", 99, day(0), 1, None)]

@@ -195,3 +195,13 @@ def test_infer_sampled_reads_every_line(spark, tmp_path):
         fh.write("a,b\n" + "\n".join(f"{i},x{i}" for i in range(200)) + "\n")
     df = fc.infer_flights_csv(spark, path, sampling_ratio=0.5)
     assert dict(df.dtypes)["a"] == "int" and df.count() == 200
+
+
+def test_lines_of_white_space_are_malformed(spark, tmp_path):
+    record = "1/2/2023,AB,1,AAA,City,BBB,City,1,1,1,1,1,1,0,10"
+    (tmp_path / "f.csv").write_text("\n".join([",".join(fl.FLIGHT_COLUMNS), record, "   ", "", record]) + "\n")
+    kept = fc.read_flights_csv_permissive(spark, str(tmp_path)).collect()
+    assert sorted(r.corrupt_record or "" for r in kept) == ["", "", "   "]
+    assert fc.read_flights_csv(spark, str(tmp_path), "DROPMALFORMED").count() == 2
+    with pytest.raises(Exception, match="only white space"):
+        fc.read_flights_csv(spark, str(tmp_path)).collect()
