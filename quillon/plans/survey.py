@@ -80,7 +80,7 @@ def registered_functions(spark: SparkSession, pattern: str) -> list[str]:
 def register_gender_function(spark: SparkSession, name: str = "gender_label") -> str:
     """Register the gender rule under ``name`` so SQL text can call it; returns the name after
     finding it in the session's function catalog."""
-    spark.udf.register(name, python_gender_label, "string")
+    spark.udf.register(name, F.udf(python_gender_label, "string", useArrow=True))
     if name not in registered_functions(spark, name):
         raise RuntimeError(f"function {name} missing from the catalog listing")
     return name

@@ -9,13 +9,13 @@ from __future__ import annotations
 import secrets
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillon import tables, workspace
 from quillon.functions.dates import MICROS_PER_DAY, utc_date, utc_hour_of_day
-from quillon.operators import ordered
+from quillon.operators import layout, ordered
 
 TXN_ORDER = ["txn_ts", "txn_id"]
 TXN_COLUMNS = ["txn_id", "user_id", "txn_type", "location", "merchant_cat", "amount", "txn_ts", "is_fraud"]
@@ -179,6 +179,36 @@ def txn_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return amount_anomalies(load_txns(spark, root))
 
 
+def daily_amounts(txns: DataFrame) -> DataFrame:
+    """A quantile sketch of the amounts of each user and UTC day. Sketches of any days can be merged, so
+    the table is kept and only new days are added to it."""
+    known = txns.where(F.col("amount").isNotNull())
+    return known.groupBy("user_id", utc_date(F.col("txn_ts")).alias("day")).agg(F.kll_sketch_agg_double("amount").alias("amounts"))
+
+
+def outlying_amounts(txns: DataFrame, amounts: DataFrame, spread: float = 3.0, least: int = 8) -> DataFrame:
+    """Transactions whose amount lies more than ``spread`` times the width of the user's middle half
+    outside that half, with ``times`` that width from the median. Up to a quarter of the user's amounts may
+    be outliers without moving these limits, while they would widen a mean and deviation.
+
+    ``amounts`` are the sketches of the days to compare with. Users with fewer than ``least`` amounts or
+    no width have no outliers."""
+    merged = amounts.groupBy("user_id").agg(F.kll_merge_agg_double("amounts").alias("all"))
+    quarters = F.kll_sketch_get_quantile_double("all", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    usual = merged.where(F.kll_sketch_get_n_double("all") >= least).select("user_id", quarters.alias("q"))
+    usual = usual.select("user_id", F.col("q")[0].alias("low"), F.col("q")[1].alias("median"), F.col("q")[2].alias("high"))
+    width = F.col("high") - F.col("low")
+    outside = (F.col("amount") < F.col("low") - spread * width) | (F.col("amount") > F.col("high") + spread * width)
+    return txns.join(usual.where(width > 0), "user_id").where(outside).select(
+        "txn_id", "user_id", "amount", "median", ((F.col("amount") - F.col("median")) / width).alias("times")
+    )
+
+
+def txn_outlying_amounts(spark: SparkSession, root: str) -> DataFrame:
+    txns = load_txns(spark, root)
+    return outlying_amounts(txns, daily_amounts(txns))
+
+
 def amount_percentiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile per type from mergeable quantile sketches; the rank
     error is at most 1 / ``accuracy``."""
@@ -291,6 +321,22 @@ def txn_clustered_layout(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*TXN_COLUMNS, "txn_date")
 
 
+def file_ranges(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Per file of a Parquet folder: its number, rows, and the smallest and largest value of each column."""
+    found = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *[how(c).alias(f"{name}_{c}") for c in columns for how, name in ((F.min, "least"), (F.max, "most"))]
+    )
+    return found.withColumn("file", F.row_number().over(Window.orderBy("file")))
+
+
+def txn_two_way_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions written so that filters on the user and on the amount both skip most files; returns
+    what each file covers."""
+    path = workspace.new_folder(spark, "txns-along-curve")
+    layout.write_along_curve(load_txns(spark, root), path, ["user_id", "amount"], files=64)
+    return file_ranges(spark, path, ["user_id", "amount"])
+
+
 def month_suffixes(first: str, last: str) -> list[str]:
     """yyyyMM texts from ``first`` to ``last`` inclusive."""
     y, m = int(first[:4]), int(first[4:])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillon.functions.dates import MICROS_PER_HOUR, epoch_text_to_timestamp, utc_date, utc_hour
-from quillon.operators.ordered import time_bucket
+from quillon.operators.ordered import BUCKET, bucketed, time_bucket
 
 RAW_COLUMNS = ["DT", "event_id", "user_id", "event_type", "page", "value", "payload", "received_at"]
 
@@ -175,14 +175,6 @@ def type_pivot(events: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    cond = None
-    for lc, rc in pairs:
-        e = left[lc].eqNullSafe(right[rc])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, "inner")
-
-
 def session_ids(events: DataFrame, key: str, ts: str, gap_minutes: int = 60, tiebreak: str = "event_id",
                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Add ``session_no``: the number of the key's session holding each event, where a session
@@ -194,22 +186,21 @@ def session_ids(events: DataFrame, key: str, ts: str, gap_minutes: int = 60, tie
     bucket plus a per-key offset over that small table.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    staged = events.withColumn("__m", F.unix_micros(F.col(ts))).withColumn("__b", time_bucket(F.col(ts), bucket_micros))
-    inside = Window.partitionBy(key, "__b").orderBy("__m", tiebreak)
+    staged = bucketed(events, key, ts, bucket_micros).withColumn("__m", F.unix_micros(F.col(ts)))
+    inside = Window.partitionBy(*BUCKET).orderBy("__m", tiebreak)
     local = staged.withColumn("__prev", F.lag("__m").over(inside))
     split = F.col("__prev").isNotNull() & ((F.col("__m") - F.col("__prev")) > gap)
     # Starts inside a bucket are counted from the local window; whether a bucket's first row
     # starts a session depends on the gap from the previous bucket's last row.
-    edges = local.groupBy(key, "__b").agg(
+    edges = local.groupBy(*BUCKET).agg(
         F.min("__m").alias("__lo"), F.max("__m").alias("__hi"), F.count_if(split).alias("__inner")
     )
-    by_key = Window.partitionBy(key).orderBy("__b")
+    by_key = Window.partitionBy("__k", "__null").orderBy("__b")
     edges = edges.withColumn("__prev_hi", F.lag("__hi").over(by_key)).withColumn(
         "__opens", (F.col("__prev_hi").isNull() | ((F.col("__lo") - F.col("__prev_hi")) > gap)).cast("long")
     )
     offsets = edges.select(
-        F.col(key).alias("__k"),
-        F.col("__b").alias("__ob"),
+        *BUCKET,
         "__opens",
         F.coalesce(
             F.sum(F.col("__opens") + F.col("__inner")).over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
@@ -219,11 +210,9 @@ def session_ids(events: DataFrame, key: str, ts: str, gap_minutes: int = 60, tie
     is_start = F.when(F.col("__prev").isNull(), F.col("__opens")).otherwise(
         ((F.col("__m") - F.col("__prev")) > gap).cast("long")
     )
-    numbered = _null_safe_join(local, offsets, [(key, "__k"), ("__b", "__ob")]).withColumn("__start", is_start)
+    numbered = local.join(offsets, BUCKET).withColumn("__start", is_start)
     running = F.sum("__start").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return numbered.withColumn("session_no", F.col("__before") + running).drop(
-        "__m", "__b", "__prev", "__k", "__ob", "__opens", "__before", "__start"
-    )
+    return numbered.select(*events.columns, (F.col("__before") + running).alias("session_no"))
 
 
 def session_pieces(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
@@ -267,18 +256,14 @@ def repeat_flags(rows: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataF
     whether this row repeats it. The previous row of a bucket's first row comes from the
     last row of the user's previous non-empty bucket."""
     order = ["event_ts", "received_at", "event_id"]
-    staged = rows.withColumn("__b", time_bucket(F.col("event_ts"), bucket_micros))
-    inside = Window.partitionBy("user_id", "__b").orderBy(*order)
+    staged = bucketed(rows, "user_id", "event_ts", bucket_micros)
+    inside = Window.partitionBy(*BUCKET).orderBy(*order)
     local = staged.withColumn("__prev", F.lag("event_id").over(inside)).withColumn(
         "__first", F.row_number().over(inside) == 1
     )
-    lasts = staged.groupBy("user_id", "__b").agg(F.max_by("event_id", F.struct(*order)).alias("__last"))
-    carried = lasts.select(
-        F.col("user_id").alias("__k"),
-        F.col("__b").alias("__ob"),
-        F.lag("__last").over(Window.partitionBy("user_id").orderBy("__b")).alias("__carry"),
-    )
-    joined = _null_safe_join(local, carried, [("user_id", "__k"), ("__b", "__ob")])
+    lasts = staged.groupBy(*BUCKET).agg(F.max_by("event_id", F.struct(*order)).alias("__last"))
+    by_user = Window.partitionBy("__k", "__null").orderBy("__b")
+    joined = local.join(lasts.select(*BUCKET, F.lag("__last").over(by_user).alias("__carry")), BUCKET)
     prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
     return joined.select(
         "event_id", "user_id", "event_ts", "received_at", prev.alias("prev_event_id"),

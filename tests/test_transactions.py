@@ -3,10 +3,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quillon.operators import ordered
+from quillon.operators import layout, ordered
 from quillon.plans import transactions as tx
 from tests.oracle import assert_same, duck
 
+T0 = dt.datetime(2024, 3, 1)
+
 
 @pytest.mark.parametrize(
     "fn,sql",
@@ -117,3 +119,36 @@ def test_clustered_files_sorted(spark, sf001):
     for r in per_file.select("f").distinct().limit(5).collect():
         users = [x.user_id for x in spark.read.parquet(r.f).select("user_id").collect()]
         assert users == sorted(users)
+
+
+def test_groups_of_outliers_are_found(spark):
+    """Made-up amounts: a tenth of one user's are alike and far off, which widens the deviation so much
+    that they lie within three of them."""
+    usual = [(i, 1, 50.0 + i % 40, T0) for i in range(180)]
+    planted = [(1000 + i, 1, 5000.0 + i, T0) for i in range(20)]
+    few, flat = [(2000 + i, 2, float(10**i), T0) for i in range(5)], [(3000 + i, 3, 7.0 if i else 9.0, T0) for i in range(20)]
+    df = spark.createDataFrame([*usual, *planted, *few, *flat, (4000, 1, None, T0)], "txn_id long, user_id long, amount double, txn_ts timestamp")
+    later = df.withColumn("txn_ts", F.timestamp_seconds(1_709_251_200 + F.col("txn_id") * 86_400))
+    for rows in (df, later):
+        got = {r.txn_id for r in tx.outlying_amounts(rows, tx.daily_amounts(rows)).collect()}
+        assert got == {t[0] for t in planted}
+    assert tx.amount_anomalies(df).where("user_id = 1").count() == 0
+
+
+def test_filters_on_either_column_skip_most_files(spark, sf001):
+    ranges = tx.txn_two_way_layout(spark, sf001).collect()
+    txns = tx.load_txns(spark, sf001)
+    assert sum(r.rows for r in ranges) == txns.count() and len(ranges) > 40
+    for column in ("user_id", "amount"):
+        share = []
+        for value in [r[0] for r in txns.where(f"{column} is not null").select(column).orderBy("txn_id").limit(50).collect()]:
+            share.append(sum(r[f"least_{column}"] is not None and r[f"least_{column}"] <= value <= r[f"most_{column}"] for r in ranges) / len(ranges))
+        assert sum(share) / len(share) < 0.3
+
+
+def test_curve_with_nulls_and_one_value(spark, tmp_path):
+    df = spark.createDataFrame([(None, 1.0), (3, None), (3, 2.0), (None, None)], "a long, b double")
+    layout.write_along_curve(df, f"{tmp_path}/some", ["a", "b"], files=3)
+    assert spark.read.parquet(f"{tmp_path}/some").exceptAll(df).count() == 0 and spark.read.parquet(f"{tmp_path}/some").count() == 4
+    layout.write_along_curve(df.limit(0), f"{tmp_path}/none", ["a", "b"], files=3)
+    assert spark.read.parquet(f"{tmp_path}/none").count() == 0
