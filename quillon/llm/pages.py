@@ -1,17 +1,20 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-The first pass decides the blocks that show what they are: by where they stand (menus, footers,
-adverts, comments), by how much of them is link text, and by their length and share of stop words.
-In the second, the blocks that were too short to tell take the label of the nearest decided ones.
-
-Names in class, id and role can mislead: a page may have a section called "search", or an article
-about adverts. So what a part holds can overrule its name.
+The first pass decides each block that is long enough by its text: a share of stop words as in
+sentences makes it main text, much link text or few stop words make it a menu, a list or a notice. In
+the second, the blocks that were too short to tell take the label of the nearest decided ones.
+
+What a page says about its parts is further evidence. Menus, footers, forms, comments and adverts do
+not take part if their tags or names say so, and an article with running text leaves out what stands
+around it. But names can mislead: a page may have a section called "search", or an article about
+adverts. So a part that holds more running text than all unnamed ones counts as text whatever its name.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,10 +27,13 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Tags whose content is not markup, or no text for readers.
-RAW_TAGS = frozenset("script style noscript template title textarea iframe object svg math audio video canvas select button".split())
-#: Tags that never hold main text.
-SIDE_TAGS = frozenset("nav aside footer form menu dialog fieldset".split())
+#: Tags whose content is not markup; without an end tag they reach to the end of the page.
+RAW_TAGS = frozenset("script style noscript template title textarea iframe".split())
+#: Tags whose content is no text for readers; without an end tag they are passed over.
+NO_TEXT_TAGS = frozenset("object svg math audio video canvas select button".split())
+#: Tags that never hold main text. A form may hold the whole page, article included.
+SIDE_TAGS = frozenset("nav aside footer menu dialog".split())
+FORM_TAGS = frozenset(("form", "fieldset"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN_TAGS = frozenset(("article", "main"))
 #: Words in a tag's class, id or role that mark parts beside the main text.
@@ -42,6 +48,8 @@ TELLING_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising comment comments disqus newsletter promo promoted promotion replies reply"
     " respond sidebar sponsor sponsored subscribe".split()
 )
+#: Those that also name the layout around an article.
+LAYOUT_WORDS = frozenset(("sidebar",))
 ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising sponsored".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Frequent function words of English, German, French and Spanish.
@@ -56,10 +64,11 @@ STOP_WORDS = frozenset(
     " sobre su sus también un una y ya".split()
 )
 
-#: Rules for blocks outside the page's own main elements.
+#: Characters from which a block can tell, its largest share of link text, and its smallest of stop words.
 SHORT, MOST_LINKED, LEAST_STOP_WORDS = 70, 0.4, 0.15
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+_QUOTE_OR_END = re.compile(r"""[>"']""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Names of a state, a topic or a page builder's box, which do not say what a part is.
 _NO_PART = re.compile(
@@ -70,6 +79,7 @@ _NO_PART = re.compile(
 _ID = re.compile(r"""(?<![\w-])id\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SAME_TAGS = {tag: re.compile(rf"<(/?){tag}(?![\w:-])[^>]*>", re.I) for tag in NO_TEXT_TAGS}
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW_TAGS}
 
 
@@ -89,17 +99,51 @@ def _names(tag: str, attributes: str) -> set[str]:
     """The words in a tag's class, id and role that mark parts beside the main text."""
     if not attributes or tag in ("html", "body", "main"):
         return set()
-    if tag in HEADINGS or tag == "section":  # their ids are link targets, made from the title
+    if tag in HEADINGS:  # their ids are link targets, made from the title
         attributes = _ID.sub("", attributes)
     names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))
-    return {w.lower() for w in _WORD.findall(_NO_PART.sub(" ", names))} & SIDE_WORDS if names else set()
+    words = {w.lower() for w in _WORD.findall(_NO_PART.sub(" ", names))} & SIDE_WORDS if names else set()
+    return words & TELLING_WORDS if tag in HEADINGS else words
+
+
+def _tag_end(page: str, at: int, lost: set[int]) -> int:
+    """Where the tag ends whose attributes begin at ``at``, or -1. Quotes may hold ``>``; if one is never
+    closed, the tag ends at the first. ``lost`` keeps the quotes from which no end is reached, so that
+    none is followed twice."""
+    start, followed = at, []
+    while mark := _QUOTE_OR_END.search(page, at):
+        if mark[0] == ">":
+            return mark.end()
+        if mark.start() in lost:
+            break
+        followed.append(mark.start())
+        at = page.find(mark[0], mark.end()) + 1
+        if not at:
+            break
+    lost.update(followed)
+    return page.find(">", start) + 1 or -1
+
+
+def _inline_end(page: str, name: str, at: int) -> int:
+    """Where an element within a line ends, others of its kind inside it included. If there are too few end
+    tags it ends at the first, and at ``at`` if there is none."""
+    depth, first = 1, at
+    for tag in re.compile(rf"<(/?){re.escape(name)}(?![\w:-])[^>]*>", re.I).finditer(page, at):
+        depth += -1 if tag[1] else 1
+        first = tag.end() if tag[1] and first == at else first
+        if not depth:
+            return tag.end()
+    return first
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in order, with references decoded and white space
     turned into single spaces. Unclosed and misplaced tags are taken as browsers take them."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool, int, bool]] = [("", False, False, 0, False)]  # tag, main, side, part, telling
+    stack: list[tuple[str, bool, bool, int, bool, bool]] = [("", False, False, 0, False, False)]  # tag, main, side, part, telling, form
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
+    lost: set[int] = set()
     heading, links, at, parts = False, 0, 0, 0
     block = Block(False, False, False)
 
@@ -109,21 +153,39 @@ def blocks(page: str) -> list[Block]:
             block.linked = sum(len(" ".join(html.unescape(t).split())) for t, link in block.pieces if link)
             if block.text:
                 found.append(block)
-        _, main, side, part, telling = stack[-1]
-        return Block(main, side, heading, part, telling)
+        _, main, side, part, telling, form = stack[-1]
+        return Block(main, side or form, heading, part, telling)
+
+    def closed(depth: int) -> None:
+        opened.subtract(entry[0] for entry in stack[depth:])
+        del stack[depth:]
 
-    for tag in iter(lambda: _TAG.search(page, at), None):
+    for tag in iter(lambda: _MARKUP.search(page, at), None):
         if tag.start() > at:
             block.pieces.append((page[at : tag.start()], links > 0))
-        at = tag.end()
-        name = (tag[2] or tag[5] or "").lower()
-        closing, attributes = (tag[1] or tag[4]), tag[3] or tag[6] or ""
+        if tag[1]:
+            end = page.find("-->", tag.end())
+            at = end + 3 if end >= 0 else len(page)  # without an end, a comment reaches to that of the page
+            continue
+        at = _tag_end(page, tag.end(), lost)
+        if at < 0:  # no tag ends from here on
+            at = tag.start()
+            break
+        name, closing = (tag[3] or "").lower(), tag[2]
+        attributes = page[tag.end() : at - 1]
         if not name:
             continue
         if name in RAW_TAGS and not closing:
             if not attributes.endswith("/"):
                 end = _RAW_ENDS[name].search(page, at)
                 at = end.end() if end else len(page)
+        elif name in NO_TEXT_TAGS and not closing:
+            if not attributes.endswith("/") and name not in endless:
+                other = _SAME_TAGS[name].search(page, at)
+                if other and other[1]:
+                    at = other.end()
+                elif not other:
+                    endless.add(name)
         elif name == "br":
             block.pieces.append((" ", False))
         elif name == "a":
@@ -131,103 +193,92 @@ def blocks(page: str) -> list[Block]:
         elif name in BLOCK_TAGS:
             heading, links = (name in HEADINGS and not closing), 0
             if closing:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-                if depth:
-                    del stack[depth:]
+                if opened[name] > 0:
+                    closed(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name))
             elif name not in VOID_TAGS:
                 if stack[-1][0] == "p" or stack[-1][0] in HEADINGS or name == stack[-1][0] in ("li", "td", "th", "tr", "dd", "dt"):
-                    stack.pop()
-                _, main, side, part, telling = stack[-1]
+                    closed(len(stack) - 1)
+                _, main, side, part, telling, form = stack[-1]
                 names, hidden = _names(name, attributes), bool(_HIDDEN.search(attributes)) and name not in ("html", "body")
-                if name in MAIN_TAGS and not main and not hidden and not names & TELLING_WORDS:
-                    main, side, part, telling = True, False, 0, False
+                tells = bool(names & (TELLING_WORDS if main else TELLING_WORDS - LAYOUT_WORDS))
+                if name in MAIN_TAGS and not (main or hidden or side or telling or tells):
+                    main, part, form = True, 0, False
                 else:
                     side = side or hidden or name in SIDE_TAGS or (name == "header" and not main)
-                    telling = telling or bool(names & TELLING_WORDS)
+                    form, telling = form or name in FORM_TAGS, telling or tells
                     if names and not part:
                         parts += 1
                         part = parts
-                stack.append((name, main, side, part, telling))
+                stack.append((name, main, side, part, telling, form))
+                opened[name] += 1
             block = ended()
-        elif not closing and name not in VOID_TAGS and attributes and (_HIDDEN.search(attributes) or _names(name, attributes) & ADVERT_WORDS):
-            # A hidden word or an advert within a line, up to its end tag. Other names there mark words of the text.
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else at
+        elif not closing and name not in VOID_TAGS and attributes and name not in endless and (_HIDDEN.search(attributes) or _names(name, attributes) & ADVERT_WORDS):
+            # A hidden word or an advert within a line. Other names there mark words of the text.
+            end = _inline_end(page, name, at)
+            if end == at:
+                endless.add(name)
+            at = end
     if at < len(page):
         block.pieces.append((page[at:], links > 0))
     ended()
     return found
 
 
-def _running(text: str) -> bool:
-    """Whether as many words are stop words as in sentences."""
-    words = text.lower().split()
-    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
-
-
-def _misnamed(found: list[Block]) -> set[int]:
-    """Parts that hold text in spite of their names: a long block with few links, or sentences in short ones."""
-    texts: dict[int, list[str]] = {}
-    for b in found:
-        if b.part and not b.side and not b.heading and b.linked <= MOST_LINKED * len(b.text):
-            texts.setdefault(b.part, []).append(b.text)
-    return {part for part, own in texts.items() if max(map(len, own)) >= SHORT or (len(text := " ".join(own)) >= SHORT and _running(text))}
-
-
-def _decided(block: Block, has_main: bool) -> bool | None:
-    """True for main text, False for the rest, None where the block is too short to tell."""
-    if block.side or (has_main and not block.main):
-        return False
-    if block.main:  # linked titles and references too
-        return True
+def _decided(block: Block) -> bool | None:
+    """True for main text, False for the rest, None where the block is too short to tell. In an article,
+    lists of links, tables and code stand among the text, so they are left to their neighbours, too."""
     if block.linked > MOST_LINKED * len(block.text):
-        return False
+        return None if block.main else False
     if len(block.text) < SHORT or block.heading:
         return None
-    return _running(block.text)
+    words = block.text.lower().split()
+    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
+        return True
+    return None if block.main else False
 
 
-def _labels(found: list[Block]) -> list[bool | None]:
-    has_main, misnamed = any(b.main and not b.side for b in found), _misnamed(found)
+def _candidates(found: list[Block], labels: list[bool | None]) -> list[int]:
+    """The blocks that may be main text by their place. A part beside the main text by its name stays
+    if it holds more running text than all parts without such a name."""
+    free = [k for k, b in enumerate(found) if not b.side and not b.telling]
+    running: Counter[int] = Counter()
+    for k in free:
+        running[found[k].part] += len(found[k].text) if labels[k] else 0
+    free = [k for k in free if not found[k].part or running[found[k].part] > running[0]]
+    free = free or [k for k, b in enumerate(found) if not b.side]
+    main = [k for k in free if found[k].main]
+    return main if any(labels[k] for k in main) or not any(labels[k] for k in free) and main else free
 
-    def label(b: Block, by_name: bool) -> bool | None:
-        if b.part and by_name and (b.telling or not b.main):
-            return False
-        if b.part and b.part not in misnamed:
-            # A heading alone in its part may belong to the text after it.
-            return None if b.heading and b.main and not b.side and not b.telling else False
-        return _decided(b, has_main)
 
-    labels = [label(b, True) for b in found]
-    if misnamed and not any(labels) and not any(x is None and not b.part for x, b in zip(labels, found)):
-        labels = [label(b, False) for b in found]  # all text of the page stands in such parts
-    return labels
+def _inherited(block: Block, before: tuple[int, bool] | None, after: tuple[int, bool] | None) -> bool:
+    """The label of an undecided block, from the distance and label of the nearest decided ones."""
+    if before is None or after is None:
+        return (before or after or (0, True))[1]
+    if block.heading:  # a heading belongs to what follows
+        return after[1]
+    return before[1] or after[1] if before[0] == after[0] else min(before, after)[1]
 
 
 def main_text(page: str | None) -> str:
     """The main text, one line for each block; empty for null, empty and textless pages."""
     found = blocks(page or "")
-    labels = _labels(found)
-    known = [k for k, label in enumerate(labels) if label is not None]
-    kept, following = [], 0
-    for k, block in enumerate(found):
-        label = labels[k]
+    labels = [_decided(b) for b in found]
+    places = _candidates(found, labels)
+    before: list[tuple[int, bool] | None] = []
+    last = None
+    for i, k in enumerate(places):
+        before.append(last and (i - last[0], last[1]))
+        last = (i, labels[k]) if labels[k] is not None else last
+    kept, following = [], None
+    for i in range(len(places) - 1, -1, -1):
+        block, label = found[places[i]], labels[places[i]]
         if label is None:
-            while following < len(known) and known[following] < k:
-                following += 1
-            before = known[following - 1] if following else None
-            after = known[following] if following < len(known) else None
-            if block.heading and after is not None:  # a heading belongs to what follows
-                label = labels[after]
-            elif before is None or after is None:
-                label = labels[after if before is None else before] if known else True
-            elif labels[before] == labels[after] or k - before != after - k:
-                label = labels[before if k - before <= after - k else after]
-            else:
-                label = True
+            label = _inherited(block, before[i], following and (following[0] - i, following[1]))
+        else:
+            following = (i, label)
         if label:
             kept.append(block.text)
-    return "\n".join(kept)
+    return "\n".join(reversed(kept))
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -2,6 +2,7 @@
 column names and empty tables, and results against plain Python."""
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,50 @@ def test_main_text_in_parts_with_misleading_names(page):
         assert pages.main_text(page.replace(end, beside + end)) == LONG
 
 
+NOTICE = "We and our partners use cookies so that the site works as you like it, and you can say no to them at any time."
+
+
+@pytest.mark.parametrize("beside", [
+    f'<section id="comments"><p>{NOTICE}</p><p>Nice.</p></section>',
+    f'<div id="disqus_thread"><article><p>{NOTICE}</p></article><article><p>I like it.</p></article></div>',
+    f'<div class="cookie-notice"><p>{NOTICE}</p></div>',
+    f'<div class="related"><h3>Read on</h3><p>{NOTICE}</p><p>More of it</p></div>',
+    f'<aside><article><p>{NOTICE}</p></article></aside>',
+])
+def test_parts_beside_the_text(beside):
+    assert pages.main_text(f"<article><p>{LONG}</p><p>{LONG}</p>{beside}</article>") == f"{LONG}\n{LONG}"
+    assert pages.main_text(f"<main><p>{LONG}</p><p>{LONG}</p></main>{beside}<footer>Us</footer>") == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("tag", ["button", "video", "object", "select", "svg"])
+def test_tags_without_an_end(tag):
+    assert pages.main_text(f"<article><p>{LONG}</p><{tag} x=1><p>Last.</p></article>") == f"{LONG}\nLast."
+    assert pages.main_text(f"<article><{tag}><p>{LONG}</p><{tag}>Play</{tag}><p>Last.</p></article>") == f"{LONG}\nLast."
+
+
+def test_adverts_within_a_line():
+    assert pages.main_text(f'<p>{LONG} <span class="ad">Buy <span>now</span> cheap</span>End.</p>') == f"{LONG} End."
+
+
+def test_text_rules_decide_where_tags_say_nothing():
+    links = "".join(f"<div><a href=/{k}>A rather long title of another page, number {k}, to read</a></div>" for k in range(4))
+    numbers = "<div>" + " ".join(str(n) for n in range(1000, 1040)) + "</div>"
+    page = f"<div>{links}</div><div>Brand</div><div>{links}</div><h2>Title</h2><div>{LONG}</div><div>Short.</div><div>{LONG}</div>{numbers}<div>Legal</div>{numbers}"
+    assert pages.main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
+    assert pages.main_text(f"<article><div>{LONG}</div>{numbers}</article>").count("\n") == 1
+    assert pages.main_text("<p>One.</p><p>Two.</p>") == "One.\nTwo."
+
+
+@pytest.mark.parametrize("piece,end", [('<a "', ""), ('<a "', ">"), ('<a "b>c" ', "'"), ("<div></p>", ""), ("<p><span hidden>", ""), ("<button>", ""), ("<!-", "-"), ("<i class=ad>x", "")])
+def test_broken_markup_takes_time_in_proportion(piece, end):
+    def seconds(n):
+        start = time.process_time()
+        pages.main_text(f"<p>{LONG}</p>" + piece * n + end)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 20 * max(seconds(5_000), 0.02)
+
+
 def test_linked_titles_in_an_article():
     links = "".join(f"<li><a href=/{k}>Title {k}</a></li>" for k in range(3))
     assert pages.main_text(f"<nav><ul>{links}</ul></nav><article><p>{LONG}</p><ul>{links}</ul></article><footer>Us</footer>") == f"{LONG}\nTitle 0\nTitle 1\nTitle 2"
