@@ -29,14 +29,12 @@ FITTED = 8192
 _TILE_DDL = "tile long, low double, high double, ids binary, copies binary, vectors binary"
 
 
-def _axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Orthogonal columns, the direction with the largest spread first, and the sorted places of
-    a sample along it."""
+def _axes(vectors: DataFrame) -> np.ndarray:
+    """Orthogonal columns, the direction with the largest spread first."""
     sample = vectors.orderBy(F.xxhash64("id")).limit(FITTED).select("vector").toPandas()["vector"]
     rows = _unit(list(sample), vectors.agg(F.max(F.size("vector"))).first()[0])
     _, axes = np.linalg.eigh(rows.T @ rows)
-    axes = np.ascontiguousarray(axes[:, ::-1])
-    return axes, np.sort(rows @ axes[:, 0])
+    return np.ascontiguousarray(axes[:, ::-1])
 
 
 def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
@@ -47,29 +45,38 @@ def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _tiles(vectors: DataFrame, axes: np.ndarray, places: np.ndarray) -> DataFrame:
+def _tiles(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     """Rows of up to ``TILE`` vectors that are neighbours along the first component."""
-    parts = min(-(-vectors.count() // TILE), len(places) // 4 + 1)
-    bounds = places[[k * len(places) // parts for k in range(1, parts)]]
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = _unit(batch.column("vector").to_numpy(zero_copy_only=False), len(axes)) @ axes
-                arrays = [pa.array(np.searchsorted(bounds, rows[:, 0])), batch.column("id"), batch.column("copies")]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array([r.tobytes() for r in rows], pa.binary())], ["part", "id", "copies", "turned"])
+                arrays = [pa.array(rows[:, 0]), batch.column("id"), batch.column("copies")]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array([r.tobytes() for r in rows], pa.binary())], ["lead", "id", "copies", "turned"])
 
-    def packed(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["turned"].to_pylist())).reshape(-1, len(axes))
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        order, tiles = np.argsort(rows[:, 0]), []
-        for at in np.array_split(order, -(-len(order) // TILE)):
-            lead = rows[at, 0]
-            tiles.append((int(ids[at[0]]), lead.min(), lead.max(), ids[at].tobytes(), copies[at].tobytes(), rows[at].tobytes()))
-        return pa.table(list(zip(*tiles)), names=["tile", "low", "high", "ids", "copies", "vectors"])
-
-    points = vectors.mapInArrow(turned, "part long, id long, copies long, turned binary")
-    return points.groupBy("part").applyInArrow(packed, _TILE_DDL)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            while batch.num_rows:
+                part = batch.slice(0, TILE - size)
+                batch = batch.slice(part.num_rows)
+                held.append(part)
+                size += part.num_rows
+                if size == TILE:
+                    yield tile(pa.Table.from_batches(held))
+                    held, size = [], 0
+        if held:
+            yield tile(pa.Table.from_batches(held))
+
+    def tile(table: pa.Table) -> pa.RecordBatch:
+        lead, ids, copies = (table[c].to_numpy() for c in ("lead", "id", "copies"))
+        row = (int(ids[0]), lead[0], lead[-1], ids.tobytes(), copies.tobytes(), b"".join(table["turned"].to_pylist()))
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["tile", "low", "high", "ids", "copies", "vectors"])
+
+    points = vectors.mapInArrow(turned, "lead double, id long, copies long, turned binary")
+    parts = -(-vectors.count() // TILE)
+    return points.repartitionByRange(parts, "lead").sortWithinPartitions("lead").mapInArrow(packed, _TILE_DDL)
 
 
 def _close(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +113,8 @@ def near_vectors(
 
     Cosines are taken in double precision; a shorter vector counts as filled up with zeros. A
     vector that is null, empty, zero or has a null or non-finite component links with nothing. A
-    row without an id is compared with nothing and not kept. Rows that share an id and a vector
-    count as one another's copies.
+    row without an id is compared with nothing and not kept. Rows that share an id are rows of their own:
+    copies of each other if their vectors are equal, and apart from each other if not.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -115,15 +122,16 @@ def near_vectors(
     whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = whole & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    # Exact copies are compared once.
-    distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    # Exact copies are compared once, under a number of their own.
+    distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+    distinct = distinct.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     if distinct.isEmpty():
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
 
-    axes, places = _axes(distinct)
+    axes = _axes(distinct)
     width = len(axes)
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9  # the distance of two unit vectors that link
-    tiles = _tiles(distinct, axes, places).checkpoint()
+    tiles = _tiles(distinct, axes).checkpoint()
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +173,10 @@ def near_vectors(
 
     reached = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = distinct.join(counts, "id", "left").join(reached.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+    reached = reached.withColumnRenamed("node", "id")
+    least = reached.join(distinct.select("id", "least"), "id").groupBy("component").agg(F.min("least").alias("smallest"))
+    named = distinct.join(counts, "id", "left").join(reached, "id", "left").join(least, "component", "left")
+    named = named.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("smallest", "least").alias("component"))
     component = F.coalesce("component", "id")
     return rows.join(named, "vector", "left").select(
         F.col("id").alias(id_column),
