@@ -1,20 +1,24 @@
 """Finding test items inside training documents.
 
 An item of a few dozen words is a tiny part of a long document, so their whole MinHash signatures
-say nothing. The search is for containment instead: the items are partitioned by size, each is
-represented by the smallest hashes of its runs of words, as many as its partition needs, and the
-documents are searched for these. Documents with enough of them are then compared with the item on all runs.
+say nothing. The search is for containment instead: each item is represented by the smallest hashes of
+its runs of words, and documents are searched for these. How many it takes follows from the item's
+size: a document that lacks no more runs than allowed must have some of them. Documents that do are then
+compared with the item on all runs, so no match is missed and none is wrong.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Smallest hashes for an item, by the size it has at most; larger items have the last number.
-SKETCHES = ((64, 12), (512, 16), (1 << 62, 24))
-#: Items whose hashes are sent to all executors at once.
-BLOCK_ITEMS = 20_000
+#: Of an item's smallest hashes, those that a matching document has for certain (fewer for tiny items).
+CERTAIN = 3
+#: Runs of items that are sent to all executors at once.
+BLOCK_RUNS = 1 << 20
 
 
 def _words(text: Column) -> Column:
@@ -22,11 +26,23 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _runs(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` (id, words) with one row for the hash of each run of ``size`` words."""
-    hashed = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), F.greatest(F.size("words") - size + 1, F.lit(0)).alias("runs"))
-    shifted = F.arrays_zip(*[F.slice("hashes", k + 1, F.col("runs")).alias(f"w{k}") for k in range(size)])
-    return hashed.select("id", F.inline(shifted)).select("id", F.xxhash64(*[f"w{k}" for k in range(size)]).alias("run"))
+def _runs(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``rows`` (id, words) with one row for the hash of each run of as many words as one of ``lengths``."""
+    hashed = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    after = F.arrays_zip(*[F.slice("hashes", F.lit(k + 1), F.size("hashes")).alias(f"w{k}") for k in range(max(lengths))])
+    # Past the end of a text the words are null.
+    runs = [F.when(F.col(f"w{n - 1}").isNotNull(), F.xxhash64(F.lit(n), *[f"w{k}" for k in range(n)])) for n in lengths]
+    starts = hashed.select("id", F.inline(after))
+    return starts.select("id", (runs[0] if len(runs) == 1 else F.explode(F.array(*runs))).alias("run")).where("run is not null")
+
+
+def _shared(words: DataFrame, lengths: Sequence[int], wanted: DataFrame) -> DataFrame:
+    """``wanted`` (item, n, run) counted: (id, item, n, shared) of each document with some of an item's
+    runs. Runs are sent in blocks by their hash, so that no item is too large for one."""
+    blocks = 1 + wanted.count() // BLOCK_RUNS
+    block = F.pmod(F.xxhash64("run"), F.lit(blocks))
+    found = [_runs(words, lengths).join(F.broadcast(wanted.where(block == k)), "run") for k in range(blocks)]
+    return reduce(DataFrame.union, found).groupBy("id", "item", "n").agg(F.count_distinct("run").alias("shared"))
 
 
 def contaminated(
@@ -49,31 +65,20 @@ def contaminated(
     told = told.withColumn("length", F.least(F.size("words"), F.lit(size)))
     lengths = sorted(r[0] for r in told.select("length").distinct().collect())
     texts = documents.where(F.col(id_column).isNotNull() & F.col(text).isNotNull()).select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    found = None
-    for length in lengths:
-        own = _runs(told.where(F.col("length") == length), length).distinct()
-        sized = own.groupBy("id").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("run")).alias("runs"))
-        sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(-(-items.count() // BLOCK_ITEMS)))).checkpoint()
-        for block in range(sized.agg(F.max("block")).first()[0] + 1):
-            part = _contained(texts, sized.where(F.col("block") == block), containment, length)
-            found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = texts.join(told.select(F.col("id").alias("item")), F.lit(False)).select("id", "item", F.lit(0.0).alias("containment"))
-    return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "containment")
-
-
-def _contained(texts: DataFrame, items: DataFrame, containment: float, length: int) -> DataFrame:
-    """The search and the comparison for one block of items (id, n, runs)."""
-    smallest = F.coalesce(*[F.when(F.col("n") <= most, F.least("n", F.lit(k))) for most, k in SKETCHES])
-    # A quarter of what is to be expected: missing a true match takes a chance below one in a million.
-    needed = F.ceil(smallest * containment / 4)
-    sketches = items.select(F.col("id").alias("item"), needed.alias("needed"), F.explode(F.slice("runs", 1, smallest.cast("int"))).alias("run"))
-    words = texts.select("id", _words(F.col("text")).alias("words"))
-    hits = _runs(words, length).join(F.broadcast(sketches), "run").groupBy("id", "item", "needed").agg(F.count_distinct("run").alias("hits"))
-    candidates = hits.where("hits >= needed").select("id", "item").checkpoint()
+    if not lengths:
+        none = texts.join(told.select(F.col("id").alias("item")), F.lit(False))
+        return none.select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.lit(0.0).alias("containment"))
+
+    own = reduce(DataFrame.union, [_runs(told.where(F.col("length") == n), [n]) for n in lengths]).distinct().withColumnRenamed("id", "item")
+    own = own.join(own.groupBy("item").agg(F.count("*").alias("n")), "item").select("item", "n", "run").checkpoint()
+    lacking = F.col("n") - F.ceil(F.col("n") * containment - 1e-9)
+    certain = F.least(F.lit(CERTAIN), F.col("n") - lacking)
+    smallest = Window.partitionBy("item").orderBy("run")
+    rare = own.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= lacking + certain).drop("place").checkpoint()
 
-    whole = items.select(F.col("id").alias("item"), "n", F.explode("runs").alias("run"))
+    words = texts.select("id", _words(F.col("text")).alias("words"))
+    candidates = _shared(words, lengths, rare).where(F.col("shared") >= certain).select("id", "item").checkpoint()
     suspects = texts.join(candidates.select("id").distinct(), "id").select("id", _words(F.col("text")).alias("words"))
-    common = _runs(suspects, length).join(F.broadcast(whole), "run").groupBy("id", "item", "n").agg(F.count_distinct("run").alias("common"))
-    common = common.join(candidates, ["id", "item"], "left_semi")
-    return common.select("id", "item", (F.col("common") / F.col("n")).alias("containment")).where(F.col("containment") >= containment)
+    whole = own.join(candidates.select("item").distinct(), "item", "left_semi").select("item", "n", "run").checkpoint()
+    common = _shared(suspects, lengths, whole).withColumn("containment", F.col("shared") / F.col("n"))
+    return common.where(F.col("containment") >= containment).select(F.col("id").alias(id_column), F.col("item").alias(item_column), "containment")
