@@ -16,6 +16,12 @@ UNKNOWN = "unknown"
 TURN_SIZE = 1_000
 
 
+def _harmless(text: Column) -> Column:
+    """``text`` without the marks that begin and end a message, so that no speaker can write a turn of
+    someone else's."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
+
 def _header(message: Column) -> Column:
     named = F.when(message["name"].isNull(), "").otherwise(F.concat(F.lit(" name="), message["name"]))
     return F.concat(F.lit("<|im_start|>"), message["role"], named, F.lit("\n"))
@@ -66,7 +72,8 @@ def perspectives(
     """(conversation, part, assistant, messages, text, learned) for each participant of each dialogue.
 
     ``messages`` has role, name, content and whether it is learned; ``text`` is the rendered
-    dialogue, and ``learned`` the ranges of its characters, from 0 and without the end, that are.
+    dialogue, and ``learned`` the ranges of its characters, from 0 and without the end, that are. In
+    ``text`` the marks around messages lose their bars where a speaker wrote them, and names stay on one line.
     Narrators keep their own role in every rendering and have none of their own.
 
     A dialogue is whole in part 0 unless it is too large for one task: above ``part_size``
@@ -88,7 +95,7 @@ def perspectives(
     large = said.groupBy("conversation").agg(size.alias("size")).where(F.col("size") > part_size).select("conversation")
     placed = said.select("conversation", F.lit(0).cast("long").alias("part"), "turn", "speaker", "content", F.lit(True).alias("fresh"))
     if not large.isEmpty():
-        large = F.broadcast(large)
+        large = F.broadcast(large)  # at most one id for each ``part_size`` characters of the corpus
         divided = _divided(said.join(large, "conversation", "left_semi"), F.col("speaker").isin(list(narrators)), part_size, lead_in)
         placed = placed.join(large, "conversation", "left_anti").unionByName(divided)
     turns_of_part = F.array_sort(F.collect_list(F.struct("turn", "speaker", "content", "fresh")))
@@ -104,10 +111,14 @@ def perspectives(
             (own & message["fresh"] & (message["content"] != "")).alias("learned"),
         )
 
-    views = parts.join(participants, "conversation").withColumn("messages", F.transform("said", seen))
-    rendered = F.transform("messages", lambda m: F.concat(_header(m), m["content"], F.lit("<|im_end|>\n")))
+    def shown(message: Column) -> Column:
+        name = F.regexp_replace(_harmless(message["name"]), r"\s+", " ")
+        return F.struct(message["role"].alias("role"), name.alias("name"), _harmless(message["content"]).alias("content"), message["learned"].alias("learned"))
+
+    views = parts.join(participants, "conversation").withColumn("messages", F.transform("said", seen)).withColumn("shown", F.transform("messages", shown))
+    rendered = F.transform("shown", lambda m: F.concat(_header(m), m["content"], F.lit("<|im_end|>\n")))
     ranges = F.aggregate(
-        "messages",
+        "shown",
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found")),
         lambda done, m: F.struct(
             (done["at"] + F.length(_header(m)) + F.length(m["content"]) + F.length(F.lit("<|im_end|>\n"))).alias("at"),
