@@ -6,7 +6,11 @@ After each, the product of the lengths of what remains of two vectors bounds wha
 can still gain, and pairs that cannot reach the threshold are dropped. Tiles too far apart along
 the first component are never paired.
 
-A pair of tiles returns link counts and a few links that connect the same vectors as all of its
+Neighbouring tiles form groups, and a task compares all tiles of two groups. So a tile is sent once for
+each other group, not for each other tile. Up to ``GROUP_BYTES`` times ``LEAST_GROUPS`` of vectors the
+data sent is in proportion to the input.
+
+A pair of groups returns link counts and a few links that connect the same vectors as all of its
 links do, so a large group of near copies gives rows in proportion to its size.
 """
 
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +28,12 @@ from quillon.llm.components import connected_components, local_roots
 
 #: Vectors in a tile, those of one tile compared at a time, and components added at a time.
 TILE, STRIP, STEP = 4096, 256, 16
+#: Bytes of the tiles in a group, and groups at least, so that small inputs keep all tasks busy.
+GROUP_BYTES, LEAST_GROUPS = 1 << 25, 5
 #: Vectors from which the principal components are found. They only set the order of work: a
 #: turned space has the same cosines whatever the axes.
 FITTED = 8192
-_TILE_DDL = "tile long, low double, high double, ids binary, copies binary, vectors binary"
+_TILE_DDL = "part long, low double, high double, ids binary, copies binary, vectors binary"
 
 
 def _axes(vectors: DataFrame) -> np.ndarray:
@@ -46,7 +53,8 @@ def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
 
 
 def _tiles(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Rows of up to ``TILE`` vectors that are neighbours along the first component."""
+    """Rows of up to ``TILE`` vectors that are neighbours along the first component, with the number of
+    the group they belong to."""
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,12 +79,14 @@ def _tiles(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
 
     def tile(table: pa.Table) -> pa.RecordBatch:
         lead, ids, copies = (table[c].to_numpy() for c in ("lead", "id", "copies"))
-        row = (int(ids[0]), lead[0], lead[-1], ids.tobytes(), copies.tobytes(), b"".join(table["turned"].to_pylist()))
-        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["tile", "low", "high", "ids", "copies", "vectors"])
+        row = (TaskContext.get().partitionId(), lead[0], lead[-1], ids.tobytes(), copies.tobytes(), b"".join(table["turned"].to_pylist()))
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "low", "high", "ids", "copies", "vectors"])
 
     points = vectors.mapInArrow(turned, "lead double, id long, copies long, turned binary")
     parts = -(-vectors.count() // TILE)
-    return points.repartitionByRange(parts, "lead").sortWithinPartitions("lead").mapInArrow(packed, _TILE_DDL)
+    groups = min(parts, max(LEAST_GROUPS, -(-parts * TILE * len(axes) * 8 // GROUP_BYTES)))
+    tiles = points.repartitionByRange(parts, "lead").sortWithinPartitions("lead").mapInArrow(packed, _TILE_DDL)
+    return tiles.withColumn("group", F.floor(F.col("part") * groups / parts))
 
 
 def _close(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +115,33 @@ def _rests(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1]).T.copy()
 
 
+_NO_LINKS = pa.table({name: pa.array([], pa.int64()) for name in ("id", "links", "root")})
+
+
+def _links(tile_a: dict, tile_b: dict, same: bool, width: int, threshold: float) -> pa.Table:
+    """(id, links, root) of the vectors of two tiles that link: rows with their number of links, and rows
+    with the smallest id they are connected to."""
+    ids, copies, vectors = ([np.frombuffer(t[name], kind) for t in (tile_a, tile_b)] for name, kind in (("ids", np.int64), ("copies", np.int64), ("vectors", np.float64)))
+    a, b = (v.reshape(-1, width) for v in vectors)
+    rest_a, rest_b = _rests(a), _rests(b)
+    links, edges = [np.zeros(len(x)) for x in ids], [(ids[0][:0], ids[0][:0])]
+    for at in range(0, len(a), STRIP):
+        strip, past = slice(at, at + STRIP), at if same else 0
+        i, j = _close(a[strip], b[past:], rest_a[:, strip], rest_b[:, past:], threshold)
+        i, j = i + at, j + past
+        if same:
+            i, j = i[i < j], j[i < j]
+        if len(i):
+            links[0] += np.bincount(i, copies[1][j], len(a))
+            links[1] += np.bincount(j, copies[0][i], len(b))
+            edges.append(local_roots(ids[0][i], ids[1][j]))
+    counted = [(x[n > 0], n[n > 0]) for x, n in zip(ids, links)]
+    node, root = (np.concatenate(x) for x in zip(*edges))
+    columns = [np.concatenate([counted[0][0], counted[1][0], node]), np.concatenate([counted[0][1], counted[1][1], np.zeros(len(node))]).astype(np.int64)]
+    columns.append(np.concatenate([counted[0][0], counted[1][0], root]))
+    return pa.table([pa.array(c, pa.int64()) for c in columns], _NO_LINKS.column_names)
+
+
 def near_vectors(
     embeddings: DataFrame, threshold: float = 0.95, id_column: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -133,43 +170,25 @@ def near_vectors(
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9  # the distance of two unit vectors that link
     tiles = _tiles(distinct, axes).checkpoint()
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                yield compare(pair)
-
-    def compare(pair: dict) -> pa.RecordBatch:
-        ids, copies, vectors = ([np.frombuffer(pair[f"{name}_{x}"], t) for x in "ab"] for name, t in (("ids", np.int64), ("copies", np.int64), ("vectors", np.float64)))
-        a, b = (v.reshape(-1, width) for v in vectors)
-        rest_a, rest_b = _rests(a), _rests(b)
-        same = pair["tile_a"] == pair["tile_b"]
-        links, edges = [np.zeros(len(x)) for x in ids], [(ids[0][:0], ids[0][:0])]
-        for at in range(0, len(a), STRIP):
-            strip, past = slice(at, at + STRIP), at if same else 0
-            i, j = _close(a[strip], b[past:], rest_a[:, strip], rest_b[:, past:], threshold)
-            i, j = i + at, j + past
-            if same:
-                i, j = i[i < j], j[i < j]
-            if len(i):
-                links[0] += np.bincount(i, copies[1][j], len(a))
-                links[1] += np.bincount(j, copies[0][i], len(b))
-                edges.append(local_roots(ids[0][i], ids[1][j]))
-        counted = [(x[n > 0], n[n > 0]) for x, n in zip(ids, links)]
-        node, root = (np.concatenate(x) for x in zip(*edges))
-        columns = [np.concatenate([counted[0][0], counted[1][0], node]), np.concatenate([counted[0][1], counted[1][1], np.zeros(len(node))]).astype(np.int64)]
-        columns.append(np.concatenate([counted[0][0], counted[1][0], root]))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "links", "root"])
-
-    # Tiles meet in the cells of width `reach` along the first component that both touch or lie
+    def compared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        own, other = (k.as_py() for k in key)
+        tiles = table.drop_columns(["group_a", "group_b"]).to_pylist()
+        found = [_NO_LINKS]
+        for k, a in enumerate(tiles):
+            for b in tiles[k:] if own == other else tiles:
+                if a["group"] == own and b["group"] == other and a["low"] - b["high"] <= reach and b["low"] - a["high"] <= reach:
+                    found.append(_links(a, b, a is b, width, threshold))
+        return pa.concat_tables(found)
+
+    # Groups meet in the cells of width `reach` along the first component that both touch or lie
     # next to; only the first such cell of a pair counts.
-    cells = tiles.select("tile", "low", "high", F.floor(F.col("low") / reach).alias("first"), F.floor(F.col("high") / reach).alias("last"))
+    ranges = tiles.groupBy("group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    cells = ranges.select("*", F.floor(F.col("low") / reach).alias("first"), F.floor(F.col("high") / reach).alias("last"))
     ends = [cells.select(*[F.col(c).alias(f"{c}_{x}") for c in cells.columns], F.explode(F.sequence("first", F.col("last") + 1)).alias("cell")) for x in "ab"]
-    near = (F.col("tile_a") <= F.col("tile_b")) & (F.col("low_a") - F.col("high_b") <= reach) & (F.col("low_b") - F.col("high_a") <= reach)
-    pairs = ends[0].join(ends[1], "cell").where(near & (F.col("cell") == F.greatest("first_a", "first_b"))).select("tile_a", "tile_b")
-    found = pairs
-    for x in "ab":
-        found = found.join(tiles.select(*[F.col(c).alias(f"{c}_{x}") for c in ("tile", "ids", "copies", "vectors")]), f"tile_{x}")
-    found = found.mapInArrow(compared, "id long, links long, root long").checkpoint()
+    near = (F.col("group_a") <= F.col("group_b")) & (F.col("low_a") - F.col("high_b") <= reach) & (F.col("low_b") - F.col("high_a") <= reach)
+    pairs = ends[0].join(ends[1], "cell").where(near & (F.col("cell") == F.greatest("first_a", "first_b"))).select("group_a", "group_b")
+    sent = pairs.select("*", F.explode(F.array_distinct(F.array("group_a", "group_b"))).alias("group"))
+    found = sent.join(tiles, "group").groupBy("group_a", "group_b").applyInArrow(compared, "id long, links long, root long").checkpoint()
 
     reached = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

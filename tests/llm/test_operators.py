@@ -95,7 +95,7 @@ def test_near_vectors(spark):
 
 def test_near_vectors_in_plain_python(spark, monkeypatch):
     """Several tiles, groups that cross them, copies, and ids that two different vectors share."""
-    for name, size in (("TILE", 64), ("STRIP", 24), ("STEP", 3)):
+    for name, size in (("TILE", 32), ("STRIP", 12), ("STEP", 3), ("GROUP_BYTES", 6_000)):
         monkeypatch.setattr(near_vectors, name, size)
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(60, 8))[rng.integers(0, 60, 500)] + rng.normal(scale=0.12, size=(500, 8))
