@@ -7,13 +7,9 @@ are its keys in the inverted lists. Where small ends is chosen by the cost of bo
 
 Each list is first compared with its best connected member, which joins most groups of near copies
 at the cost of their size. Members that this leaves apart are compared in blocks, by matrix products
-of short bit signatures. Signatures never differ in more bits than the sets do in elements, so they
-rule out most pairs and no similar one; the others are confirmed on the whole sets. For that, a
-shingle is a hash of 32 bits: about one pair in a million, one shingle short of the threshold, passes.
-
-So that a signature also tells large sets apart, it holds only the part of a large set whose hashes
-have some zero bits: half of it, a quarter and so on. Similar sets differ in a like part of their
-elements there, within six standard deviations (a chance of 1 in 10**9 for sets at the threshold).
+of bit signatures. A bit tells whether the number of elements with that place is odd, so an element
+in just one of two sets changes one bit. Signatures thus never differ in more bits than the sets do in
+elements: they rule out most pairs and no similar one. The others are confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -39,8 +35,9 @@ _LARGEST_SMALL, _KEY_COST = 40, 2.0
 _CLASS_RATIO = 1.5
 #: Bits of a key that count: few enough to pack well, and a chance match only costs a comparison.
 _KEY_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
-#: Sets in a block that is compared with others at once, and bits of half a signature.
-_BLOCK_SETS, _HALF = 1024, 1024
+#: Sets with the shortest signatures that a block may hold, and the 64-bit words of such a signature.
+#: Larger sets have longer signatures, and a block holds fewer of them.
+_BLOCK_SETS, _LEAST_WORDS = 1024, 32
 
 
 class Similarity:
@@ -115,38 +112,25 @@ def _mark(shingles: np.ndarray) -> int:
     return int(words.mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _halvings(sizes: np.ndarray) -> np.ndarray:
-    """How often sets are halved for their signature, until ``_HALF`` elements or fewer are expected."""
-    return np.frexp((np.asarray(sizes) - 1) // _HALF)[1]
-
-
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    """The first half has the elements that one more halving would leave. That compares it with
-    the signature of a set halved once more, whose own halves are laid over each other."""
-    halvings, place, rest = int(_halvings(len(shingles))), shingles % np.uint64(_HALF), shingles // np.uint64(_HALF)
-    left = rest % np.uint64(1 << halvings) == 0
-    second = (rest >> np.uint64(halvings)) % np.uint64(2)
-    bits = np.zeros(2 * _HALF, np.uint8)
-    bits[(place + second * np.uint64(_HALF))[left]] = 1
-    return np.packbits(bits).view(np.int64)
+    """At least a bit for each element, and a power of two in all. The two halves of a signature,
+    laid over each other, are the signature of half the length."""
+    bits = max(64 * _LEAST_WORDS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _likely(a: str, b: str, similar: Similarity) -> Column:
-    """Whether the signatures ``bits_a`` and ``bits_b`` of sets of ``n_a`` and ``n_b`` elements allow a link."""
-    words_of_half = _HALF // 64
-    bits, halvings = {}, {}
-    for x in (a, b):
-        over = F.shiftright(F.col(f"n_{x}") - 1, _HALF.bit_length() - 1)
-        halvings[x] = F.when(over > 0, F.length(F.bin(over))).otherwise(0)
+    """Whether the signatures ``bits_a`` and ``bits_b`` of sets of ``n_a`` and ``n_b`` elements allow a
+    link. Similar sets are less than twice as large as each other, so one signature is folded at most once."""
+    bits = {}
     for x, y in ((a, b), (b, a)):
-        first, second = (F.slice(f"bits_{x}", 1 + k * words_of_half, words_of_half) for k in range(2))
-        both = F.zip_with(first, second, lambda p, q: p.bitwiseOR(q))
-        bits[x] = F.when(halvings[x] < halvings[y], first).when(halvings[x] > halvings[y], both).otherwise(F.col(f"bits_{x}"))
+        own, half = F.col(f"bits_{x}"), (F.size(f"bits_{x}") / 2).cast("int")
+        folded = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        bits[x] = F.when(F.size(own) > F.size(f"bits_{y}"), folded).otherwise(own)
     differing = F.aggregate(F.zip_with(bits[a], bits[b], lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, m: n + m)
-    most, total = F.greatest(*halvings.values()), F.col(f"n_{a}") + F.col(f"n_{b}")
-    allowed = total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
-    part = allowed / F.pow(F.lit(2.0), most)
-    return differing <= F.when(most == 0, allowed).otherwise(part + 6 * F.sqrt(part) + 6)
+    total = F.col(f"n_{a}") + F.col(f"n_{b}")
+    return differing <= total - 2 * F.ceil(similar.percent * total / (100 + similar.percent))
 
 
 def _keys(shingles: np.ndarray, similar: Similarity, largest_small: int) -> np.ndarray:
@@ -282,7 +266,7 @@ def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFra
     leaders = ranked.groupBy("key").agg(F.max("rank").alias("first"))
     met = ranked.join(leaders, "key").select(F.col("first.mark").alias("leader"), F.col("first.n_shingles").alias("n_leader"), F.col("rank.mark").alias("mark"), F.col("rank.n_shingles").alias("n_mark"))
     met = met.where("mark <> leader").distinct().checkpoint()
-    led = met.select("leader", "mark")
+    led = met.select("leader", "mark", "n_mark")
 
     a, b = (known.select(F.col("mark").alias(x), F.col("signature").alias(f"bits_{x}")) for x in ("leader", "mark"))
     near = met.where(100 * F.least("n_leader", "n_mark") >= similar.percent * F.greatest("n_leader", "n_mark"))
@@ -297,16 +281,18 @@ def _links(documents, by_mark, lists, similar, size, id_column, text) -> DataFra
     # Then those that were connected only by likely links that turned out wrong.
     if stars.join(links, ["a", "b"], "left_anti").isEmpty():
         return links
-    groups = led.join(joined, "mark").select(F.xxhash64("leader", "component").alias("leader"), "mark")
+    groups = led.join(joined, "mark").select(F.xxhash64("leader", "component").alias("leader"), "mark", "n_mark")
     reached = connected_components(links).select(F.col("node").alias("mark"), "component")
     return links.unionByName(_confirmed(_likely_pairs(groups, reached, known, similar).distinct(), sets, similar))
 
 
 def _likely_pairs(led: DataFrame, joined: DataFrame, known: DataFrame, similar: Similarity) -> DataFrame:
-    """Pairs (a, b) with one leader and different components whose signatures allow a link."""
+    """For ``led`` (leader, mark, n_mark), pairs (a, b) with one leader and different components whose signatures allow a link."""
     led = led.join(joined, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
-    apart = led.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_SETS).alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"))
-    members = led.join(apart.where("low <> high").select("leader", "parts"), "leader").join(known, "mark")
+    shortest = 64 * _LEAST_WORDS
+    parts = F.ceil(F.sum(F.greatest("n_mark", F.lit(shortest))) / (_BLOCK_SETS * shortest)).alias("parts")
+    apart = led.groupBy("leader").agg(parts, F.min("component").alias("low"), F.max("component").alias("high"))
+    members = led.join(apart.where("low <> high").select("leader", "parts"), "leader").drop("n_mark").join(known, "mark")
     of_set = F.struct("mark", "component", "n_shingles", "signature")
     blocks = members.groupBy("leader", F.pmod(F.xxhash64("mark"), "parts").alias("block")).agg(F.collect_list(of_set).alias("sets")).checkpoint()
     others = blocks.select("leader", F.col("block").alias("other_block"), F.col("sets").alias("other"))
@@ -322,36 +308,37 @@ def _likely_pairs(led: DataFrame, joined: DataFrame, known: DataFrame, similar:
 
 def _compare(a: pa.StructArray, b: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Marks of the sets of two blocks that are in different components and may be similar."""
-    (marks_a, in_a, n_a, bits_a), (marks_b, in_b, n_b, bits_b) = (
-        [*(x.field(k).to_numpy() for k in range(3)), np.unpackbits(x.field(3).flatten().to_numpy().view(np.uint8)).reshape(len(x), 2 * _HALF)]
-        for x in (a, b)
-    )
-    halvings_a, halvings_b, found = _halvings(n_a), _halvings(n_b), []
-    for of_a in np.unique(halvings_a):
-        for of_b in range(of_a - 1, of_a + 2):  # similar sets are less than twice as large as each other
-            i, j = np.flatnonzero(halvings_a == of_a), np.flatnonzero(halvings_b == of_b)
+    (marks_a, in_a, n_a), (marks_b, in_b, n_b) = ([x.field(k).to_numpy() for k in range(3)] for x in (a, b))
+    signed_a, signed_b = (x.field(3).to_numpy(zero_copy_only=False) for x in (a, b))
+    words_a, words_b = (np.array([len(s) for s in signed]) for signed in (signed_a, signed_b))
+    found = []
+    for of_a in np.unique(words_a):
+        for of_b in (of_a // 2, of_a, of_a * 2):  # similar sets are less than twice as large as each other
+            i, j = np.flatnonzero(words_a == of_a), np.flatnonzero(words_b == of_b)
             if not len(j):
                 continue
-            x, y = _at_same_halving(bits_a[i], of_b - of_a), _at_same_halving(bits_b[j], of_a - of_b)
-            differing = x.sum(axis=1)[:, None] + y.sum(axis=1)[None] - 2 * (x @ y.T)
+            differing = _differing(_folded(signed_a[i], min(of_a, of_b)), _folded(signed_b[j], min(of_a, of_b)))
             total = n_a[i, None] + n_b[None, j]
             allowed = total - 2 * -(-percent * total // (100 + percent))
-            if max(of_a, of_b):
-                part = allowed / 2.0 ** max(of_a, of_b)
-                allowed = part + 6 * np.sqrt(part) + 6
             sizes = 100 * np.minimum(n_a[i, None], n_b[None, j]) >= percent * np.maximum(n_a[i, None], n_b[None, j])
             k, m = np.nonzero((differing <= allowed) & sizes & (in_a[i, None] != in_b[None, j]))
             found.append((marks_a[i[k]], marks_b[j[m]]))
     return tuple(np.concatenate([marks_a[:0], *marks]) for marks in zip(*found)) if found else (marks_a[:0], marks_b[:0])
 
 
-def _at_same_halving(bits: np.ndarray, further: int) -> np.ndarray:
-    """Signatures to compare with others that were halved so many times more, or fewer."""
-    if further > 0:
-        bits = bits[:, :_HALF]
-    elif further < 0:
-        bits = bits[:, :_HALF] | bits[:, _HALF:]
-    return bits.astype(np.float32)
+def _folded(signatures: np.ndarray, length: int) -> np.ndarray:
+    """Signatures of one length as rows, folded to ``length`` words."""
+    rows = np.stack(signatures)
+    return rows if rows.shape[1] == length else rows[:, :length] ^ rows[:, length:]
+
+
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits in which each row of ``a`` differs from each row of ``b``, some columns at a time."""
+    differing = np.zeros((len(a), len(b)))
+    for at in range(0, a.shape[1], _LEAST_WORDS):
+        x, y = (np.unpackbits(np.ascontiguousarray(s[:, at : at + _LEAST_WORDS]).view(np.uint8), axis=1).astype(np.float32) for s in (a, b))
+        differing += x.sum(axis=1)[:, None] + y.sum(axis=1)[None] - 2 * (x @ y.T)
+    return differing
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
@@ -366,9 +353,9 @@ def _whole_sets(documents: DataFrame, rows: DataFrame, size: int, id_column: str
     """(mark, shingles) of the named rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_mark(s), np.unique((s >> np.uint64(16)).astype(np.uint32)).view(np.int32)) for _, s in _sets([batch], "row", text, size)]
-            arrays = [pa.array([m for m, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int32()))]
+            found = [(_mark(s), s.view(np.int64)) for _, s in _sets([batch], "row", text, size)]
+            arrays = [pa.array([m for m, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["mark", "shingles"])
 
     wanted = documents.select(F.col(id_column).cast("long").alias("row"), text).join(rows.distinct(), "row")
-    return wanted.mapInArrow(run, "mark long, shingles array<int>")
+    return wanted.mapInArrow(run, "mark long, shingles array<long>")

@@ -52,11 +52,11 @@ def test_similar_documents_of_all_sizes(spark):
 
 
 def test_signatures_allow_every_similar_pair():
-    """Also where the sets are halved unequally often, and with sets that differ only in part."""
+    """Also where the signatures differ in length, and exactly at the threshold."""
     rng = np.random.default_rng(3)
     for size in (900, 1020, 1100, 2047, 2300, 4090, 9000):
         common = rng.integers(0, 2**64, size, np.uint64)
-        more = [np.unique(np.append(common, rng.integers(0, 2**64, n, np.uint64))) for n in (0, size // 9, size // 8 - 1, size // 5)]
+        more = [np.unique(np.append(common, rng.integers(0, 2**64, n, np.uint64))) for n in (0, size // 9, size // 8 - 1, size // 4, size // 3)]
         kinds = ["mark", "component", "n_shingles", "signature"]
         block = pa.array([dict(zip(kinds, (k, k, len(x), similar_sets._signature(x).tolist()))) for k, x in enumerate(more)],
                          pa.struct([(k, pa.int64()) for k in kinds[:3]] + [("signature", pa.list_(pa.int64()))]))
