@@ -24,8 +24,8 @@ from quillon.llm.arrow import chunks, with_columns
 from quillon.llm.sampling import labelled_texts
 from quillon.llm.words import FOLDED_BYTES, NOT_ALPHANUMERIC, Words, mix, range_hashes, split
 
-#: Words and beginnings that the model keeps, those in most texts, and in how many they must be.
-VOCABULARY, LEAST_TEXTS = 1 << 17, 4
+#: Texts that a word or beginning must be in to be learned.
+LEAST_TEXTS = 4
 #: The prior's weight against the counts, and the standard errors taken off each word's log-odds:
 #: of a hundred thousand words, some are always more frequent in toxic texts by chance.
 PRIOR, CAUTION = 0.05, 3.0
@@ -96,8 +96,9 @@ def _texts(part: pa.RecordBatch, text: str, model: ToxicityModel) -> Iterator[tu
         yield int(high - low), segments(scores[low:high]) if promising[row + 1] > promising[row] else []
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 5000) -> ToxicityModel:
-    """Learn from about ``per_label`` documents with label 1 and as many with label 0."""
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 5000, vocabulary: int = 1 << 17) -> ToxicityModel:
+    """Learn from about ``per_label`` documents with label 1 and as many with label 0. The model keeps
+    ``vocabulary`` words and beginnings of words at most, those in the most texts."""
     sample, counts = labelled_texts(documents, labels.where(F.col(label).isin(0, 1)), label, per_label)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes.view(np.int64), *columns)], ["token", "toxic", "other"])
 
     tokens = sample.mapInArrow(counted, "token long, toxic long, other long").groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    frequent = tokens.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).orderBy(F.desc(F.col("toxic") + F.col("other")), "token").limit(VOCABULARY).toPandas()
+    frequent = tokens.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).orderBy(F.desc(F.col("toxic") + F.col("other")), "token").limit(vocabulary).toPandas()
     toxic, other = frequent["toxic"].to_numpy(float), frequent["other"].to_numpy(float)
     if not toxic.sum() or not other.sum():  # nothing to tell apart
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), intercept=-3.0)
