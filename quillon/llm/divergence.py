@@ -34,9 +34,10 @@ _PARTS_DDL = "source string, part string, item string, value long"
 
 
 def _counted(batch: pa.RecordBatch) -> pa.Table:
-    """Occurrences of each word and texts that have it, by language and source. Empty pieces
-    before, after or without words count as a word too, so that each text gives a row."""
-    texts = pc.split_pattern_regex(pc.ascii_lower(batch.column("text")), SEPARATORS)
+    """Occurrences of each word and texts that have it, by language and source. A space before
+    each text makes an empty piece, which counts as a word too, so that each text gives a row."""
+    spaced = pc.binary_join_element_wise("", batch.column("text"), " ")
+    texts = pc.split_pattern_regex(pc.ascii_lower(spaced), SEPARATORS)
     terms = pc.list_flatten(texts).dictionary_encode()
     found = pa.table({"row": pc.list_parent_indices(texts), "place": terms.indices})
     found = found.group_by(["row", "place"]).aggregate([([], "count_all")])
@@ -51,8 +52,8 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """(lang, source, term, count, docs) of all texts; null counts as empty. Languages and sources
-    whose texts have no word have a row with an empty term."""
+    """(lang, source, term, count, docs) of all texts; null counts as empty. Each language and source
+    also has a row with an empty term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -69,7 +70,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
             yield from _merged(held).combine_chunks().to_batches()
 
     rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    return rows.mapInArrow(run, _COUNTS_DDL).groupBy(_GROUP).agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    return rows.mapInArrow(run, _COUNTS_DDL).repartition("lang", "term").groupBy(_GROUP).agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -133,11 +134,16 @@ def divergences(documents: DataFrame, least_documents: int = 3, top: int = 200)
     than ``least_documents`` texts of their language don't count. Null texts, languages and sources
     count as empty strings. A language without words has divergences of 0.
     """
-    counts = term_counts(documents).checkpoint()
-    texts = counts.where("term <> ''")
-    kept = texts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count")).where(F.col("docs") >= least_documents)
-    words = texts.join(kept.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "count")
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("count").alias("words"))
+    # All rows of a word are in one task, so that its texts are added up where they are.
+    word = Window.partitionBy("lang", "term")
+    counted = term_counts(documents).select(
+        "lang", "source", "term", "count",
+        F.sum("docs").over(word).alias("docs"),
+        (F.row_number().over(word.orderBy("source")) == 1).cast("long").alias("first"),
+    )
+    counts = counted.where((F.col("term") == "") | (F.col("docs") >= least_documents)).drop("docs").checkpoint()
+    words = counts.where("term <> ''")
+    languages = words.groupBy("lang").agg(F.sum("first").alias("terms"), F.sum("count").alias("words"))
     sizes = words.groupBy("lang", "source").agg(F.sum("count").alias("words"))
     groups = counts.select("lang", "source").distinct()
 
