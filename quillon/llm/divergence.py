@@ -25,7 +25,7 @@ from quillon.llm.arrow import chunks
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BILLION = 1_000_000_000
 #: Distinct words that a task holds before it passes them on, and cells of a shard.
-HELD_TERMS, SHARD_CELLS = 1 << 19, 1 << 21
+HELD_TERMS, SHARD_CELLS = 1 << 19, 1 << 18
 #: Slices in which the words of a language learn their number of shards.
 SLICES = 256
 _GROUP = ["lang", "source", "term"]
@@ -171,10 +171,11 @@ def divergences(documents: DataFrame, least_documents: int = 3, top: int = 200)
         found = _compared(shard, top)
         return found.add_column(0, "lang", pa.array([key[0].as_py()] * len(found), pa.string()))
 
-    found = named.union(placed).groupBy("lang", "shard").applyInArrow(compared, f"lang string, {_PARTS_DDL}")
-    summed = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    found = named.union(placed).groupBy("lang", "shard").applyInArrow(compared, f"lang string, {_PARTS_DDL}").checkpoint()
     ranks = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return summed.withColumn("rank", F.row_number().over(ranks)).where((F.col("part") == "pair") | (F.col("rank") <= top))
+    pairs = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    terms = found.where("part = 'term'").withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= top)
+    return pairs.withColumn("rank", F.row_number().over(ranks)).unionByName(terms)
 
 
 #: The result of ``divergences`` with its standard settings over a table ``documents``.
