@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from quillon.llm.words import split
 #: Places for words, then for their shapes, then one for a word that repeats the one before.
 _WORDS, _SHAPES = 1 << 16, 1 << 12
 FEATURES = _WORDS + _SHAPES + 1
+#: Features that a step of the fit takes at a time, so that it needs little memory beside them.
+_AT_A_TIME = 1 << 16
 #: 0 for letters, 1 for digits, and each other ASCII character for itself.
 _KIND = np.array([0 if c >= 128 or chr(c).isalpha() else 1 if chr(c).isdigit() else c for c in range(256)], np.uint32)
 
@@ -58,16 +61,18 @@ def fit(documents: DataFrame, ratings: DataFrame, grade: str, per_grade: int = 3
         for part in chunks(batches, "text"):
             places, values = zip(*features(part.column("text")))
             arrays = [part.column("label"), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["grade", "places", "values"])
+            found = pa.RecordBatch.from_arrays(arrays, ["grade", "places", "values"])
+            yield found.filter(pc.greater(pc.list_value_length(found["places"]), 0))
 
-    rows = sample.mapInArrow(described, "grade long, places array<int>, values array<float>").toPandas()
-    rows = rows[rows["places"].map(len) > 0]
+    rows = sample.mapInArrow(described, "grade long, places array<int>, values array<float>").toArrow()
     grades = max(counts, default=0) + 1
-    if rows.empty or grades < 2:
+    if not len(rows) or grades < 2:
         return QualityModel(np.zeros(FEATURES, np.float32), np.full(max(grades - 1, 1), -10.0))
-    y, places, values = rows["grade"].to_numpy(), np.concatenate(list(rows["places"])), np.concatenate(list(rows["values"]))
-    sizes = rows["places"].map(len).to_numpy()
-    starts, row = np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.repeat(np.arange(len(rows)), sizes)
+    y, sizes = rows["grade"].to_numpy(), pc.list_value_length(rows["places"]).to_numpy()
+    places, values = (pc.list_flatten(rows[c]).to_numpy() for c in ("places", "values"))
+    starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1], _AT_A_TIME)), len(y)))
+    parts = [(slice(i, j), slice(starts[i], starts[j])) for i, j in zip(cuts, cuts[1:])]
     sampled = np.bincount(y, minlength=grades)
     share = np.array([counts.get(g, 0) for g in range(grades)]) / np.maximum(sampled, 1)
     weight = share[y] / share[y].sum()
@@ -76,7 +81,7 @@ def fit(documents: DataFrame, ratings: DataFrame, grade: str, per_grade: int = 3
     p = np.zeros(FEATURES + grades - 1)
     first, second = np.zeros_like(p), np.zeros_like(p)
     for step in range(1, steps + 1):
-        quality = np.add.reduceat(p[places] * values, starts)
+        quality = np.concatenate([np.add.reduceat(p[places[at]] * values[at], starts[texts] - at.start) for texts, at in parts])
         gaps = np.exp(p[FEATURES + 1 :])
         thresholds = p[FEATURES] + np.concatenate([[0.0], np.cumsum(gaps)])
         below = 1 / (1 + np.exp(np.clip(quality[:, None] - thresholds, -30, 30)))  # P(grade <= k)
@@ -89,7 +94,10 @@ def fit(documents: DataFrame, ratings: DataFrame, grade: str, per_grade: int = 3
         by_threshold[rows_at, y] += weight * slope[rows_at, y] / chance
         by_threshold = by_threshold[:, 1:-1]
         gradient = np.zeros_like(p)
-        gradient[:FEATURES] = np.bincount(places, -by_threshold.sum(axis=1)[row] * values, FEATURES) + decay * p[:FEATURES]
+        gradient[:FEATURES] = decay * p[:FEATURES]
+        by_text = by_threshold.sum(axis=1)
+        for texts, at in parts:
+            gradient[:FEATURES] -= np.bincount(places[at], np.repeat(by_text[texts], sizes[texts]) * values[at], FEATURES)
         totals = by_threshold.sum(axis=0)
         gradient[FEATURES] = totals.sum()
         gradient[FEATURES + 1 :] = np.cumsum(totals[::-1])[::-1][1:] * gaps
