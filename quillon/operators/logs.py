Log load: match each log line once for all its fields

Symptom: access_log_load spends most of its CPU time on taking log lines apart.
Evidence: each line went through the same pattern once for every field, nine times in all. On 727,200 lines that stage took 17 s of CPU time.
Fix: one match now finds all fields of a line, and a split tells them apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 343 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1541 -> 1124 s, shuffle 2.93 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 12.38 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 424 -> 330 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -80,9 +80,10 @@ def requests(lines: DataFrame, value: str = "value") -> DataFrame:
     """Typed columns of every line beside the line itself. ``request_ts`` is null for a line that
     does not parse or whose date is not a real time."""
     v = F.col(value)
-    ip, date, method, path, protocol, status, size, referrer, agent = (
-        F.regexp_extract(v, ACCESS_LOG_PATTERN, group) for group in (1, 4, 5, 6, 7, 8, 9, 10, 11)
-    )
+    # One match finds all fields and puts a line feed between them. None but the last can hold one itself.
+    found = F.regexp_replace(v, f"(?s)^(?:{ACCESS_LOG_PATTERN[1:]})?.*", "\n".join(f"${group}" for group in (1, *range(4, 12))))
+    fields = F.split(found, "\n", 9)
+    ip, date, method, path, protocol, status, size, referrer, agent = (fields[place] for place in range(9))
     ts = F.try_to_timestamp(date, F.lit(LOG_TIME_FORMAT))
     return lines.select(
         v,

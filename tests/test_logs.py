@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quillon.operators import logs as ops
 from quillon.plans import logs
@@ -56,3 +57,24 @@ def test_load_request_table(spark, tmp_path):
     assert [(str(r.log_date), r.status, r.bytes, r.referrer, r.agent) for r in rows] == [
         ("2024-02-29", 200, None, None, "agent"), ("2024-02-29", 200, 17, "http://x/", "agent")]
     assert sorted(r.value for r in spark.read.parquet(paths[2]).collect()) == sorted(bad)
+
+
+def test_request_fields_of_odd_lines(spark):
+    """One match per line finds what the pattern finds group by group."""
+    # Log lines made up for the test.
+    good = '1.2.3.4 - - [01/Mar/2024:00:30:00 +0100] "GET /a HTTP/1.1" 200 17 "http://x/" "agent"'
+    lines = [
+        good, None, "", "\n", "no\nrequest", f" {good}", f"\n{good}", f"{good}\n{good}", good.replace("agent", "an\nagent\n\n"), good.replace("agent", ""),
+        good.replace("/a", "/$1\\2\u2028x"), good.replace("17", "-"), good.replace("17", "99999999999999999999"), good.replace("http://x/", "-"), good[:-7], good[:-8],
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    places = {"ip": 1, "method": 5, "request": 6, "protocol": 7, "status": 8, "bytes": 9, "referrer": 10, "agent": 11}
+    singly = df.select("value", *[F.regexp_extract("value", ops.ACCESS_LOG_PATTERN, group).alias(name) for name, group in places.items()])
+    plan = ops.requests(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan
+    got = ops.requests(df).collect()
+    for row, want in zip(got, singly.collect(), strict=True):
+        number = int(want.bytes) if want.bytes and want.bytes.isdigit() and int(want.bytes) < 1 << 63 else None
+        want = want.asDict() | {"status": int(want.status) if want.status else None, "bytes": number, "referrer": None if want.referrer == "-" else want.referrer}
+        assert {name: row[name] for name in want} == want
+    assert [row.request_ts is not None for row in got] == [bool(x.ip) for x in singly.collect()]
