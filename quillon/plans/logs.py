Log load: read the text files once for both tables

Symptom: access_log_load reads the log text twice, once for the request table and once for the rejected lines.
Evidence: over 727,200 lines both writes scanned all of them; rows read in the whole query were 2,904,947.
Fix: the lines taken apart are kept on the executors' disks until both tables are written. Only rejected lines keep their text there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 343 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1541 -> 1124 s, shuffle 2.93 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 12.38 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 424 -> 330 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quillon import tables
 from quillon.operators import logs
@@ -79,7 +81,12 @@ def load_request_table(spark: SparkSession, text_path: str, table_path: str, rej
     """Read log lines from text files and return the request table, written in a folder for each
     UTC day. Lines without a readable request and time are written unchanged to ``rejects_path``."""
     parsed = logs.requests(files.read_lines(spark, text_path))
-    files.write_partitioned(parsed.where("request_ts is not null").drop("value"), table_path, "parquet", ["log_date"])
-    parsed.where("request_ts is null").select("value").write.mode("overwrite").parquet(rejects_path)
+    # Both tables are written from one reading of the files; the text is kept for rejected lines only.
+    parsed = parsed.withColumn("value", F.when(F.col("request_ts").isNull(), F.col("value"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        files.write_partitioned(parsed.where("request_ts is not null").drop("value"), table_path, "parquet", ["log_date"])
+        parsed.where("request_ts is null").select("value").write.mode("overwrite").parquet(rejects_path)
+    finally:
+        parsed.unpersist()
     table = spark.read.schema(REQUEST_SCHEMA).parquet(table_path)
     return table.selectExpr(*(column.split()[0] for column in REQUEST_SCHEMA.split(", ")))

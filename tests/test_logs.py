@@ -78,3 +78,18 @@ def test_request_fields_of_odd_lines(spark):
         want = want.asDict() | {"status": int(want.status) if want.status else None, "bytes": number, "referrer": None if want.referrer == "-" else want.referrer}
         assert {name: row[name] for name in want} == want
     assert [row.request_ts is not None for row in got] == [bool(x.ip) for x in singly.collect()]
+
+
+def test_load_request_table_reads_each_line_once(spark, tmp_path, monkeypatch):
+    # Log lines made up for the test.
+    good = '1.2.3.4 - - [01/Mar/2024:00:30:00 +0100] "GET /a HTTP/1.1" 200 - "-" "agent"'
+    read, read_lines = spark.sparkContext.accumulator(0), logs.files.read_lines
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    monkeypatch.setattr(logs.files, "read_lines", lambda *a: read_lines(*a).select(F.udf(counted).asNondeterministic()("value").alias("value")))
+    (tmp_path / "lines.txt").write_text("\n".join([good, "no request", good, ""]) + "\n")
+    rows = logs.load_request_table(spark, *[str(tmp_path / name) for name in ("lines.txt", "requests", "rejects")])
+    assert (rows.count(), spark.read.parquet(str(tmp_path / "rejects")).count(), read.value) == (2, 2, 4)
