Benchmark decontamination: shuffle only texts that may hold an item

Symptom: benchmark decontamination shuffles more than the size of its input.
Evidence: documents that may hold an item are joined back to their texts by id, and this join shuffled all 256,410 texts (563 MB) although only 6,863 matches came out of it.
Fix: before the join, each task leaves out texts whose id shares no hash group with a wanted one. The groups sent to all executors are at most 2 million at any size of the corpus.
Effect: at 0.6 GB of input CPU 267 -> 268 s, shuffle 0.69 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1181 -> 1062 s, shuffle 6.86 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 109 -> 159 MB; with hot keys, at 0.6 GB of input CPU 198 -> 198 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 CERTAIN = 3
 #: Runs of items that are sent to all executors at once.
 BLOCK_RUNS = 1 << 20
+#: Groups that ids fall into by their hash. Those of the documents looked for are sent to all executors.
+ID_GROUPS = 1 << 21
 
 
 def _words(text: Column) -> Column:
@@ -45,6 +47,15 @@ def _shared(words: DataFrame, lengths: Sequence[int], wanted: DataFrame) -> Data
     return reduce(DataFrame.union, found).groupBy("id", "item", "n").agg(F.count_distinct("run").alias("shared"))
 
 
+def _with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is among those of ``wanted``. The join on the id shuffles whole
+    texts, so it gets only those that share a group with a wanted id."""
+    group = F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).alias("id_group")
+    groups = wanted.select(group).distinct()
+    near = texts.select("*", group).join(F.broadcast(groups), "id_group", "left_semi").drop("id_group")
+    return near.join(wanted.select("id").distinct(), "id")
+
+
 def contaminated(
     documents: DataFrame,
     items: DataFrame,
@@ -78,7 +89,7 @@ def contaminated(
 
     words = texts.select("id", _words(F.col("text")).alias("words"))
     candidates = _shared(words, lengths, rare).where(F.col("shared") >= certain).select("id", "item").checkpoint()
-    suspects = texts.join(candidates.select("id").distinct(), "id").select("id", _words(F.col("text")).alias("words"))
+    suspects = _with_ids(texts, candidates).select("id", _words(F.col("text")).alias("words"))
     whole = own.join(candidates.select("item").distinct(), "item", "left_semi").select("item", "n", "run").checkpoint()
     common = _shared(suspects, lengths, whole).withColumn("containment", F.col("shared") / F.col("n"))
     return common.where(F.col("containment") >= containment).select(F.col("id").alias(id_column), F.col("item").alias(item_column), "containment")

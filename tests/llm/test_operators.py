@@ -147,6 +147,27 @@ def test_contaminated(spark, docs):
     assert contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("groups", [1, 3, 1 << 21])
+def test_contaminated_with_odd_ids(spark, monkeypatch, groups):
+    """Rows that share an id are one document, and rows without an id or a text match nothing."""
+    monkeypatch.setattr(contamination, "ID_GROUPS", groups)
+    words = [f"w{k}" for k in range(20)]
+    item, half, rest = " ".join(words), " ".join(words[:12]), " ".join(words[8:])
+    texts = [("a", half), ("a", rest), ("b", half), ("c", item), ("c", item), (None, item), ("d", None), ("", f"{item} end"), ("e", ""), *[(f"n{k}", "other words only") for k in range(50)]]
+    frames = spark.createDataFrame(texts, "doc_id string, text string"), spark.createDataFrame([(1, item), (None, item), (2, None)], "item_id long, text string")
+    assert sorted(tuple(r) for r in contamination.contaminated(*frames).collect()) == [("", 1, 1.0), ("a", 1, 1.0), ("c", 1, 1.0)]
+
+
+def test_contaminated_shuffles_few_texts(spark):
+    """Texts are looked through a second time only where some item may be, and others are not shuffled for that."""
+    item = "one two three four five six seven eight nine ten"
+    texts = spark.createDataFrame([(k, item if k == 7 else f"text {k}") for k in range(200)], "doc_id long, text string")
+    found = contamination.contaminated(texts, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 1.0)]
+    join = found._jdf.queryExecution().optimizedPlan().toString().partition("Join Inner, (id#")[2]
+    assert "Join LeftSemi, (id_group#" in join
+
+
 def test_languages(spark, docs):
     train = spark.createDataFrame([("the cat and the dog of", "en"), ("der hund und die katze", "de")] * 5, "text string, lang string")
     new = spark.createDataFrame([("the dog",), ("und der hund",), (None,), ("123 !",)], "text string")
